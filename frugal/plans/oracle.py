@@ -1,0 +1,8 @@
+"""SQL statements of what some jobs return, over the raw tables registered as views by their names.
+
+They state results independently of the DataFrame plans and are used to check them.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
