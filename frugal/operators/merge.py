@@ -130,13 +130,15 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, small_source: b
     return _resolve(tside.unionByName(new), target_cols, spec, schema)
 
 
-def merge_into(table: ParquetTable, source: DataFrame, spec: MergeSpec, target_schema=None) -> None:
+def merge_into(table: ParquetTable, source: DataFrame, spec: MergeSpec, target_schema=None,
+               props: dict | None = None, unique_source: bool = False) -> None:
     """Validate the source keys, merge it into ``table`` and publish the result (staged).
 
     The first run of a table (no version yet) starts from an empty target of ``target_schema``, or of
-    the source columns plus the audit column.
+    the source columns plus the audit column.  ``unique_source`` skips the key check for a source that is
+    unique by construction (such as a latest-version selection); the merge then shuffles both sides.
     """
-    rows = validate_keys(source, spec.keys)
+    rows = None if unique_source else validate_keys(source, spec.keys)
     if table.exists():
         target = table.read()
     else:
@@ -148,5 +150,5 @@ def merge_into(table: ParquetTable, source: DataFrame, spec: MergeSpec, target_s
                     T.StructField(spec.audit_col, T.TimestampNTZType(), True)])
         target = source.sparkSession.createDataFrame([], target_schema)
     from frugal.operators.joins import BROADCAST_ROW_LIMIT
-    merged = merge(target, source, spec, small_source=rows <= BROADCAST_ROW_LIMIT)
-    table.overwrite(merged)
+    merged = merge(target, source, spec, small_source=rows is not None and rows <= BROADCAST_ROW_LIMIT)
+    table.overwrite(merged, props)

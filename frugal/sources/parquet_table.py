@@ -75,10 +75,13 @@ class ParquetTable:
             self._loaded = True
         return self._manifest
 
-    def _publish(self, schema: T.StructType, dirs: list[dict]) -> None:
+    def _publish(self, schema: T.StructType, dirs: list[dict], props: dict | None = None) -> None:
         current = self.manifest()
         version = (current["version"] + 1) if current else 1
-        doc = {"version": version, "schema": schema.json(), "partition_col": self.partition_col, "dirs": dirs}
+        merged_props = dict((current or {}).get("props") or {})
+        merged_props.update(props or {})
+        doc = {"version": version, "schema": schema.json(), "partition_col": self.partition_col, "dirs": dirs,
+               "props": merged_props}
         jvm, fs, mdir = self._fs()
         # create(overwrite=False) is atomic: two writers racing for one version cannot both publish it.
         stream = fs.create(jvm.org.apache.hadoop.fs.Path(mdir, f"{version:012d}.json"), False)
@@ -106,6 +109,11 @@ class ParquetTable:
         m = self.manifest()
         return [d["dir"] for d in m["dirs"]] if m else []
 
+    def props(self) -> dict:
+        """Properties recorded with the current version (for example the last completed run)."""
+        m = self.manifest()
+        return dict((m or {}).get("props") or {})
+
     def partition_values(self) -> list[str | None]:
         m = self.manifest()
         return [d["value"] for d in m["dirs"]] if m else []
@@ -153,12 +161,20 @@ class ParquetTable:
                 (f.name, f.dataType) for f in df.schema.fields]:
             raise ValueError(f"schema of {self.path} is {stored.simpleString()}, got {df.schema.simpleString()}")
 
-    def overwrite(self, df: DataFrame) -> None:
+    def overwrite(self, df: DataFrame, props: dict | None = None) -> None:
         """Replace the whole table (columns included) by ``df``, staged."""
         dirs = self._write(df)
-        self._publish(df.schema, dirs)
+        self._publish(df.schema, dirs, props)
+
+    def set_props(self, props: dict) -> None:
+        """Publish a new version with the same data and updated properties."""
+        m = self.manifest()
+        if m is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        self._publish(self.schema(), list(m["dirs"]), props)
 
-    def replace_partitions(self, df: DataFrame, dropped: set | frozenset = frozenset()) -> list:
+    def replace_partitions(self, df: DataFrame, dropped: set | frozenset = frozenset(),
+                           props: dict | None = None) -> list:
         """Rewrite only the partitions present in ``df``; also drop partitions in ``dropped``.
 
         Returns the partition values whose data changed.  Untouched partitions keep their folders.
@@ -169,7 +185,7 @@ class ParquetTable:
         written = self._write(df)
         replaced = {d["value"] for d in written} | set(dropped)
         kept = [d for d in (self.manifest() or {"dirs": []})["dirs"] if d["value"] not in replaced]
-        self._publish(df.schema, kept + written)
+        self._publish(df.schema, kept + written, props)
         return sorted(replaced, key=lambda v: (v is None, v))
 
     def append(self, df: DataFrame) -> None:
