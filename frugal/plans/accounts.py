@@ -197,3 +197,97 @@ def merge_audit_timestamp(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.when(F.col("changed"), F.col("run_at"))).alias("last_change_at"))
     return agg.withColumn("idle_days",
                           F.timestamp_diff("DAY", F.col("last_change_at"), F.col("last_run_at")).cast("int"))
+
+
+# SQL statements of what the jobs above return, over the raw tables as views (used to check them).
+
+_CLEAN_EXTRACTS_SQL = """
+  SELECT *, row_number() OVER (PARTITION BY account_code, extract_date
+                               ORDER BY source_updated_at DESC NULLS LAST) AS rn_in_extract
+  FROM (SELECT DISTINCT * FROM account_extracts)
+"""
+
+ACCOUNT_EXTRACT_INGEST_SQL = """
+WITH c AS (SELECT account_code, extract_date, count(*) AS copies, count(DISTINCT x) > 1 AS conflicting
+           FROM (SELECT account_code, extract_date, a AS x FROM account_extracts a) GROUP BY 1, 2),
+r AS (""" + _CLEAN_EXTRACTS_SQL + """)
+SELECT r.account_code, r.extract_date, extract_kind, account_name, parent_account_code, email, country_code,
+       segment, status, credit_limit, tags, source_updated_at, extracted_at, copies, conflicting
+FROM r JOIN c USING (account_code, extract_date) WHERE rn_in_extract = 1
+"""
+
+ACCOUNTS_FULL_REFRESH_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY account_code
+                               ORDER BY extract_date DESC, source_updated_at DESC NULLS LAST) AS rn
+  FROM (SELECT DISTINCT * FROM account_extracts))
+SELECT account_code, account_name, parent_account_code, email, country_code, segment, status, credit_limit,
+       tags, source_updated_at, extract_date AS last_extract_date
+FROM r WHERE rn = 1
+"""
+
+_FLAGGED_SQL = """
+WITH r AS (""" + _CLEAN_EXTRACTS_SQL + """),
+c AS (SELECT * FROM r WHERE rn_in_extract = 1),
+f AS (
+  SELECT *, lag(extract_date) OVER w IS NULL AS is_first,
+         lag(struct_pack(account_name, parent_account_code, email, country_code, segment, status, credit_limit,
+                         tags, source_updated_at)) OVER w AS prev
+  FROM c WINDOW w AS (PARTITION BY account_code ORDER BY extract_date)),
+g AS (
+  SELECT *, is_first OR prev IS DISTINCT FROM struct_pack(account_name, parent_account_code, email, country_code,
+                                                          segment, status, credit_limit, tags,
+                                                          source_updated_at) AS changed,
+         CAST(extract_date AS TIMESTAMP) + INTERVAL 6 HOUR AS run_at
+  FROM f)
+"""
+
+MERGE_CHANGE_SUMMARY_SQL = _FLAGGED_SQL + """,
+d AS (
+  SELECT extract_date, count(*) FILTER (WHERE is_first) AS inserted,
+         count(*) FILTER (WHERE NOT is_first AND changed) AS updated,
+         count(*) FILTER (WHERE NOT is_first AND NOT changed) AS unchanged
+  FROM g GROUP BY extract_date)
+SELECT extract_date, inserted, updated, unchanged,
+       CAST(coalesce(sum(inserted) OVER (ORDER BY extract_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+            - updated - unchanged AS BIGINT) AS retained,
+       inserted + updated + unchanged AS stamped_default, inserted + updated AS stamped_when_changed
+FROM d
+"""
+
+ACCOUNTS_MERGE_WHEN_CHANGED_SQL = _FLAGGED_SQL + """
+SELECT account_code, arg_max_null(account_name, extract_date) AS account_name,
+       arg_max_null(parent_account_code, extract_date) AS parent_account_code, arg_max_null(email, extract_date) AS email,
+       arg_max_null(country_code, extract_date) AS country_code, arg_max_null(segment, extract_date) AS segment,
+       arg_max_null(status, extract_date) AS status, arg_max_null(credit_limit, extract_date) AS credit_limit,
+       arg_max_null(tags, extract_date) AS tags, arg_max_null(source_updated_at, extract_date) AS source_updated_at,
+       max(run_at) FILTER (WHERE changed) AS updated_at
+FROM g GROUP BY account_code
+"""
+
+ACCOUNTS_MERGE_UPSERT_SQL = ACCOUNTS_MERGE_WHEN_CHANGED_SQL.replace(
+    "max(run_at) FILTER (WHERE changed) AS updated_at", "max(run_at) AS updated_at")
+
+MERGE_AUDIT_TIMESTAMP_SQL = _FLAGGED_SQL + """
+SELECT account_code, max(run_at) AS last_run_at, max(run_at) FILTER (WHERE changed) AS last_change_at,
+       CAST(date_diff('day', max(run_at) FILTER (WHERE changed), max(run_at)) AS INTEGER) AS idle_days
+FROM g GROUP BY account_code
+"""
+
+EXTRACT_DIFF_SQL = """
+WITH r AS (""" + _CLEAN_EXTRACTS_SQL.replace("FROM account_extracts)", "FROM account_extracts WHERE extract_kind = 'full')") + """),
+c AS (SELECT account_code, extract_date,
+             struct_pack(account_name, parent_account_code, email, country_code, segment, status, credit_limit, tags,
+                         source_updated_at) AS v
+      FROM r WHERE rn_in_extract = 1),
+p AS (SELECT d, lag(d) OVER (ORDER BY d) AS prev FROM (SELECT DISTINCT extract_date AS d FROM c)),
+cur AS (SELECT account_code, p.d, p.prev, v FROM c JOIN p ON c.extract_date = p.d WHERE p.prev IS NOT NULL),
+prv AS (SELECT account_code, p.d, p.prev, v AS pv FROM c JOIN p ON c.extract_date = p.prev),
+b AS (SELECT coalesce(cur.d, prv.d) AS d, coalesce(cur.prev, prv.prev) AS prev, v, pv
+      FROM cur FULL JOIN prv ON cur.account_code = prv.account_code AND cur.d = prv.d)
+SELECT d AS extract_date, prev AS previous_date,
+       count(*) FILTER (WHERE pv IS NULL) AS added, count(*) FILTER (WHERE v IS NULL) AS removed,
+       count(*) FILTER (WHERE v IS NOT NULL AND pv IS NOT NULL AND v IS DISTINCT FROM pv) AS changed,
+       count(*) FILTER (WHERE v IS NOT NULL AND pv IS NOT NULL AND v IS NOT DISTINCT FROM pv) AS unchanged
+FROM b GROUP BY 1, 2
+"""

@@ -178,3 +178,64 @@ def approx_job_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
         F.percentile_approx("cost_usd", [0.5, 0.9, 0.99], 10000).alias("q"))
     return q.select("resource_type", "jobs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99"))
+
+
+# SQL statements of what the jobs above return, over the raw tables as views (used to check them).
+
+_JOB_FEED_CTE = """
+e AS (SELECT app_id, line_no, line::JSON AS j, line::JSON ->> 'Event' AS event
+      FROM listener_lines WHERE json_valid(line)),
+starts AS (
+  SELECT app_id, CAST(j ->> 'Job ID' AS BIGINT) AS job_id, CAST(j ->> 'Submission Time' AS BIGINT) AS sub_ms,
+         CAST(j -> 'Stage IDs' AS BIGINT[]) AS stage_ids, j -> 'Properties' ->> 'app' AS app,
+         j -> 'Properties' ->> 'project' AS project, j -> 'Properties' ->> 'env' AS env,
+         j -> 'Properties' ->> 'resource_type' AS resource_type,
+         j -> 'Properties' ->> 'model_name' AS model_name, j -> 'Properties' ->> 'run_id' AS run_id
+  FROM e WHERE event = 'SparkListenerJobStart'
+  QUALIFY row_number() OVER (PARTITION BY app_id, CAST(j ->> 'Job ID' AS BIGINT) ORDER BY line_no) = 1),
+ends AS (
+  SELECT app_id, CAST(j ->> 'Job ID' AS BIGINT) AS job_id, CAST(j ->> 'Completion Time' AS BIGINT) AS comp_ms,
+         (j -> 'Job Result' ->> 'Result') = 'JobSucceeded' AS succeeded
+  FROM e WHERE event = 'SparkListenerJobEnd'
+  QUALIFY row_number() OVER (PARTITION BY app_id, CAST(j ->> 'Job ID' AS BIGINT) ORDER BY line_no DESC) = 1),
+owners AS (SELECT app_id, sid AS stage_id, min(job_id) AS job_id
+           FROM starts, unnest(stage_ids) AS u(sid) GROUP BY 1, 2),
+tasks AS (SELECT app_id, CAST(j ->> 'Stage ID' AS BIGINT) AS stage_id,
+                 CAST(j -> 'Task Metrics' -> 'Input Metrics' ->> 'Bytes Read' AS BIGINT) AS br,
+                 CAST(j -> 'Task Metrics' ->> 'Executor Run Time' AS BIGINT) AS ms
+          FROM e WHERE event = 'SparkListenerTaskEnd'),
+per_job AS (SELECT o.app_id, o.job_id, count(*) AS tasks, sum(br) AS br, sum(ms) AS ms
+            FROM tasks t JOIN owners o USING (app_id, stage_id) GROUP BY 1, 2),
+feed AS (
+  SELECT s.app_id, s.job_id, app, project, env, resource_type, model_name, run_id,
+         make_timestamp(sub_ms * 1000) AS submitted_at, make_timestamp(comp_ms * 1000) AS completed_at, succeeded,
+         CAST(coalesce(tasks, 0) AS BIGINT) AS tasks, CAST(coalesce(br, 0) AS BIGINT) AS bytes_read,
+         CAST(coalesce(ms, 0) AS BIGINT) AS executor_ms
+  FROM starts s LEFT JOIN ends USING (app_id, job_id) LEFT JOIN per_job USING (app_id, job_id)),
+priced AS (
+  SELECT f.*, f.bytes_read / 1099511627776.0 * CAST(b.unit_price AS DOUBLE)
+              + f.executor_ms / 3600000.0 * CAST(c.unit_price AS DOUBLE) AS cost_usd
+  FROM feed f
+  LEFT JOIN rate_card b ON b.sku = 'bytes_read_tib' AND b.effective_from <= f.submitted_at
+                        AND (b.effective_to IS NULL OR f.submitted_at < b.effective_to)
+  LEFT JOIN rate_card c ON c.sku = 'executor_core_hour' AND c.effective_from <= f.submitted_at
+                        AND (c.effective_to IS NULL OR f.submitted_at < c.effective_to))
+"""
+
+JOB_LABEL_FEED_SQL = "WITH " + _JOB_FEED_CTE + "SELECT * FROM feed"
+
+JOB_COST_SQL = "WITH " + _JOB_FEED_CTE + """
+SELECT app_id, job_id, run_id, env, resource_type, model_name, submitted_at, bytes_read, executor_ms, cost_usd
+FROM priced"""
+
+COST_BY_RESOURCE_SQL = "WITH " + _JOB_FEED_CTE + """
+SELECT CAST(submitted_at AS DATE) AS usage_date, env, resource_type, model_name, count(*) AS jobs,
+       CAST(sum(bytes_read) AS BIGINT) AS bytes_read, CAST(sum(executor_ms) AS BIGINT) AS executor_ms,
+       sum(cost_usd) AS cost_usd
+FROM priced GROUP BY 1, 2, 3, 4"""
+
+COST_RUNNING_TOTAL_SQL = "WITH " + _JOB_FEED_CTE + """,
+d AS (SELECT env, CAST(submitted_at AS DATE) AS usage_date, sum(cost_usd) AS day_cost_usd FROM priced GROUP BY 1, 2)
+SELECT env, usage_date, day_cost_usd,
+       sum(day_cost_usd) OVER (PARTITION BY env ORDER BY usage_date) AS cumulative_cost_usd
+FROM d"""

@@ -136,3 +136,86 @@ def future_bookings_check(spark: SparkSession, root: str) -> DataFrame:
     agg = raw.agg(F.count_if(bad).alias("failures"),
                   F.count_distinct(F.when(bad, F.col(LEDGER_KEY))).alias("entries"))
     return agg.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
+# SQL statements of what the jobs above return, over the raw tables as views (used to check them).
+
+LEDGER_FULL_REFRESH_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY delivered_at DESC, batch_id DESC) AS rn,
+         count(DISTINCT batch_id) OVER (PARTITION BY entry_id) AS versions
+  FROM ledger_entries)
+SELECT entry_id, account_code, booked_at, entry_type, amount, currency, status, memo, batch_id, delivered_at,
+       versions
+FROM v WHERE rn = 1
+"""
+
+FUTURE_BOOKINGS_CHECK_SQL = """
+SELECT count(*) FILTER (WHERE booked_at > delivered_at) AS failures,
+       count(DISTINCT entry_id) FILTER (WHERE booked_at > delivered_at) AS entries,
+       CASE WHEN count(*) FILTER (WHERE booked_at > delivered_at) = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM ledger_entries
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH f AS (
+  SELECT entry_id, delivered_at, booked_at,
+         row_number() OVER (PARTITION BY entry_id ORDER BY delivered_at, batch_id) AS rn
+  FROM ledger_entries),
+b AS (
+  SELECT CAST(delivered_at AS DATE) AS delivery_date,
+         CASE WHEN delivered_at < booked_at THEN 'negative'
+              WHEN delivered_at - booked_at < INTERVAL 1 HOUR THEN 'under_1h'
+              WHEN delivered_at - booked_at < INTERVAL 24 HOUR THEN 'under_1d'
+              WHEN delivered_at - booked_at < INTERVAL 168 HOUR THEN 'under_7d'
+              ELSE 'over_7d' END AS lag_bucket
+  FROM f WHERE rn = 1)
+SELECT delivery_date, lag_bucket, count(*) AS entries,
+       count(*) / sum(count(*)) OVER (PARTITION BY delivery_date) AS share
+FROM b GROUP BY delivery_date, lag_bucket
+"""
+
+LEDGER_CORRECTION_CHAIN_SQL = """
+WITH d AS (SELECT DISTINCT entry_id, batch_id, delivered_at, account_code, booked_at, entry_type, amount,
+                           currency, status, memo FROM ledger_entries),
+o AS (
+  SELECT *, lag(struct_pack(account_code, booked_at, entry_type, amount, currency, status, memo))
+              OVER (PARTITION BY entry_id ORDER BY delivered_at, batch_id) AS prev
+  FROM d),
+m AS (
+  SELECT *, prev IS NULL OR prev IS DISTINCT FROM
+            struct_pack(account_code, booked_at, entry_type, amount, currency, status, memo) AS is_version
+  FROM o)
+SELECT entry_id, count(*) FILTER (WHERE is_version) AS versions, count(*) AS deliveries,
+       arg_min_null(amount, (delivered_at, batch_id)) AS first_amount, arg_max_null(amount, (delivered_at, batch_id)) AS last_amount,
+       arg_min_null(status, (delivered_at, batch_id)) AS first_status, arg_max_null(status, (delivered_at, batch_id)) AS last_status,
+       min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at
+FROM m GROUP BY entry_id HAVING count(*) FILTER (WHERE is_version) >= 2
+"""
+
+LEDGER_DELIVERY_INGEST_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ledger_entries),
+o AS (
+  SELECT *, lag(struct_pack(account_code, booked_at, entry_type, amount, currency, status, memo))
+              OVER (PARTITION BY entry_id ORDER BY delivered_at, batch_id) AS prev,
+            lag(batch_id) OVER (PARTITION BY entry_id ORDER BY delivered_at, batch_id) AS prev_batch
+  FROM d),
+k AS (
+  SELECT batch_id,
+         CASE WHEN prev_batch IS NULL THEN 'new'
+              WHEN prev IS DISTINCT FROM struct_pack(account_code, booked_at, entry_type, amount, currency,
+                                                     status, memo) THEN 'correction'
+              ELSE 'replay' END AS kind,
+         booked_at < delivered_at - INTERVAL 24 HOUR AS late
+  FROM o),
+per_version AS (
+  SELECT batch_id, count(*) FILTER (WHERE kind = 'new') AS new_entries,
+         count(*) FILTER (WHERE kind = 'correction') AS corrections,
+         count(*) FILTER (WHERE kind = 'replay') AS replays, count(*) FILTER (WHERE late) AS late_rows,
+         count(*) AS n
+  FROM k GROUP BY batch_id),
+per_batch AS (SELECT batch_id, max(delivered_at) AS delivered_at, count(*) AS rows FROM ledger_entries GROUP BY 1)
+SELECT b.batch_id, b.delivered_at, b.rows, b.rows - v.n AS repeats, v.new_entries, v.corrections, v.replays,
+       v.late_rows
+FROM per_batch b JOIN per_version v USING (batch_id)
+"""

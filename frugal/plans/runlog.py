@@ -166,3 +166,35 @@ def node_cost_history(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("jobs", F.lit(0)).cast("bigint").alias("jobs"),
                       F.coalesce("cost_usd", F.lit(0.0)).alias("cost_usd"),
                       F.coalesce("hook_cost_usd", F.lit(0.0)).alias("hook_cost_usd"))
+
+
+# SQL statements of what the jobs above return, over the raw tables as views (used to check them).
+
+_CHOSEN_UPLOADS_CTE = """
+u AS (SELECT *, json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+                AND coalesce(json_type(payload::JSON -> 'results') = 'ARRAY', false) AS valid
+      FROM run_uploads),
+v AS (SELECT *, payload::JSON AS j, count(*) OVER (PARTITION BY run_id) AS uploads FROM u WHERE valid),
+chosen AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY uploaded_at DESC,
+                                                                           upload_id DESC) = 1)
+"""
+
+RUN_LOG_RUNS_SQL = "WITH " + _CHOSEN_UPLOADS_CTE + """
+SELECT run_id, j -> 'metadata' ->> 'env' AS env, j -> 'metadata' ->> 'command' AS command,
+       CAST(rtrim(j -> 'metadata' ->> 'generated_at', 'Z') AS TIMESTAMP) AS generated_at,
+       CAST(j ->> 'elapsed_time' AS DOUBLE) AS elapsed_time, CAST(json_array_length(j -> 'results') AS BIGINT) AS nodes,
+       CAST(uploads AS BIGINT) AS uploads
+FROM chosen"""
+
+RUN_LOG_NODE_RUNS_SQL = "WITH " + _CHOSEN_UPLOADS_CTE + """,
+items AS (SELECT run_id, unnest(CAST(j -> 'results' AS JSON[])) AS r,
+                 unnest(range(CAST(json_array_length(j -> 'results') AS BIGINT))) AS pos FROM chosen),
+flat AS (SELECT run_id, pos, r ->> 'unique_id' AS node_id, r FROM items
+         QUALIFY row_number() OVER (PARTITION BY run_id, r ->> 'unique_id' ORDER BY pos DESC) = 1)
+SELECT run_id, node_id, split_part(node_id, '.', 1) AS resource_type,
+       string_split(node_id, '.')[-1] AS node_name, r ->> 'status' AS status,
+       CAST(r ->> 'execution_time' AS DOUBLE) AS execution_time, CAST(r ->> 'rows_affected' AS BIGINT) AS rows_affected,
+       CAST(r ->> 'failures' AS BIGINT) AS failures,
+       CAST(rtrim(r ->> 'started_at', 'Z') AS TIMESTAMP) AS started_at,
+       CAST(rtrim(r ->> 'completed_at', 'Z') AS TIMESTAMP) AS completed_at, r ->> 'message' AS message
+FROM flat"""
