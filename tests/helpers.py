@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["account_extracts", "ledger_entries", "run_uploads", "listener_lines", "node_catalog",
@@ -32,7 +33,7 @@ def _norm(v):
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
