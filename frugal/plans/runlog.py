@@ -113,9 +113,9 @@ def test_failure_rate(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("status").isin("fail", "error")).alias("fails"),
         F.count_if(F.col("status") == "skipped").alias("skips"),
         F.coalesce(F.sum(F.coalesce("failures", F.lit(0))), F.lit(0)).cast("bigint").alias("total_failures"))
-    judged = F.col("runs") - F.col("skips")
+    decided = F.col("runs") - F.col("skips")
     return g.select("node_id", "runs", "passes", "warns", "fails", "skips",
-                    F.when(judged > 0, F.col("fails") / judged).alias("fail_rate"), "total_failures")
+                    F.when(decided > 0, F.col("fails") / decided).alias("fail_rate"), "total_failures")
 
 
 def classify_jobs(jc: DataFrame, runs: DataFrame, nodes: DataFrame) -> DataFrame:
