@@ -131,14 +131,15 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, small_source: b
 
 
 def merge_into(table: ParquetTable, source: DataFrame, spec: MergeSpec, target_schema=None,
-               props: dict | None = None, unique_source: bool = False) -> None:
+               props: dict | None = None, unique_source: bool = False, source_rows: int | None = None) -> None:
     """Validate the source keys, merge it into ``table`` and publish the result (staged).
 
     The first run of a table (no version yet) starts from an empty target of ``target_schema``, or of
     the source columns plus the audit column.  ``unique_source`` skips the key check for a source that is
-    unique by construction (such as a latest-version selection); the merge then shuffles both sides.
+    unique by construction or was validated beforehand; ``source_rows`` (if known) then still allows the
+    broadcast plan, otherwise the merge shuffles both sides.
     """
-    rows = None if unique_source else validate_keys(source, spec.keys)
+    rows = source_rows if unique_source else validate_keys(source, spec.keys)
     if table.exists():
         target = table.read()
     else:

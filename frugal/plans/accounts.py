@@ -124,18 +124,20 @@ def replay_account_merges(spark: SparkSession, root: str, when_changed: bool) ->
     Each run merges that extract (one row per account) into the table and publishes the result, so a
     stop between runs leaves the table as of the last completed run.
     """
-    from frugal.operators.merge import MergeSpec, merge_into
+    from frugal.operators.merge import MergeSpec, merge_into, validate_keys
 
     clean = clean_extract_table(spark, root)
-    dates = sorted(v for v in clean.partition_values() if v is not None)
     table = ParquetTable(spark, fresh_path(spark, "dim_accounts_when_changed" if when_changed else "dim_accounts"))
     extracts = clean.read().select("extract_date", *ACCOUNT_COLUMNS)
-    for d in dates:
+    # Every run's source is checked for null or duplicate keys before the first write, in one pass.
+    validate_keys(extracts, ["extract_date", ACCOUNT_KEY])
+    sizes = {str(r["extract_date"]): int(r["count"]) for r in extracts.groupBy("extract_date").count().collect()}
+    for d in sorted(sizes):
         # Partition pruning limits each run's scan to its own extract.
         source = extracts.where(F.col("extract_date") == F.lit(d).cast("date")).drop("extract_date")
         spec = MergeSpec(keys=[ACCOUNT_KEY], when_changed=when_changed, audit_col="updated_at",
                          run_ts=f"{d} 06:00:00")
-        merge_into(table, source, spec)
+        merge_into(table, source, spec, unique_source=True, source_rows=sizes[d])
     return table
 
 

@@ -55,7 +55,7 @@ def ledger_delivery_ingest(spark: SparkSession, root: str) -> DataFrame:
     resumes with the first batch not yet appended.  Exact repeats are dropped before writing.
     """
     raw = read_raw(spark, root, "ledger_entries")
-    table = ParquetTable(spark, fresh_path(spark, "raw_ledger"), partition_col="batch_id")
+    table = ParquetTable(spark, fresh_path(spark, "raw_ledger"), partition_col="delivery_date")
     append_new_batches(table, raw)
 
     versions = deliveries(raw)
@@ -80,17 +80,24 @@ def ledger_delivery_ingest(spark: SparkSession, root: str) -> DataFrame:
                       "new_entries", "corrections", "replays", "late_rows")
 
 
-def append_new_batches(table: ParquetTable, raw: DataFrame) -> list:
-    """Append the batches of ``raw`` that ``table`` does not hold yet, exact repeats dropped."""
-    done = [int(v) for v in table.partition_values() if v is not None]
+def append_new_batches(table: ParquetTable, raw: DataFrame) -> list[int]:
+    """Append the batches of ``raw`` that ``table`` does not hold yet, exact repeats dropped.
+
+    The table is partitioned by delivery date; the ids of appended batches are recorded with each
+    version, so a rerun after a stop appends exactly the batches still missing.
+    """
+    done = sorted(int(b) for b in table.props().get("batches", []))
     pending = raw.where(~F.col("batch_id").isin(done)) if done else raw
-    clean = pending.dropDuplicates()
-    cols = [c for c in clean.columns if c != "batch_id"] + ["batch_id"]
+    new_ids = sorted(int(r["batch_id"]) for r in pending.select("batch_id").distinct().collect())
+    if not new_ids and table.exists():
+        return done
+    clean = pending.dropDuplicates().withColumn("delivery_date", F.to_date("delivered_at"))
+    props = {"batches": sorted(set(done) | set(new_ids))}
     if table.exists():
-        table.append(clean.select(*cols))
+        table.append(clean, props=props)
     else:
-        table.overwrite(clean.select(*cols))
-    return table.partition_values()
+        table.overwrite(clean, props=props)
+    return props["batches"]
 
 
 def ledger_correction_chain(spark: SparkSession, root: str) -> DataFrame:

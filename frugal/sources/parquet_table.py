@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import re
+import urllib.parse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,6 +150,9 @@ class ParquetTable:
         prefix = f"{self.partition_col}="
         for f in files:
             for seg in f.split("/"):
+                # inputFiles() returns URIs: decode to the folder name on disk, then undo the partition
+                # value escaping to get the value itself.
+                seg = urllib.parse.unquote(seg)
                 if seg.startswith(prefix):
                     raw = _unescape(seg[len(prefix):])
                     value = None if raw == _NULL_PARTITION else raw
@@ -188,9 +192,9 @@ class ParquetTable:
         self._publish(df.schema, kept + written, props)
         return sorted(replaced, key=lambda v: (v is None, v))
 
-    def append(self, df: DataFrame) -> None:
+    def append(self, df: DataFrame, props: dict | None = None) -> None:
         """Add the rows of ``df`` as new folders, leaving existing folders as they are."""
         self._check_schema(df)
         written = self._write(df)
         current = self.manifest()
-        self._publish(df.schema, (current["dirs"] if current else []) + written)
+        self._publish(df.schema, (current["dirs"] if current else []) + written, props)

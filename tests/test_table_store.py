@@ -43,3 +43,13 @@ def test_append_and_properties_survive_reopening(spark):
     assert sorted(r["v"] for r in again.read().collect()) == [1, 2]
     with pytest.raises(ValueError):
         again.append(spark.createDataFrame([("x",)], "v string"))
+
+
+def test_partition_values_with_special_characters(spark):
+    table = ParquetTable(spark, fresh_path(spark, "store_escaped"), partition_col="p")
+    values = ["2024-03-26 06:00:00", "a/b", "100%", None]
+    table.overwrite(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "v int, p string"))
+    assert sorted(table.partition_values(), key=str) == sorted(values, key=str)
+    assert sorted((r["v"], r["p"]) for r in table.read().collect()) == [(i, v) for i, v in enumerate(values)]
+    table.replace_partitions(spark.createDataFrame([(9, "a/b")], "v int, p string"), dropped={"100%"})
+    assert sorted((r["v"], r["p"]) for r in table.read().collect()) == [(0, values[0]), (3, None), (9, "a/b")]
