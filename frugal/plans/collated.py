@@ -56,7 +56,8 @@ def upper_filter_segment(spark: SparkSession, root: str) -> DataFrame:
 
 def ci_join_ledger_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Current ledger entries joined to accounts on account code regardless of case."""
-    entries = ledger_fact(spark, root).select("entry_id", F.col("account_code").alias("entry_account_code"))
+    entries = ledger_fact(spark, root, ["account_code"]).select(
+        "entry_id", F.col("account_code").alias("entry_account_code"))
     accts = accounts_table(spark, root).select("account_code", "segment")
     joined = C.ci_join(entries, accts, "entry_account_code", "account_code")
     return joined.select("entry_id", "entry_account_code", "account_code", "segment")
@@ -143,7 +144,7 @@ def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_orphan_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Entry account codes with no exactly matching account, and the account they match ignoring case."""
-    codes = ledger_fact(spark, root).groupBy("account_code").agg(F.count(F.lit(1)).alias("entries"))
+    codes = ledger_fact(spark, root, ["account_code"]).groupBy("account_code").agg(F.count(F.lit(1)).alias("entries"))
     accts = accounts_table(spark, root).select("account_code")
     small, _ = broadcast_if_small(accts)
     orphans = codes.join(small, "account_code", "left_anti")

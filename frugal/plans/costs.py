@@ -239,3 +239,52 @@ d AS (SELECT env, CAST(submitted_at AS DATE) AS usage_date, sum(cost_usd) AS day
 SELECT env, usage_date, day_cost_usd,
        sum(day_cost_usd) OVER (PARTITION BY env ORDER BY usage_date) AS cumulative_cost_usd
 FROM d"""
+
+TASK_ATTEMPT_FEED_SQL = "WITH " + _JOB_FEED_CTE + """
+SELECT t.app_id, CAST(j -> 'Task Info' ->> 'Task ID' AS BIGINT) AS task_id,
+       CAST(j -> 'Task Info' ->> 'Attempt' AS INTEGER) AS attempt, CAST(j ->> 'Stage ID' AS BIGINT) AS stage_id,
+       o.job_id, CAST(j -> 'Task Info' ->> 'Failed' AS BOOLEAN) AS failed, j -> 'Task End Reason' ->> 'Reason' AS reason,
+       make_timestamp(CAST(j -> 'Task Info' ->> 'Launch Time' AS BIGINT) * 1000) AS launched_at,
+       make_timestamp(CAST(j -> 'Task Info' ->> 'Finish Time' AS BIGINT) * 1000) AS finished_at,
+       CAST(j -> 'Task Metrics' ->> 'Executor Run Time' AS BIGINT) AS executor_ms,
+       CAST(j -> 'Task Metrics' -> 'Input Metrics' ->> 'Bytes Read' AS BIGINT) AS bytes_read,
+       CAST(j -> 'Task Metrics' -> 'Input Metrics' ->> 'Records Read' AS BIGINT) AS records_read
+FROM e t LEFT JOIN owners o ON o.app_id = t.app_id AND o.stage_id = CAST(j ->> 'Stage ID' AS BIGINT)
+WHERE event = 'SparkListenerTaskEnd'"""
+
+EVENT_LOG_INCOMPLETE_APPS_SQL = """
+WITH l AS (SELECT app_id, line_no, json_valid(line) AS ok,
+                  CASE WHEN json_valid(line) THEN line::JSON ->> 'Event' END AS event,
+                  CASE WHEN json_valid(line) THEN CAST(line::JSON ->> 'Job ID' AS BIGINT) END AS job_id
+           FROM listener_lines),
+j AS (SELECT app_id, job_id, bool_or(event = 'SparkListenerJobStart') AS started,
+             bool_or(event = 'SparkListenerJobEnd') AS ended
+      FROM l WHERE event IN ('SparkListenerJobStart', 'SparkListenerJobEnd') GROUP BY 1, 2),
+a AS (SELECT app_id, count(*) AS lines, count(*) FILTER (WHERE NOT ok) AS bad_lines, max(line_no) AS last_line_no,
+             coalesce(bool_or(event = 'SparkListenerApplicationEnd'), false) AS has_end
+      FROM l GROUP BY 1)
+SELECT a.*, CAST(coalesce((SELECT count(*) FROM j WHERE j.app_id = a.app_id AND started AND NOT ended), 0) AS BIGINT)
+       AS open_jobs
+FROM a WHERE NOT has_end OR bad_lines > 0"""
+
+HOOK_JOB_COST_SQL = "WITH " + _JOB_FEED_CTE + """,
+g AS (SELECT model_name, count(*) FILTER (WHERE resource_type = 'hook') AS hook_jobs,
+             coalesce(sum(cost_usd) FILTER (WHERE resource_type = 'hook'), 0) AS hook_cost_usd,
+             coalesce(sum(cost_usd) FILTER (WHERE resource_type NOT IN ('hook', 'test')), 0) AS node_cost_usd
+      FROM priced WHERE model_name IS NOT NULL GROUP BY 1)
+SELECT *, CASE WHEN hook_cost_usd + node_cost_usd <> 0 THEN hook_cost_usd / (hook_cost_usd + node_cost_usd) END
+       AS hook_share
+FROM g WHERE hook_jobs > 0"""
+
+TOP_COSTLY_MODELS_DAILY_SQL = "WITH " + _JOB_FEED_CTE + """,
+d AS (SELECT CAST(submitted_at AS DATE) AS usage_date, model_name, sum(cost_usd) AS cost_usd, count(*) AS jobs
+      FROM priced WHERE resource_type = 'model' AND model_name IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY usage_date ORDER BY cost_usd DESC NULLS LAST, model_name)
+                     AS INTEGER) AS rank FROM d)
+SELECT usage_date, rank, model_name, cost_usd, jobs FROM r WHERE rank <= 5"""
+
+COST_BY_OWNER_SQL = "WITH " + _JOB_FEED_CTE + """,
+n AS (SELECT DISTINCT node_name, owner FROM node_catalog)
+SELECT n.owner, strftime(p.submitted_at, '%Y-%m') AS usage_month, count(*) AS jobs, sum(p.cost_usd) AS cost_usd,
+       count(DISTINCT n.node_name) AS models
+FROM priced p LEFT JOIN n ON n.node_name = p.model_name GROUP BY 1, 2"""

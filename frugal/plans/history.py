@@ -96,7 +96,8 @@ def ledger_with_account_as_of(spark: SparkSession, root: str) -> DataFrame:
     Versions of one account never overlap, so an equi-join on the code followed by the interval test
     keeps at most one version per entry; the account's version count bounds the work per entry.
     """
-    entries = ledger_fact(spark, root).select("entry_id", "account_code", "booked_at", "amount")
+    entries = ledger_fact(spark, root, ["account_code", "booked_at", "amount"]).select(
+        "entry_id", "account_code", "booked_at", "amount")
     h = account_history(spark, root).select(ACCOUNT_KEY, VALID_FROM, VALID_TO, "segment", "status")
     # Broadcasting the history (when its size allows) also keeps a hot account out of a single task.
     h, _ = broadcast_if_small(h)

@@ -21,24 +21,34 @@ BOOKING_MONTH = "booking_month"
 
 
 def deliveries(raw: DataFrame) -> DataFrame:
-    """One row per delivered version (entry_id, batch_id): exact repeats inside a batch dropped."""
-    return raw.select(*FACT_COLUMNS).dropDuplicates([LEDGER_KEY, "batch_id"])
+    """One row per delivered version (entry_id, batch_id): exact repeats inside a batch dropped.
+
+    Should a batch hold two different rows of one entry, the greater row (by column order) is kept, so
+    the choice is deterministic.
+    """
+    return latest_per_key(raw.select(*FACT_COLUMNS), [LEDGER_KEY, "batch_id"], LEDGER_COMPARED)
 
 
-def current_entries(raw: DataFrame) -> DataFrame:
-    """Latest delivered version per entry (greatest delivered_at, then batch_id) and its version count."""
-    picked = latest_per_key(raw.select(*FACT_COLUMNS), [LEDGER_KEY], ["delivered_at", "batch_id"],
+def current_entries(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest delivered version per entry (greatest delivered_at, then batch_id) and its version count.
+
+    ``columns`` limits the carried columns (the key and the ordering columns are always kept), so a
+    consumer that needs only amounts does not make the scan read long text columns such as ``memo``.
+    """
+    keep = set(FACT_COLUMNS if columns is None else columns) | {LEDGER_KEY, "delivered_at", "batch_id"}
+    cols = [c for c in FACT_COLUMNS if c in keep]
+    picked = latest_per_key(raw.select(*cols), [LEDGER_KEY], ["delivered_at", "batch_id"],
                             F.count_distinct("batch_id").alias("versions"))
-    return picked.select(*FACT_COLUMNS, "versions")
+    return picked.select(*cols, "versions")
 
 
 def with_booking_month(df: DataFrame) -> DataFrame:
     return df.withColumn(BOOKING_MONTH, F.date_format(F.col("booked_at"), "yyyy-MM"))
 
 
-def ledger_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The current ledger fact computed from all deliveries (no write)."""
-    return current_entries(read_raw(spark, root, "ledger_entries"))
+def ledger_fact(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The current ledger fact computed from all deliveries (no write), optionally only some columns."""
+    return current_entries(read_raw(spark, root, "ledger_entries"), columns)
 
 
 def ledger_full_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -73,10 +83,13 @@ def ledger_delivery_ingest(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("kind") == "replay").alias("replays"),
         F.count_if("late").alias("late_rows"),
         F.count(F.lit(1)).alias("_distinct"))
-    per_batch = raw.groupBy("batch_id").agg(F.max("delivered_at").alias("delivered_at"),
-                                            F.count(F.lit(1)).alias("rows"))
+    # Repeats are rows identical in every column to an earlier row of the batch.
+    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_batch = per_row.groupBy("batch_id").agg(F.max("delivered_at").alias("delivered_at"),
+                                                F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("repeats"))
     out = per_batch.join(per_version, "batch_id")
-    return out.select("batch_id", "delivered_at", "rows", (F.col("rows") - F.col("_distinct")).alias("repeats"),
+    return out.select("batch_id", "delivered_at", F.col("rows").cast("bigint").alias("rows"),
+                      F.col("repeats").cast("bigint").alias("repeats"),
                       "new_entries", "corrections", "replays", "late_rows")
 
 
@@ -124,7 +137,7 @@ def ledger_correction_chain(spark: SparkSession, root: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     """Entries per first-delivery day and lag bucket (booking to first delivery), with the day's share."""
     raw = read_raw(spark, root, "ledger_entries").select(LEDGER_KEY, "delivered_at", "batch_id", "booked_at")
-    first = latest_per_key(raw, [LEDGER_KEY], ["delivered_at", "batch_id"], earliest=True)
+    first = latest_per_key(raw, [LEDGER_KEY], ["delivered_at", "batch_id", "booked_at"], earliest=True)
     lag_us = F.timestamp_diff("MICROSECOND", F.col("booked_at"), F.col("delivered_at"))
     hour = 3600 * 1_000_000
     bucket = (F.when(lag_us < 0, "negative").when(lag_us < hour, "under_1h")
@@ -149,7 +162,8 @@ def future_bookings_check(spark: SparkSession, root: str) -> DataFrame:
 
 LEDGER_FULL_REFRESH_SQL = """
 WITH v AS (
-  SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY delivered_at DESC, batch_id DESC) AS rn,
+  SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY delivered_at DESC, batch_id DESC,
+                                                     account_code DESC NULLS LAST, booked_at DESC NULLS LAST, entry_type DESC NULLS LAST, amount DESC NULLS LAST, currency DESC NULLS LAST, status DESC NULLS LAST, memo DESC NULLS LAST) AS rn,
          count(DISTINCT batch_id) OVER (PARTITION BY entry_id) AS versions
   FROM ledger_entries)
 SELECT entry_id, account_code, booked_at, entry_type, amount, currency, status, memo, batch_id, delivered_at,
@@ -167,7 +181,7 @@ FROM ledger_entries
 LATE_ARRIVAL_PROFILE_SQL = """
 WITH f AS (
   SELECT entry_id, delivered_at, booked_at,
-         row_number() OVER (PARTITION BY entry_id ORDER BY delivered_at, batch_id) AS rn
+         row_number() OVER (PARTITION BY entry_id ORDER BY delivered_at, batch_id, booked_at) AS rn
   FROM ledger_entries),
 b AS (
   SELECT CAST(delivered_at AS DATE) AS delivery_date,
@@ -183,8 +197,9 @@ FROM b GROUP BY delivery_date, lag_bucket
 """
 
 LEDGER_CORRECTION_CHAIN_SQL = """
-WITH d AS (SELECT DISTINCT entry_id, batch_id, delivered_at, account_code, booked_at, entry_type, amount,
-                           currency, status, memo FROM ledger_entries),
+WITH d AS (SELECT DISTINCT ON (entry_id, batch_id) entry_id, batch_id, delivered_at, account_code, booked_at,
+                  entry_type, amount, currency, status, memo
+           FROM ledger_entries ORDER BY entry_id, batch_id, account_code DESC NULLS LAST, booked_at DESC NULLS LAST, entry_type DESC NULLS LAST, amount DESC NULLS LAST, currency DESC NULLS LAST, status DESC NULLS LAST, memo DESC NULLS LAST),
 o AS (
   SELECT *, lag(struct_pack(account_code, booked_at, entry_type, amount, currency, status, memo))
               OVER (PARTITION BY entry_id ORDER BY delivered_at, batch_id) AS prev
@@ -201,7 +216,10 @@ FROM m GROUP BY entry_id HAVING count(*) FILTER (WHERE is_version) >= 2
 """
 
 LEDGER_DELIVERY_INGEST_SQL = """
-WITH d AS (SELECT DISTINCT * FROM ledger_entries),
+WITH d AS (SELECT DISTINCT ON (entry_id, batch_id) * FROM ledger_entries
+           ORDER BY entry_id, batch_id, account_code DESC NULLS LAST, booked_at DESC NULLS LAST,
+                    entry_type DESC NULLS LAST, amount DESC NULLS LAST, currency DESC NULLS LAST,
+                    status DESC NULLS LAST, memo DESC NULLS LAST),
 o AS (
   SELECT *, lag(struct_pack(account_code, booked_at, entry_type, amount, currency, status, memo))
               OVER (PARTITION BY entry_id ORDER BY delivered_at, batch_id) AS prev,
@@ -221,8 +239,11 @@ per_version AS (
          count(*) FILTER (WHERE kind = 'replay') AS replays, count(*) FILTER (WHERE late) AS late_rows,
          count(*) AS n
   FROM k GROUP BY batch_id),
-per_batch AS (SELECT batch_id, max(delivered_at) AS delivered_at, count(*) AS rows FROM ledger_entries GROUP BY 1)
-SELECT b.batch_id, b.delivered_at, b.rows, b.rows - v.n AS repeats, v.new_entries, v.corrections, v.replays,
+per_batch AS (SELECT batch_id, max(delivered_at) AS delivered_at, count(*) AS rows,
+                     count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ledger_entries x
+                                                       WHERE x.batch_id = l.batch_id)) AS repeats
+              FROM ledger_entries l GROUP BY 1)
+SELECT b.batch_id, b.delivered_at, b.rows, b.repeats, v.new_entries, v.corrections, v.replays,
        v.late_rows
 FROM per_batch b JOIN per_version v USING (batch_id)
 """

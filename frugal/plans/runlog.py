@@ -198,3 +198,36 @@ SELECT run_id, node_id, split_part(node_id, '.', 1) AS resource_type,
        CAST(rtrim(r ->> 'started_at', 'Z') AS TIMESTAMP) AS started_at,
        CAST(rtrim(r ->> 'completed_at', 'Z') AS TIMESTAMP) AS completed_at, r ->> 'message' AS message
 FROM flat"""
+
+_NODE_RUNS_CTE = _CHOSEN_UPLOADS_CTE + """,
+items AS (SELECT run_id, unnest(CAST(j -> 'results' AS JSON[])) AS r,
+                 unnest(range(CAST(json_array_length(j -> 'results') AS BIGINT))) AS pos FROM chosen),
+nr AS (SELECT run_id, r ->> 'unique_id' AS node_id, split_part(r ->> 'unique_id', '.', 1) AS resource_type,
+              string_split(r ->> 'unique_id', '.')[-1] AS node_name, r ->> 'status' AS status,
+              CAST(r ->> 'execution_time' AS DOUBLE) AS execution_time, CAST(r ->> 'failures' AS BIGINT) AS failures
+       FROM items QUALIFY row_number() OVER (PARTITION BY run_id, r ->> 'unique_id' ORDER BY pos DESC) = 1)
+"""
+
+RUN_STATUS_SUMMARY_SQL = "WITH " + _NODE_RUNS_CTE + """
+SELECT c.run_id, c.j -> 'metadata' ->> 'env' AS env,
+       CAST(rtrim(c.j -> 'metadata' ->> 'generated_at', 'Z') AS TIMESTAMP) AS generated_at,
+       count(nr.node_id) AS nodes, count(*) FILTER (WHERE status = 'success') AS success,
+       count(*) FILTER (WHERE status = 'error') AS error, count(*) FILTER (WHERE status = 'skipped') AS skipped,
+       count(*) FILTER (WHERE status = 'pass') AS pass, count(*) FILTER (WHERE status = 'warn') AS warn,
+       count(*) FILTER (WHERE status = 'fail') AS fail
+FROM chosen c LEFT JOIN nr USING (run_id) GROUP BY 1, 2, 3"""
+
+SLOWEST_NODES_PER_RUN_SQL = "WITH " + _NODE_RUNS_CTE + """,
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY run_id ORDER BY execution_time DESC, node_id) AS INTEGER) AS rank
+      FROM nr WHERE execution_time IS NOT NULL)
+SELECT run_id, rank, node_id, execution_time, status FROM r WHERE rank <= 3"""
+
+TEST_FAILURE_RATE_SQL = "WITH " + _NODE_RUNS_CTE + """,
+g AS (SELECT node_id, count(*) AS runs, count(*) FILTER (WHERE status = 'pass') AS passes,
+             count(*) FILTER (WHERE status = 'warn') AS warns,
+             count(*) FILTER (WHERE status IN ('fail', 'error')) AS fails,
+             count(*) FILTER (WHERE status = 'skipped') AS skips,
+             CAST(coalesce(sum(coalesce(failures, 0)), 0) AS BIGINT) AS total_failures
+      FROM nr WHERE resource_type = 'test' GROUP BY 1)
+SELECT node_id, runs, passes, warns, fails, skips,
+       CASE WHEN runs - skips > 0 THEN fails / (runs - skips) END AS fail_rate, total_failures FROM g"""
