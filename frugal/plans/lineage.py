@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from frugal.functions.collation import ci
 from frugal.operators import collation_ops as C
-from frugal.operators.graph import longest_depth, resolve_chains, transitive_closure
+from frugal.operators.graph import closure_and_depth, resolve_chains
 from frugal.plans import costs, runlog
 from frugal.plans.collated import _posted_revenue, accounts_table
 from frugal.sources.raw import read_raw
@@ -23,14 +23,15 @@ def dependency_graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
 
 
 def _lineage(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``nodes``, ``closure(src, dst)`` and ``depth(node, depth)`` of the dependency graph."""
     nodes, edges = dependency_graph(spark, root)
-    return nodes, edges, transitive_closure(edges)
+    closure, depth = closure_and_depth(nodes, edges)
+    return nodes, closure, depth
 
 
 def lineage_depth(spark: SparkSession, root: str) -> DataFrame:
     """Depth of every node in the dependency graph and the sizes of its upstream and downstream sets."""
-    nodes, edges, closure = _lineage(spark, root)
-    depth = longest_depth(nodes, edges, closure)
+    nodes, closure, depth = _lineage(spark, root)
     pairs = closure.where(F.col("src") != F.col("dst"))
     up = pairs.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("ancestors"))
     down = pairs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("descendants"))
@@ -42,7 +43,7 @@ def lineage_depth(spark: SparkSession, root: str) -> DataFrame:
 
 def downstream_cost_closure(spark: SparkSession, root: str) -> DataFrame:
     """Each node's own job cost plus the cost of every distinct node downstream of it."""
-    nodes, _, closure = _lineage(spark, root)
+    nodes, closure, _ = _lineage(spark, root)
     cat = read_raw(spark, root, "node_catalog").select(F.col("node_id").alias("node"), "node_name")
     spend = costs.job_cost(spark, root).where(F.col("model_name").isNotNull()) \
         .groupBy(F.col("model_name").alias("node_name")).agg(F.sum("cost_usd").alias("spend"))
@@ -58,7 +59,7 @@ def downstream_cost_closure(spark: SparkSession, root: str) -> DataFrame:
 
 def failure_blast_radius(spark: SparkSession, root: str) -> DataFrame:
     """For runs with erroring nodes: expected downstream skips against the skips the metadata logged."""
-    _, _, closure = _lineage(spark, root)
+    _, closure, _ = _lineage(spark, root)
     nr = runlog.logged_node_runs(spark, root).select("run_id", "node_id", "status")
     errored = nr.where(F.col("status") == "error").select("run_id", F.col("node_id").alias("src"))
     below = errored.join(closure, "src").select("run_id", F.col("dst").alias("node_id")).distinct()
