@@ -24,7 +24,6 @@ from frugal.operators.snapshot import snapshot_run
 from frugal.plans import accounts as A
 from frugal.plans import history as H
 from frugal.plans import ledger_runs as LR
-from frugal.plans import reference as R
 from frugal.plans.quality import DIM_NODE, FACT_NODE
 from frugal.session import fresh_path
 from frugal.sources.parquet_table import ParquetTable

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frugal.functions.collation import ci
 from frugal.operators import collation_ops as C
 from frugal.operators.graph import closure_and_depth, resolve_chains
 from frugal.plans import costs, runlog

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from frugal.functions.collation import collate_columns
 from frugal.operators.merge import MergeKeyError, MergeSpec, classify, merge, merge_into
