@@ -118,26 +118,32 @@ def clean_extract_table(spark: SparkSession, root: str) -> ParquetTable:
     return table
 
 
-def replay_account_merges(spark: SparkSession, root: str, when_changed: bool) -> ParquetTable:
+def replay_account_merges(spark: SparkSession, root: str, when_changed: bool,
+                          table: ParquetTable | None = None) -> ParquetTable:
     """Run the daily account merge once per extract date, in date order, at 06:00 of that date.
 
-    Each run merges that extract (one row per account) into the table and publishes the result, so a
-    stop between runs leaves the table as of the last completed run.
+    Each run merges that extract (one row per account) into the table and publishes the result with the
+    run time, so a stop between runs leaves the table as of the last completed run and a rerun on the
+    same table resumes after it.
     """
     from frugal.operators.merge import MergeSpec, merge_into, validate_keys
 
     clean = clean_extract_table(spark, root)
-    table = ParquetTable(spark, fresh_path(spark, "dim_accounts_when_changed" if when_changed else "dim_accounts"))
+    table = table or ParquetTable(spark, fresh_path(spark, "dim_accounts_when_changed" if when_changed
+                                                    else "dim_accounts"))
+    done = table.props().get("last_run")
     extracts = clean.read().select("extract_date", *ACCOUNT_COLUMNS)
     # Every run's source is checked for null or duplicate keys before the first write, in one pass.
     validate_keys(extracts, ["extract_date", ACCOUNT_KEY])
     sizes = {str(r["extract_date"]): int(r["count"]) for r in extracts.groupBy("extract_date").count().collect()}
     for d in sorted(sizes):
+        run_ts = f"{d} 06:00:00"
+        if done is not None and run_ts <= done:
+            continue
         # Partition pruning limits each run's scan to its own extract.
         source = extracts.where(F.col("extract_date") == F.lit(d).cast("date")).drop("extract_date")
-        spec = MergeSpec(keys=[ACCOUNT_KEY], when_changed=when_changed, audit_col="updated_at",
-                         run_ts=f"{d} 06:00:00")
-        merge_into(table, source, spec, unique_source=True, source_rows=sizes[d])
+        spec = MergeSpec(keys=[ACCOUNT_KEY], when_changed=when_changed, audit_col="updated_at", run_ts=run_ts)
+        merge_into(table, source, spec, unique_source=True, source_rows=sizes[d], props={"last_run": run_ts})
     return table
 
 
