@@ -231,3 +231,20 @@ g AS (SELECT node_id, count(*) AS runs, count(*) FILTER (WHERE status = 'pass')
       FROM nr WHERE resource_type = 'test' GROUP BY 1)
 SELECT node_id, runs, passes, warns, fails, skips,
        CASE WHEN runs - skips > 0 THEN fails / (runs - skips) END AS fail_rate, total_failures FROM g"""
+
+
+def model_cost_per_row(spark: SparkSession, root: str) -> DataFrame:
+    """What each model costs per million rows it writes, over its successful logged runs.
+
+    Cost is the model's own jobs plus its post-hooks in those runs (from the event logs); rows are the
+    rows_affected the run metadata reports.  A model whose runs report no rows gets a null rate.
+    """
+    hist = node_cost_history(spark, root).where(F.col("node_id").startswith("model.")
+                                                & (F.col("status") == "success"))
+    g = hist.groupBy("node_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.coalesce(F.sum("rows_affected"), F.lit(0)).cast("bigint").alias("rows_affected"),
+        F.sum("cost_usd").alias("cost_usd"), F.sum("hook_cost_usd").alias("hook_cost_usd"))
+    total = F.col("cost_usd") + F.col("hook_cost_usd")
+    return g.withColumn("usd_per_million_rows",
+                        F.when(F.col("rows_affected") > 0, total / F.col("rows_affected") * 1e6))

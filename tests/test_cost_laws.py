@@ -50,3 +50,17 @@ def test_approximate_distinct_and_heavy_hitters(spark, sf001):
     got = {r["account_code"]: r["rows_estimate"] for r in approx.approx_heavy_accounts(spark, sf001).collect()}
     assert set(counts[counts >= 0.01 * n].index) <= set(got)
     assert all(counts[c] >= 0.009 * n and abs(got[c] - counts[c]) <= 0.001 * n for c in got)
+
+
+def test_cost_per_row_adds_up_to_node_history(spark, sf001):
+    hist = runlog.node_cost_history(spark, sf001).where(F.col("node_id").startswith("model.")
+                                                        & (F.col("status") == "success"))
+    expected = hist.agg(F.sum("cost_usd"), F.sum("hook_cost_usd"), F.count(F.lit(1))).first()
+    got = runlog.model_cost_per_row(spark, sf001)
+    totals = got.agg(F.sum("cost_usd"), F.sum("hook_cost_usd"), F.sum("runs")).first()
+    assert math.isclose(totals[0], expected[0], rel_tol=1e-9) and math.isclose(totals[1], expected[1], abs_tol=1e-12)
+    assert totals[2] == expected[2]
+    for r in got.collect():
+        if r["rows_affected"] > 0:
+            assert math.isclose(r["usd_per_million_rows"],
+                                (r["cost_usd"] + r["hook_cost_usd"]) / r["rows_affected"] * 1e6, rel_tol=1e-12)
