@@ -17,19 +17,34 @@ from frugal.streaming.runner import already_done
 
 FACT_COLUMNS = ["entry_id", "account_code", "booked_at", "entry_type", "amount", "currency", "status", "memo",
                 "batch_id", "delivered_at"]
+MONTH = "booking_month"
+OUT_COLUMNS = [*FACT_COLUMNS, "versions", MONTH]
 
 
 def upsert_batch(fact: ParquetTable, batch: DataFrame, epoch_id: int) -> None:
-    """Fold one micro-batch of delivered rows into ``fact``."""
+    """Fold one micro-batch of delivered rows into ``fact`` (partitioned by booking month).
+
+    Only months that can change are rewritten: those holding an entry of the micro-batch (found by a
+    key-only scan) and those the micro-batch's rows belong to.  Other months keep their files.
+    """
     if already_done(fact, epoch_id):
         return
     incoming = latest_per_key(batch.select(*FACT_COLUMNS), [LEDGER_KEY], ["delivered_at", "batch_id"],
                               F.count_distinct("batch_id").alias("versions"))
-    if fact.exists():
-        both = fact.read().select(*FACT_COLUMNS, "versions").unionByName(incoming.select(*FACT_COLUMNS, "versions"))
-        merged = latest_per_key(both.drop("versions"), [LEDGER_KEY], ["delivered_at", "batch_id"]) \
-            .join(both.groupBy(LEDGER_KEY).agg(F.sum("versions").alias("versions")), LEDGER_KEY)
-    else:
-        merged = incoming
-    fact.overwrite(merged.select(*FACT_COLUMNS, F.col("versions").cast("bigint").alias("versions")),
-                   props={"last_epoch": epoch_id})
+    incoming = incoming.withColumn(MONTH, F.date_format("booked_at", "yyyy-MM")).persist()
+    try:
+        if not fact.exists():
+            fact.overwrite(incoming.select(*OUT_COLUMNS), props={"last_epoch": epoch_id})
+            return
+        stored = fact.read()
+        holding = stored.select(LEDGER_KEY, MONTH).join(incoming.select(LEDGER_KEY), LEDGER_KEY, "left_semi")
+        months = [r[0] for r in holding.select(MONTH).union(incoming.select(MONTH)).distinct().collect()]
+        both = stored.where(F.col(MONTH).isin(months)).select(*OUT_COLUMNS).unionByName(incoming.select(*OUT_COLUMNS))
+        winners = latest_per_key(both.drop("versions", MONTH), [LEDGER_KEY], ["delivered_at", "batch_id"])
+        counts = both.groupBy(LEDGER_KEY).agg(F.sum("versions").cast("bigint").alias("versions"))
+        merged = winners.join(counts, LEDGER_KEY).withColumn(MONTH, F.date_format("booked_at", "yyyy-MM"))
+        present = {r[0] for r in merged.select(MONTH).distinct().collect()}
+        fact.replace_partitions(merged.select(*OUT_COLUMNS), dropped=set(months) - present,
+                                props={"last_epoch": epoch_id})
+    finally:
+        incoming.unpersist()
