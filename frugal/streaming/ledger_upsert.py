@@ -43,8 +43,7 @@ def upsert_batch(fact: ParquetTable, batch: DataFrame, epoch_id: int) -> None:
         winners = latest_per_key(both.drop("versions", MONTH), [LEDGER_KEY], ["delivered_at", "batch_id"])
         counts = both.groupBy(LEDGER_KEY).agg(F.sum("versions").cast("bigint").alias("versions"))
         merged = winners.join(counts, LEDGER_KEY).withColumn(MONTH, F.date_format("booked_at", "yyyy-MM"))
-        present = {r[0] for r in merged.select(MONTH).distinct().collect()}
-        fact.replace_partitions(merged.select(*OUT_COLUMNS), dropped=set(months) - present,
+        fact.replace_partitions(merged.select(*OUT_COLUMNS), replaced_if_empty=set(months),
                                 props={"last_epoch": epoch_id})
     finally:
         incoming.unpersist()

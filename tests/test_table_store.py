@@ -53,3 +53,12 @@ def test_partition_values_with_special_characters(spark):
     assert sorted((r["v"], r["p"]) for r in table.read().collect()) == [(i, v) for i, v in enumerate(values)]
     table.replace_partitions(spark.createDataFrame([(9, "a/b")], "v int, p string"), dropped={"100%"})
     assert sorted((r["v"], r["p"]) for r in table.read().collect()) == [(0, values[0]), (3, None), (9, "a/b")]
+
+
+def test_replaced_partitions_without_rows_are_dropped(spark):
+    table = ParquetTable(spark, fresh_path(spark, "store_replaced_empty"), partition_col="p")
+    table.overwrite(spark.createDataFrame([(1, "a"), (2, "b")], "v int, p string"))
+    # Both partitions are rewritten in full; "a" ends up without rows and disappears.
+    table.replace_partitions(spark.createDataFrame([(3, "b")], "v int, p string"), replaced_if_empty={"a", "b"})
+    assert sorted(table.partition_values()) == ["b"]
+    assert [(r["v"], r["p"]) for r in table.read().collect()] == [(3, "b")]
