@@ -41,24 +41,40 @@ def parsed_events(lines: DataFrame) -> DataFrame:
         F.try_variant_get(F.col("v"), "$.Event", "string").alias("event"), "v")
 
 
-def job_starts(events: DataFrame) -> DataFrame:
-    """One row per (app_id, job_id): submission time, listed stages and labels (first start line wins)."""
-    starts = events.where(F.col("event") == JOB_START).select(
+def start_lines(events: DataFrame) -> DataFrame:
+    """Every JobStart line: ``app_id, line_no, job_id, submitted_at, stage_ids`` and the labels."""
+    return events.where(F.col("event") == JOB_START).select(
         "app_id", "line_no",
         _get("$['Job ID']", "bigint").alias("job_id"),
         from_epoch_ms(_get("$['Submission Time']", "bigint")).alias("submitted_at"),
         _get("$['Stage IDs']", "array<bigint>").alias("stage_ids"),
         *[_get(f"$.Properties['{k}']", "string").alias(k) for k in LABELS])
+
+
+def end_lines(events: DataFrame) -> DataFrame:
+    """Every JobEnd line: ``app_id, line_no, job_id, completed_at, succeeded``."""
+    return events.where(F.col("event") == JOB_END).select(
+        "app_id", "line_no", _get("$['Job ID']", "bigint").alias("job_id"),
+        from_epoch_ms(_get("$['Completion Time']", "bigint")).alias("completed_at"),
+        (_get("$['Job Result'].Result", "string") == "JobSucceeded").alias("succeeded"))
+
+
+def job_starts(events: DataFrame) -> DataFrame:
+    """One row per (app_id, job_id): submission time, listed stages and labels (first start line wins)."""
+    return first_starts(start_lines(events))
+
+
+def first_starts(starts: DataFrame) -> DataFrame:
     first = latest_per_key(starts, ["app_id", "job_id"], ["line_no"], earliest=True)
     return first.select("app_id", "job_id", "submitted_at", "stage_ids", *LABELS)
 
 
 def job_ends(events: DataFrame) -> DataFrame:
     """One row per (app_id, job_id) with a JobEnd: completion time and whether it succeeded."""
-    ends = events.where(F.col("event") == JOB_END).select(
-        "app_id", "line_no", _get("$['Job ID']", "bigint").alias("job_id"),
-        from_epoch_ms(_get("$['Completion Time']", "bigint")).alias("completed_at"),
-        (_get("$['Job Result'].Result", "string") == "JobSucceeded").alias("succeeded"))
+    return last_ends(end_lines(events))
+
+
+def last_ends(ends: DataFrame) -> DataFrame:
     return latest_per_key(ends, ["app_id", "job_id"], ["line_no"]).drop("line_no")
 
 
@@ -84,22 +100,26 @@ def task_attempts(events: DataFrame) -> DataFrame:
         _get("$['Task Metrics']['Input Metrics']['Records Read']", "bigint").alias("records_read"))
 
 
+def stage_totals(events: DataFrame) -> DataFrame:
+    """Task attempts reduced to one row per (app_id, stage_id): attempts, bytes read, executor time."""
+    return task_attempts(events).groupBy("app_id", "stage_id").agg(
+        F.count(F.lit(1)).alias("tasks"), F.sum("bytes_read").alias("bytes_read"),
+        F.sum("executor_ms").alias("executor_ms"))
+
+
 def attributed_attempts(events: DataFrame) -> DataFrame:
     """Task attempts with the owning job id (null when no job lists the stage)."""
     owners = stage_owners(job_starts(events))
     return task_attempts(events).join(owners, ["app_id", "stage_id"], "left")
 
 
-def jobs(events: DataFrame) -> DataFrame:
-    """One row per job with labels, timing, outcome and the summed use of its task attempts."""
-    starts = job_starts(events)
-    per_stage = task_attempts(events).groupBy("app_id", "stage_id").agg(
-        F.count(F.lit(1)).alias("tasks"), F.sum("bytes_read").alias("bytes_read"),
-        F.sum("executor_ms").alias("executor_ms"))
-    per_job = per_stage.join(stage_owners(starts), ["app_id", "stage_id"]).groupBy("app_id", "job_id").agg(
+def jobs_from_parts(starts: DataFrame, ends: DataFrame, totals: DataFrame) -> DataFrame:
+    """The job feed from start lines, end lines and per-stage task totals (batch and stream alike)."""
+    first = first_starts(starts)
+    per_job = totals.join(stage_owners(first), ["app_id", "stage_id"]).groupBy("app_id", "job_id").agg(
         F.sum("tasks").alias("tasks"), F.sum("bytes_read").alias("bytes_read"),
         F.sum("executor_ms").alias("executor_ms"))
-    out = starts.join(job_ends(events), ["app_id", "job_id"], "left").join(per_job, ["app_id", "job_id"], "left")
+    out = first.join(last_ends(ends), ["app_id", "job_id"], "left").join(per_job, ["app_id", "job_id"], "left")
     return out.select(
         "app_id", "job_id", *LABELS, "submitted_at", "completed_at", "succeeded",
         F.coalesce("tasks", F.lit(0)).cast("bigint").alias("tasks"),
@@ -107,6 +127,11 @@ def jobs(events: DataFrame) -> DataFrame:
         F.coalesce("executor_ms", F.lit(0)).cast("bigint").alias("executor_ms"))
 
 
+def jobs(events: DataFrame) -> DataFrame:
+    """One row per job with labels, timing, outcome and the summed use of its task attempts."""
+    return jobs_from_parts(start_lines(events), end_lines(events), stage_totals(events))
+
+
 def app_health(events: DataFrame) -> DataFrame:
     """Per app: line counts, unreadable lines, last line, whether it ended, and jobs left open."""
     per_app = events.groupBy("app_id").agg(

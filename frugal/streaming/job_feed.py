@@ -1,10 +1,11 @@
 """Build the labelled jobs feed continuously from event-log lines as they arrive.
 
 Lines of one application may arrive over several micro-batches, out of order across apps, and a task
-attempt may arrive before the start of the job that owns its stage.  Parsed events are kept as state in
-an event table partitioned by ``app_id``; after each micro-batch the jobs of the applications it touched
-are recomputed from their events and replace those applications' partitions of the feed.  Jobs still
-running appear with a null ``completed_at`` until their end event arrives.
+attempt may arrive before the start of the job that owns its stage.  The state kept per application is
+small next to its log: the job start and end lines, and task attempts reduced to running totals per
+stage.  Each micro-batch folds its lines into that state (tables partitioned by ``app_id``) and then
+recomputes the jobs of the applications it touched from the state alone, replacing those applications'
+partitions of the feed.  Jobs still running appear with a null ``completed_at`` until their end arrives.
 """
 
 from __future__ import annotations
@@ -20,27 +21,57 @@ FEED_COLUMNS = ["app_id", "job_id", *E.LABELS, "submitted_at", "completed_at", "
                 "executor_ms"]
 
 
-def feed_batch(lines_state: ParquetTable, feed: ParquetTable, batch: DataFrame, epoch_id: int) -> None:
+def _app_last(df: DataFrame) -> DataFrame:
+    return df.select(*[c for c in df.columns if c != "app_id"], "app_id")
+
+
+class FeedState:
+    """The state tables of the job-feed stream, under one folder."""
+
+    def __init__(self, spark, folder: str):
+        self.starts = ParquetTable(spark, f"{folder}/job_starts", partition_col="app_id")
+        self.ends = ParquetTable(spark, f"{folder}/job_ends", partition_col="app_id")
+        self.stages = ParquetTable(spark, f"{folder}/stage_totals", partition_col="app_id")
+
+
+def _append(table: ParquetTable, rows: DataFrame, epoch_id: int) -> None:
+    if already_done(table, epoch_id):
+        return
+    if table.exists():
+        table.append(_app_last(rows), props={"last_epoch": epoch_id})
+    else:
+        table.overwrite(_app_last(rows), props={"last_epoch": epoch_id})
+
+
+def feed_batch(state: FeedState, feed: ParquetTable, batch: DataFrame, epoch_id: int) -> None:
     if already_done(feed, epoch_id):
         return
-    new_lines = batch.select("app_id", "line_no", "line")
-    apps = [r["app_id"] for r in new_lines.select("app_id").distinct().collect()]
+    events = E.parsed_events(batch.select("app_id", "line_no", "line"))
+    apps = [r["app_id"] for r in batch.select("app_id").distinct().collect()]
     if not apps:
         if feed.exists():
             feed.set_props({"last_epoch": epoch_id})
         return
-    # State: every line seen so far, one partition per application; append is idempotent per epoch
-    # because the state records the epoch it last took in.
-    if lines_state.props().get("last_epoch") is None or int(lines_state.props()["last_epoch"]) < epoch_id:
-        if lines_state.exists():
-            lines_state.append(new_lines.select("line_no", "line", "app_id"))
+    _append(state.starts, E.start_lines(events), epoch_id)
+    _append(state.ends, E.end_lines(events), epoch_id)
+    if not already_done(state.stages, epoch_id):
+        new = E.stage_totals(events)
+        if state.stages.exists():
+            prior = state.stages.read().where(F.col("app_id").isin(apps))
+            merged = prior.unionByName(new.select(*prior.columns)).groupBy("app_id", "stage_id").agg(
+                F.sum("tasks").cast("bigint").alias("tasks"), F.sum("bytes_read").cast("bigint").alias("bytes_read"),
+                F.sum("executor_ms").cast("bigint").alias("executor_ms"))
+            state.stages.replace_partitions(_app_last(merged), props={"last_epoch": epoch_id})
         else:
-            lines_state.overwrite(new_lines.select("line_no", "line", "app_id"))
-        lines_state.set_props({"last_epoch": epoch_id})
-    touched = lines_state.read().where(F.col("app_id").isin(apps)).select("app_id", "line_no", "line") \
-        .dropDuplicates(["app_id", "line_no"])
-    jobs = E.jobs(E.parsed_events(touched)).select(*[c for c in FEED_COLUMNS if c != "app_id"], "app_id")
+            state.stages.overwrite(_app_last(new.select("app_id", "stage_id", F.col("tasks").cast("bigint").alias("tasks"),
+                                                        F.col("bytes_read").cast("bigint").alias("bytes_read"),
+                                                        F.col("executor_ms").cast("bigint").alias("executor_ms"))),
+                                   props={"last_epoch": epoch_id})
+    touched = F.col("app_id").isin(apps)
+    jobs = E.jobs_from_parts(state.starts.read().where(touched), state.ends.read().where(touched),
+                             state.stages.read().where(touched))
     if feed.exists():
-        feed.replace_partitions(jobs, dropped=set(apps), props={"last_epoch": epoch_id})
+        feed.replace_partitions(_app_last(jobs.select(*FEED_COLUMNS)), replaced_if_empty=set(apps),
+                                props={"last_epoch": epoch_id})
     else:
-        feed.overwrite(jobs, props={"last_epoch": epoch_id})
+        feed.overwrite(_app_last(jobs.select(*FEED_COLUMNS)), props={"last_epoch": epoch_id})
