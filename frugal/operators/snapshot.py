@@ -56,3 +56,31 @@ def history_from_runs(rows: DataFrame, keys: list[str], compare: list[str], as_o
     return versions.select(
         *keys, F.col(as_of).alias(VALID_FROM),
         F.lead(F.col(as_of)).over(Window.partitionBy(*keys).orderBy(as_of)).alias(VALID_TO), *value_cols)
+
+
+OPEN_PARTITION = "is_open"
+
+
+def snapshot_into(table, current: DataFrame, keys: list[str], compare: list[str], as_of: str,
+                  columns: list[str], props: dict | None = None) -> None:
+    """One snapshot run against a history table partitioned by ``is_open``.
+
+    Closed versions never change again, so a run reads only the open versions, appends the versions it
+    closes and replaces the open partition, in a single published version.  The work per run is bounded
+    by the number of open versions and changes, not by the length of the history.
+    """
+    if table.exists():
+        open_now = table.read().where(F.col(OPEN_PARTITION)).select(*columns)
+    else:
+        from pyspark.sql import types as T
+        fields = {f.name: f for f in current.schema.fields}
+        ts = T.TimestampNTZType()
+        schema = T.StructType([fields[keys[0]], T.StructField(VALID_FROM, ts), T.StructField(VALID_TO, ts),
+                               *[fields[c] for c in columns if c not in (keys[0], VALID_FROM, VALID_TO)]])
+        open_now = current.sparkSession.createDataFrame([], schema)
+    after = snapshot_run(open_now, current, keys, compare, as_of).select(*columns)
+    out = after.withColumn(OPEN_PARTITION, F.col(VALID_TO).isNull())
+    if table.exists():
+        table.replace_partitions(out, replaced_if_empty={"true"}, appended={"false"}, props=props)
+    else:
+        table.overwrite(out, props=props)

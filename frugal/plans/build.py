@@ -20,7 +20,7 @@ from frugal.operators import quality as Q
 from frugal.operators.incremental import self_repair_run
 from frugal.operators.merge import MergeSpec, merge_into
 from frugal.operators.run_log import RunLog
-from frugal.operators.snapshot import snapshot_run
+from frugal.operators.snapshot import OPEN_PARTITION, history_from_runs, snapshot_into
 from frugal.plans import accounts as A
 from frugal.plans import history as H
 from frugal.plans import ledger_runs as LR
@@ -92,7 +92,7 @@ def daily_build(spark: SparkSession, root: str, run_date: str | None = None, env
     today = A.ingest_accounts(extracts.where(F.col("extract_date") == F.lit(run_date).cast("date"))) \
         .select(*A.ACCOUNT_COLUMNS)
     dim = ParquetTable(spark, f"{base}/dim_accounts")
-    snap = ParquetTable(spark, f"{base}/snap_accounts")
+    snap = H.snapshot_table(spark, f"{base}/snap_accounts")
     fact = ParquetTable(spark, f"{base}/fct_ledger_entries")
     rates = ParquetTable(spark, f"{base}/currency_rates")
     lines = read_raw(spark, root, "csv_lines")
@@ -111,11 +111,10 @@ def daily_build(spark: SparkSession, root: str, run_date: str | None = None, env
         rows = clean_before.select(*A.ACCOUNT_COLUMNS, F.make_timestamp_ntz(
             F.year("extract_date"), F.month("extract_date"), F.dayofmonth("extract_date"),
             F.lit(6), F.lit(0), F.lit(0)).alias("as_of"))
-        from frugal.operators.snapshot import history_from_runs
-        snap.overwrite(history_from_runs(rows, [A.ACCOUNT_KEY], A.ACCOUNT_VALUE_COLUMNS, "as_of")
-                       .select(*H.HISTORY_COLUMNS))
-        snap.overwrite(snapshot_run(snap.read(), today, [A.ACCOUNT_KEY], A.ACCOUNT_VALUE_COLUMNS, run_ts)
-                       .select(*H.HISTORY_COLUMNS))
+        rebuilt = history_from_runs(rows, [A.ACCOUNT_KEY], A.ACCOUNT_VALUE_COLUMNS, "as_of") \
+            .select(*H.HISTORY_COLUMNS)
+        snap.overwrite(rebuilt.withColumn(OPEN_PARTITION, F.col("valid_to").isNull()))
+        snapshot_into(snap, today, [A.ACCOUNT_KEY], A.ACCOUNT_VALUE_COLUMNS, run_ts, H.HISTORY_COLUMNS)
         return snap.read().count()
 
     def repair_fact():

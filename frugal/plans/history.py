@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from frugal.functions.timeparts import at_time
 from frugal.operators.joins import broadcast_if_small
-from frugal.operators.snapshot import VALID_FROM, VALID_TO, history_from_runs, snapshot_run
+from frugal.operators.snapshot import OPEN_PARTITION, VALID_FROM, VALID_TO, history_from_runs, snapshot_into
 from frugal.plans.accounts import (ACCOUNT_COLUMNS, ACCOUNT_KEY, ACCOUNT_VALUE_COLUMNS, clean_extract_table,
                                    ingest_accounts)
 from frugal.plans.ledger import ledger_fact
@@ -26,19 +26,15 @@ def replay_snapshots(spark: SparkSession, root: str, table: ParquetTable | None
     """
     clean = clean_extract_table(spark, root)
     extracts = clean.read().select("extract_date", *ACCOUNT_COLUMNS)
-    table = table or ParquetTable(spark, fresh_path(spark, "snap_accounts"))
+    table = table or ParquetTable(spark, fresh_path(spark, "snap_accounts"), partition_col=OPEN_PARTITION)
     done = table.props().get("last_run")
     for d in sorted(v for v in clean.partition_values() if v is not None):
         as_of = f"{d} 06:00:00"
         if done is not None and as_of <= done:
             continue
         current = extracts.where(F.col("extract_date") == F.lit(d).cast("date")).drop("extract_date")
-        if table.exists():
-            history = table.read()
-        else:
-            history = spark.createDataFrame([], snapshot_schema(current))
-        table.overwrite(snapshot_run(history, current, [ACCOUNT_KEY], ACCOUNT_VALUE_COLUMNS, as_of),
-                        props={"last_run": as_of})
+        snapshot_into(table, current, [ACCOUNT_KEY], ACCOUNT_VALUE_COLUMNS, as_of, HISTORY_COLUMNS,
+                      props={"last_run": as_of})
     return table
 
 
@@ -55,6 +51,11 @@ def account_snapshot_scd2(spark: SparkSession, root: str) -> DataFrame:
     return replay_snapshots(spark, root).read().select(*HISTORY_COLUMNS)
 
 
+def snapshot_table(spark: SparkSession, path: str) -> ParquetTable:
+    """An account history table (split into open and closed versions)."""
+    return ParquetTable(spark, path, partition_col=OPEN_PARTITION)
+
+
 def account_history(spark: SparkSession, root: str) -> DataFrame:
     """The same history computed in one pass (a version opens wherever an account's row changes)."""
     clean = ingest_accounts(read_raw(spark, root, "account_extracts"))

@@ -178,18 +178,20 @@ class ParquetTable:
         self._publish(self.schema(), list(m["dirs"]), props)
 
     def replace_partitions(self, df: DataFrame, dropped: set | frozenset = frozenset(),
-                           props: dict | None = None, replaced_if_empty: set | frozenset = frozenset()) -> list:
+                           props: dict | None = None, replaced_if_empty: set | frozenset = frozenset(),
+                           appended: set | frozenset = frozenset()) -> list:
         """Rewrite only the partitions present in ``df``; also drop partitions in ``dropped``.
 
         ``replaced_if_empty`` lists partitions that ``df`` replaces in full: those it holds no row for
-        are dropped too, without counting rows beforehand.  Returns the partition values whose data
-        changed.  Untouched partitions keep their folders.
+        are dropped too, without counting rows beforehand.  Rows for partitions in ``appended`` are
+        added next to the existing folders instead of replacing them.  Everything is published as one
+        version.  Returns the partition values whose data changed.  Untouched partitions keep their folders.
         """
         if not self.partition_col:
             raise ValueError("replace_partitions needs a partitioned table")
         self._check_schema(df)
         written = self._write(df)
-        replaced = {d["value"] for d in written} | set(dropped) | set(replaced_if_empty)
+        replaced = ({d["value"] for d in written} | set(dropped) | set(replaced_if_empty)) - set(appended)
         kept = [d for d in (self.manifest() or {"dirs": []})["dirs"] if d["value"] not in replaced]
         self._publish(df.schema, kept + written, props)
         return sorted(replaced, key=lambda v: (v is None, v))

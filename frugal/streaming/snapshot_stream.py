@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frugal.operators.snapshot import snapshot_run
+from frugal.operators.snapshot import snapshot_into
 from frugal.plans.accounts import ACCOUNT_COLUMNS, ACCOUNT_KEY, ACCOUNT_VALUE_COLUMNS, ingest_accounts
-from frugal.plans.history import HISTORY_COLUMNS, snapshot_schema
+from frugal.plans.history import HISTORY_COLUMNS
 from frugal.sources.parquet_table import ParquetTable
 from frugal.streaming.runner import already_done
 
@@ -20,7 +20,6 @@ def snapshot_batch(history: ParquetTable, batch: DataFrame, epoch_id: int) -> No
     dates = sorted(r["extract_date"] for r in clean.select("extract_date").distinct().collect())
     for i, d in enumerate(dates):
         current = clean.where(F.col("extract_date") == F.lit(d)).select(*ACCOUNT_COLUMNS)
-        prior = history.read() if history.exists() else batch.sparkSession.createDataFrame([], snapshot_schema(current))
         props = {"last_epoch": epoch_id} if i == len(dates) - 1 else {}
-        history.overwrite(snapshot_run(prior, current, [ACCOUNT_KEY], ACCOUNT_VALUE_COLUMNS,
-                                       f"{d.isoformat()} 06:00:00").select(*HISTORY_COLUMNS), props=props)
+        snapshot_into(history, current, [ACCOUNT_KEY], ACCOUNT_VALUE_COLUMNS, f"{d.isoformat()} 06:00:00",
+                      HISTORY_COLUMNS, props=props)
