@@ -22,14 +22,21 @@ def already_done(marker: ParquetTable, epoch_id: int) -> bool:
     return last is not None and int(last) >= epoch_id
 
 
+def start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+          every: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Start a foreachBatch stream: continuous with a processing-time trigger (``every='1 minute'``), or,
+    with ``every=None``, processing what is available now and then stopping."""
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
 def run_to_end(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                name: str | None = None) -> StreamingQuery:
     """Process everything available now, one micro-batch at a time, then stop."""
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
+    query = start(stream, process, checkpoint, None, name)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
