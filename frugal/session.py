@@ -1,8 +1,8 @@
 """Session helpers: building a local session and locating the shared work folder.
 
 Jobs that write tables (merges, snapshots, quarantines) write under the folder the cluster names in
-``spark.checkpoint.dir``.  On a cluster that setting must point at shared storage; it is only filled in
-here when the session runs in local mode and left it unset.
+``spark.checkpoint.dir``.  On a cluster that setting must point at shared storage; a local session that
+left it unset gets a temporary folder.
 """
 
 from __future__ import annotations
@@ -37,19 +37,20 @@ def local_session(app_name: str = "frugal", cores: int | str = "*", shuffle_part
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables this library writes.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and the master is local, a fresh folder is
-    created and recorded in the session (tests and local runs); on a cluster an unset value is an error,
-    because a machine-local folder would not be visible to executors.
+    Read from ``spark.checkpoint.dir``, or from the context's own checkpoint folder.  When both are unset
+    and the master is local, a fresh folder becomes the context's checkpoint folder; on a cluster that is
+    an error, because a machine-local folder would not be visible to executors.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="frugal-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if context.getCheckpointDir() is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="frugal-"))
+        root = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -7,7 +7,6 @@ sf0.001, sf0.01 and sf0.1.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -21,8 +20,6 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session("frugal-tests", cores="*", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="frugal-test-"))
     yield s
 
 
