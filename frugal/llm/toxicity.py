@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from frugal.llm.common import stored
 
 MOST_LABELLED = 20_000  # documents a model is fitted on
-GRAM = 5  # characters
-HASH_BITS = 18
-CHOSEN = 1000  # n-grams that tell the classes apart best
+GRAMS = (4, 6, 8)  # characters; the long ones tell how words begin
+HASH_BITS = 19
+CHOSEN = 2000  # n-grams that tell the classes apart best
+TASKS = 8  # that count n-grams of the labelled documents
 
 
 class Presence:
@@ -30,12 +31,12 @@ class Presence:
 
     def of(self, text: str | None) -> np.ndarray:
         points = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-        if len(points) < GRAM:
-            return np.empty(0, np.int64)
-        total = np.zeros(len(points) - GRAM + 1, np.uint64)
-        for k in range(GRAM):
-            total = total * np.uint64(0x100000001B3) + points[k:k + len(total)]
-        self.seen[total * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)] = True
+        total = np.zeros(len(points), np.uint64)
+        for k in range(min(max(GRAMS), len(points))):
+            total = total[:len(points) - k] * np.uint64(0x100000001B3) + points[k:]
+            if k + 1 in GRAMS:
+                mixed = (total + np.uint64(k)) * np.uint64(0x9E3779B97F4A7C15)
+                self.seen[mixed >> np.uint64(64 - HASH_BITS)] = True
         found = np.flatnonzero(self.seen)
         self.seen[found] = False
         return found
@@ -68,7 +69,7 @@ def fit_documents(labelled: DataFrame) -> Weights:
     if not none or not toxic:
         share = np.clip(toxic / max(none + toxic, 1), 0.01, 0.99)
         return Weights(float(np.log(share / (1 - share))), np.zeros(1 << HASH_BITS))
-    grams = (labelled.select("text", "label").mapInPandas(count, "gram int, others long, toxic long")
+    grams = (labelled.select("text", "label").coalesce(TASKS).mapInPandas(count, "gram int, others long, toxic long")
              .groupBy("gram").agg(F.sum("others").alias("others"), F.sum("toxic").alias("toxic")).toPandas())
     p, q = grams["toxic"].to_numpy(float) + 1, grams["others"].to_numpy(float) + 1
     ratio = np.log(p / p.sum()) - np.log(q / q.sum())
@@ -104,7 +105,7 @@ def logistic(x: np.ndarray, y: np.ndarray, *, penalty: float = 1e-4, steps: int
     rate = 1 / (np.linalg.norm(v) / (4 * len(x)) * 1.05 + penalty)
     old = ahead = np.zeros(x.shape[1], np.float32)
     for k in range(steps):
-        error = 1 / (1 + np.exp(-(x @ ahead))) - y
+        error = 1 / (1 + np.exp(-(x @ ahead).clip(-50, 50))) - y
         new = ahead - rate * (x.T @ error / len(x) + penalty * ahead)
         ahead, old = new + k / (k + 3) * (new - old), new
     return float(old[-1]), old[:-1].astype(np.float64)
@@ -116,6 +117,6 @@ def toxicity_score(model: Weights):
     def score(texts: pd.Series) -> pd.Series:
         presence = Presence()
         total = np.array([model.bias + model.weight[presence.of(t)].sum() for t in texts], np.float64)
-        return pd.Series(1 / (1 + np.exp(-total)))
+        return pd.Series(1 / (1 + np.exp(-total.clip(-500, 500))))
 
     return score
