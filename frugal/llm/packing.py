@@ -8,12 +8,14 @@ then takes the place that the plan has for the next one of its length.
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import zlib
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,22 +26,61 @@ from frugal.llm.tokens import Memory
 SEPARATOR = b"\0\0\0\0"  # id 0 ends each document
 
 
-def word_ids(tokenizer: Tokenizer, words: list[str], together: int = 1000) -> Iterator[bytes]:
-    """The ids of each word as little-endian 32-bit integers; words are joined by blanks to be encoded at once."""
-    for at in range(0, len(words), together):
-        part = words[at:at + together]
-        encoded = tokenizer.encode(" ".join(part), add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4").tobytes()
-        ends = np.cumsum([len(w) + 1 for w in part])
-        starts = np.array(encoded.offsets, np.int64).reshape(-1, 2)[:, 0]
-        cuts = [0, *(4 * np.searchsorted(starts, ends)).tolist()]
-        yield from (ids[a:b] for a, b in zip(cuts, cuts[1:]))
+# text in which lower case before normalisation changes no id: Latin letters, no combining or special marks
+NOT_PLAIN = re.compile(r"<\||[^\x00-\u024f]")
+
+
+class WordIds:
+    """The ids of words as little-endian 32-bit integers, by a tokenizer that drops white space.
+
+    Unknown words are joined by blanks and encoded at once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        suffix = tokenizer.model.end_of_word_suffix
+        self.last = np.zeros(tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def __call__(self, words: list[str], together: int = 1000) -> Iterator[bytes]:
+        # sorted in place, so that words of letters alone, whose last token shows where they end, come first
+        order = sorted(range(len(words)), key=lambda k: not words[k].isalpha())
+        letters = sum(w.isalpha() for w in words)
+        out = [b""] * len(words)
+        for low, high in ((0, letters), (letters, len(words))):
+            for at in range(low, high, together):
+                part = order[at:min(at + together, high)]
+                for k, ids in zip(part, self._encode([words[k] for k in part], at < letters)):
+                    out[k] = ids
+        return iter(out)
+
+    def _encode(self, part: list[str], letters: bool) -> Iterator[bytes]:
+        encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4")
+        cuts = np.flatnonzero(self.last[ids]) + 1 if letters else []
+        if len(cuts) != len(part):
+            starts = np.array(encoded.offsets, np.int64).reshape(-1, 2)[:, 0]
+            cuts = np.searchsorted(starts, np.cumsum([len(w) + 1 for w in part]))
+        data, edges = ids.tobytes(), [0, *(4 * np.asarray(cuts)).tolist()]
+        return (data[a:b] for a, b in zip(edges, edges[1:]))
+
+
+@lru_cache(1)
+def _memory(definition: str) -> Memory:
+    """The words that this Python process has met, kept from one task to the next."""
+    return Memory(WordIds(Tokenizer.from_str(definition)), size=250_000)
+
+
+def words_of(text: str | None) -> list[str]:
+    text = (text or "").replace("\n", " ")
+    return (text if NOT_PLAIN.search(text) else text.lower()).split(" ")
 
 
 def tokenised(docs: DataFrame, tokenizer_file: str, length: int) -> DataFrame:
     """The pieces of every document: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``.
 
-    The tokenizer must drop white space, so that the words of a text have the same ids alone.  A null text is
+    The tokenizer must drop white space and ignore case, so that a text has the ids of its words in lower case.  A null text is
     empty and has only the separator.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -47,12 +88,11 @@ def tokenised(docs: DataFrame, tokenizer_file: str, length: int) -> DataFrame:
 
     @F.pandas_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = Tokenizer.from_str(definition)
-        words = Memory(lambda missing: word_ids(tokenizer, missing))
+        words = _memory(definition)
         for texts in batches:
             out = []
             for text in texts:
-                ids = b"".join(words.of((text or "").replace("\n", " ").split(" "))) + SEPARATOR
+                ids = b"".join(words.of(words_of(text))) + SEPARATOR
                 out.append([{"piece": k, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
                             for k, at in enumerate(range(0, len(ids), 4 * length)) for part in [ids[at:at + 4 * length]]])
             yield pd.Series(out)
