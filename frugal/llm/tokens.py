@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 CHUNK = 1 << 15  # characters encoded at once
 OVERLAP = 256
-REMEMBERED = 100_000  # words in each of two generations
+REMEMBERED = 250_000  # words in each of two generations
 # where a space or line end follows a character that is surely no white space
 BOUNDARY = re.compile(r"(?=[ \n])(?<=[^\s\x00-\x20\x7f-\xa0])")
 OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -73,6 +74,14 @@ def resynchronised(text: str, encode, chunk: int = CHUNK, overlap: int = OVERLAP
     return total + sum(a >= splice for a in ours)
 
 
+@lru_cache(1)
+def _tools(definition: str) -> tuple:
+    """The tokenizer's offsets and the word counts that this Python process has met, kept from task to task."""
+    tokenizer = Tokenizer.from_str(definition)
+    return (lambda part: tokenizer.encode(part, add_special_tokens=False).offsets,
+            Memory(lambda missing: map(len, tokenizer.encode_batch_fast(missing, add_special_tokens=False))))
+
+
 def token_counter(tokenizer_file: str, *, chunk: int = CHUNK, overlap: int = OVERLAP):
     """A function of a text column that gives its number of tokens; a null has none.
 
@@ -84,9 +93,7 @@ def token_counter(tokenizer_file: str, *, chunk: int = CHUNK, overlap: int = OVE
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = Tokenizer.from_str(definition)
-        offsets = lambda part: tokenizer.encode(part, add_special_tokens=False).offsets
-        words = Memory(lambda missing: map(len, tokenizer.encode_batch_fast(missing, add_special_tokens=False)))
+        offsets, words = _tools(definition)
         for texts in batches:
             yield pd.Series([_count(t, words, offsets, chunk, overlap) for t in texts], dtype="int64")
 
