@@ -93,10 +93,11 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_bits: int =
     roots = component_roots(links(firsts.select("bits"), max_bits)).withColumnRenamed("node", "bits")
     linked = firsts.join(roots, "bits")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = (
+    # written down, so that the last join can split a fingerprint that very many documents have
+    groups = stored(
         firsts.join(linked.join(smallest, "root").select("bits", "component_id"), "bits", "left")
-        .select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
-    )
+        .select("bits", F.coalesce("component_id", "first_id").alias("component_id")),
+        "fingerprint_groups")
     return prints.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
