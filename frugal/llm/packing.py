@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,18 +38,24 @@ class WordIds:
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        suffix = tokenizer.model.end_of_word_suffix
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        suffix = self.model.end_of_word_suffix
         self.last = np.zeros(tokenizer.get_vocab_size(), bool)
         if suffix:
             self.last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def __call__(self, words: list[str], together: int = 1000) -> Iterator[bytes]:
-        # sorted in place, so that words of letters alone, whose last token shows where they end, come first
-        order = sorted(range(len(words)), key=lambda k: not words[k].isalpha())
-        letters = sum(w.isalpha() for w in words)
+        # words of letters alone come first, as their last token shows where they end
         out = [b""] * len(words)
-        for low, high in ((0, letters), (letters, len(words))):
+        order = []
+        for k, word in enumerate(words):
+            if word.isascii() and word.isalpha() and word.islower():  # normalised and one word already
+                out[k] = array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+            else:
+                order.append(k)
+        order.sort(key=lambda k: not words[k].isalpha())
+        letters = sum(words[k].isalpha() for k in order)
+        for low, high in ((0, letters), (letters, len(order))):
             for at in range(low, high, together):
                 part = order[at:min(at + together, high)]
                 for k, ids in zip(part, self._encode([words[k] for k in part], at < letters)):
