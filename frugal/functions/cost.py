@@ -11,16 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frugal.operators.joins import broadcast_if_small
-
 BYTES_SKU = "bytes_read_tib"
 CORE_SKU = "executor_core_hour"
 TIB = float(2 ** 40)
 HOUR_MS = 3_600_000.0
 
-# Rate cards hold a handful of periods per sku; anything larger is not a rate card.
-RATE_CARD_ROW_LIMIT = 100_000
-
 
 def cost(bytes_read: Column, executor_ms: Column, price_bytes: Column, price_core: Column) -> Column:
     return (bytes_read.cast("double") / TIB * price_bytes.cast("double")
@@ -31,12 +26,9 @@ def attach_prices(df: DataFrame, rates: DataFrame, at: str = "submitted_at") ->
     """Add ``price_bytes`` and ``price_core``: the unit prices in effect at column ``at``."""
     out = df
     for sku, name in ((BYTES_SKU, "price_bytes"), (CORE_SKU, "price_core")):
-        card, small = broadcast_if_small(
-            rates.where(F.col("sku") == sku).select(
-                F.col("effective_from").alias(f"_from_{name}"), F.col("effective_to").alias(f"_to_{name}"),
-                F.col("unit_price").alias(name)), RATE_CARD_ROW_LIMIT)
-        if not small:
-            raise ValueError(f"rate card for {sku} has more than {RATE_CARD_ROW_LIMIT} periods")
+        card = rates.where(F.col("sku") == sku).select(
+            F.col("effective_from").alias(f"_from_{name}"), F.col("effective_to").alias(f"_to_{name}"),
+            F.col("unit_price").alias(name))
         cond = (F.col(f"_from_{name}") <= F.col(at)) & (
             F.col(f"_to_{name}").isNull() | (F.col(at) < F.col(f"_to_{name}")))
         out = out.join(card, cond, "left").drop(f"_from_{name}", f"_to_{name}")

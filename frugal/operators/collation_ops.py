@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frugal.functions.collation import CI, ci, collate_columns
-from frugal.operators.joins import broadcast_if_small
 from frugal.sources.parquet_table import ParquetTable
 
 
@@ -32,7 +31,7 @@ def ci_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, ho
     The right side is broadcast when a size check proves it small, which also keeps a hot left key
     from landing in one task; otherwise both sides shuffle on the collated key.
     """
-    r, _ = broadcast_if_small(right.withColumn("_rk", ci(right_key)))
+    r = right.withColumn("_rk", ci(right_key))
     l = left.withColumn("_lk", ci(left_key))
     return l.join(r, l["_lk"] == r["_rk"], how).drop("_lk", "_rk")
 

@@ -1,20 +1,4 @@
-"""Join helpers with explicit size checks."""
+"""The size up to which a daily delta is sent to every task of a merge."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows a side may hold and still be shipped to every task.  Beyond it, joins shuffle both sides and
-# adaptive execution may still pick a broadcast from measured sizes at run time.
+# Rows of a source whose number is known beforehand.  Other joins leave the choice to adaptive execution.
 BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Return ``(broadcast(df), True)`` when ``df`` has at most ``max_rows`` rows, else ``(df, False)``.
-
-    The count runs one job over ``df``; use it on sides that are small by construction (a daily delta,
-    a reference table, a per-day aggregate), so that the check is cheap and its answer is proven.
-    """
-    n = df.limit(max_rows + 1).count()
-    return (F.broadcast(df), True) if n <= max_rows else (df, False)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frugal.functions.compare import differs
-from frugal.operators.joins import broadcast_if_small
+from frugal.operators.joins import BROADCAST_ROW_LIMIT
 from frugal.sources.parquet_table import ParquetTable
 
 INSERTED, UPDATED, UNCHANGED, RETAINED = "inserted", "updated", "unchanged", "retained"
@@ -98,25 +98,21 @@ def _resolve(rows: DataFrame, target_cols: list, spec: MergeSpec, schema) -> Dat
     return rows.select(*out)
 
 
-def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, small_source: bool | None = None) -> DataFrame:
+def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, small_source: bool = False) -> DataFrame:
     """The merged table as a DataFrame (nothing is written).
 
     ``target`` has the source columns plus the audit column (if any).  ``small_source`` selects the
-    broadcast plan; when None the source size is checked.
+    plan that broadcasts a source known to be a small delta.
     """
     schema = target.schema
     target_cols = target.columns
     src_cols = [c for c in source.columns if c not in spec.keys]
-    if small_source is None:
-        source_b, small_source = broadcast_if_small(source)
-    else:
-        source_b = F.broadcast(source) if small_source else source
     if not small_source:
         return _resolve(classify(target, source, spec), target_cols, spec, schema)
 
     compared = spec.compared(source.columns)
     t = target.select(*spec.keys, F.struct(*[c for c in target_cols if c not in spec.keys]).alias("t"))
-    s = source_b.select(*spec.keys, F.struct(*src_cols).alias("s"))
+    s = source.select(*spec.keys, F.struct(*src_cols).alias("s"))
     # Target side: one streaming pass, the source broadcast to every task.
     tside = t.join(F.broadcast(s), spec.keys, "left")
     change = differs("t", "s", compared, source.schema)
@@ -150,6 +146,5 @@ def merge_into(table: ParquetTable, source: DataFrame, spec: MergeSpec, target_s
                 target_schema = T.StructType(source.schema.fields + [
                     T.StructField(spec.audit_col, T.TimestampNTZType(), True)])
         target = source.sparkSession.createDataFrame([], target_schema)
-    from frugal.operators.joins import BROADCAST_ROW_LIMIT
     merged = merge(target, source, spec, small_source=rows is not None and rows <= BROADCAST_ROW_LIMIT)
     table.overwrite(merged, props)

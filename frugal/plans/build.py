@@ -25,6 +25,7 @@ from frugal.plans import accounts as A
 from frugal.plans import history as H
 from frugal.plans import ledger_runs as LR
 from frugal.plans.quality import DIM_NODE, FACT_NODE
+from frugal.plans.ledger import BOOKING_MONTH
 from frugal.session import fresh_path
 from frugal.sources.parquet_table import ParquetTable
 from frugal.sources.raw import LEDGER_COMPARED, LEDGER_KEY, read_raw
@@ -77,7 +78,7 @@ def daily_build(spark: SparkSession, root: str, run_date: str | None = None, env
                 else:
                     rows = None if out is None else int(out)
             except Exception as exc:  # a failed node is recorded, the build goes on
-                status, message = "error", str(exc)[:500]
+                status, message = "error", str(exc)
         done = time.time()
         results.append({"unique_id": node_id, "status": status, "execution_time": round(done - started, 3),
                         "started_at": _iso(started), "completed_at": _iso(done), "rows_affected": rows,
@@ -93,7 +94,7 @@ def daily_build(spark: SparkSession, root: str, run_date: str | None = None, env
         .select(*A.ACCOUNT_COLUMNS)
     dim = ParquetTable(spark, f"{base}/dim_accounts")
     snap = H.snapshot_table(spark, f"{base}/snap_accounts")
-    fact = ParquetTable(spark, f"{base}/fct_ledger_entries")
+    fact = ParquetTable(spark, f"{base}/fct_ledger_entries", partition_col=BOOKING_MONTH)
     rates = ParquetTable(spark, f"{base}/currency_rates")
     lines = read_raw(spark, root, "csv_lines")
 
@@ -120,9 +121,9 @@ def daily_build(spark: SparkSession, root: str, run_date: str | None = None, env
     def repair_fact():
         raw = read_raw(spark, root, "ledger_entries")
         prev = f"{_previous_day(run_date)} 06:00:00"
-        fact.overwrite(LR.latest_before(raw, prev).withColumn("written_at", F.lit(prev).cast("timestamp_ntz")))
-        self_repair_run(fact, LR.latest_before(raw, run_ts), LEDGER_KEY, "booked_at", "3 DAYS", LEDGER_COMPARED,
-                        "written_at", run_ts)
+        for at in (prev, run_ts):
+            self_repair_run(fact, LR.latest_before(raw, at), LEDGER_KEY, "booked_at", "3 DAYS", LEDGER_COMPARED,
+                            "written_at", at, BOOKING_MONTH, F.date_format("booked_at", "yyyy-MM"))
         return fact.read().count()
 
     def test_contract(node: str, table: ParquetTable):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from frugal.functions.collation import ci, collate_columns, lower_key, plain
 from frugal.operators import collation_ops as C
-from frugal.operators.joins import broadcast_if_small
 from frugal.plans.accounts import ACCOUNT_KEY, current_accounts, dim_accounts
 from frugal.plans.ledger import ledger_fact
 from frugal.plans.reference import country_regions, eur_amounts
@@ -146,7 +145,7 @@ def ledger_orphan_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Entry account codes with no exactly matching account, and the account they match ignoring case."""
     codes = ledger_fact(spark, root, ["account_code"]).groupBy("account_code").agg(F.count(F.lit(1)).alias("entries"))
     accts = accounts_table(spark, root).select("account_code")
-    small, _ = broadcast_if_small(accts)
+    small = accts
     orphans = codes.join(small, "account_code", "left_anti")
     matched = C.ci_join(orphans, accts.select(F.col("account_code").alias("ci_account_code")),
                         "account_code", "ci_account_code", how="left")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frugal.functions.cost import attach_prices, cost
-from frugal.operators.joins import broadcast_if_small
 from frugal.session import fresh_path
 from frugal.sources import event_log as E
 from frugal.sources.parquet_table import ParquetTable
@@ -131,12 +130,12 @@ def failed_attempt_waste(spark: SparkSession, root: str) -> DataFrame:
     joined = waste.join(model_cost, waste["model_name"].eqNullSafe(model_cost["model_name"]), "left") \
         .drop(model_cost["model_name"])
     return joined.select("model_name", "failed_attempts", "failed_executor_ms", "failed_bytes_read",
-                         "wasted_cost_usd", (F.col("wasted_cost_usd") / F.col("_model_cost")).alias("share"))
+                         "wasted_cost_usd", F.try_divide("wasted_cost_usd", "_model_cost").alias("share"))
 
 
 def cost_by_owner(spark: SparkSession, root: str) -> DataFrame:
     """Job cost charged back to the owner of the catalog node named by the job's model_name."""
-    nodes, _ = broadcast_if_small(read_raw(spark, root, "node_catalog").select(
+    nodes = (read_raw(spark, root, "node_catalog").select(
         F.col("node_name").alias("model_name"), "owner", F.col("node_name").alias("matched_node")).distinct())
     jc = job_cost(spark, root).join(nodes, "model_name", "left")
     return jc.groupBy("owner", F.date_format("submitted_at", "yyyy-MM").alias("usage_month")).agg(
@@ -150,7 +149,7 @@ def cost_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     w = Window.partitionBy("model_name").orderBy("_day").rangeBetween(-7, -1)
     stats = daily.select(
         "model_name", "usage_date", "cost_usd",
-        F.count("cost_usd").over(w).cast("int").alias("prior_days"),
+        F.count("*").over(w).cast("int").alias("prior_days"),
         F.avg("cost_usd").over(w).alias("prior_mean"),
         F.stddev_pop("cost_usd").over(w).alias("prior_std"))
     return stats.withColumn("flagged", (F.col("prior_days") >= 3)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frugal.functions.timeparts import at_time
-from frugal.operators.joins import broadcast_if_small
 from frugal.operators.snapshot import OPEN_PARTITION, VALID_FROM, VALID_TO, history_from_runs, snapshot_into
 from frugal.plans.accounts import (ACCOUNT_COLUMNS, ACCOUNT_KEY, ACCOUNT_VALUE_COLUMNS, clean_extract_table,
                                    ingest_accounts)
@@ -101,7 +100,6 @@ def ledger_with_account_as_of(spark: SparkSession, root: str) -> DataFrame:
         "entry_id", "account_code", "booked_at", "amount")
     h = account_history(spark, root).select(ACCOUNT_KEY, VALID_FROM, VALID_TO, "segment", "status")
     # Broadcasting the history (when its size allows) also keeps a hot account out of a single task.
-    h, _ = broadcast_if_small(h)
     cond = ((entries.account_code == h.account_code) & (h[VALID_FROM] <= entries.booked_at)
             & (h[VALID_TO].isNull() | (entries.booked_at < h[VALID_TO])))
     j = entries.join(h, cond, "left")

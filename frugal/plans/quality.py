@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frugal.operators import quality as Q
-from frugal.operators.joins import broadcast_if_small
 from frugal.plans.accounts import dim_accounts
 from frugal.plans.ledger import ledger_fact
 from frugal.session import fresh_path
@@ -88,7 +87,7 @@ def _failing_values(spark: SparkSession, root: str, models: dict[str, DataFrame]
         accepted = list(declared[column].accepted_values or [])
         return counted.where(~F.col("failing_value").isin(accepted))
     if kind == "relationships":
-        parents, _ = broadcast_if_small(models["dim_accounts"].select(F.col("account_code").alias("failing_value")))
+        parents = models["dim_accounts"].select(F.col("account_code").alias("failing_value"))
         return counted.join(parents, "failing_value", "left_anti")
     raise ValueError(kind)
 

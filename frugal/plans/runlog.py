@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frugal.functions.timeparts import hours_between
-from frugal.operators.joins import broadcast_if_small
 from frugal.operators.run_log import RunLog
 from frugal.plans import costs
 from frugal.session import fresh_path
@@ -120,8 +119,8 @@ def test_failure_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_jobs(jc: DataFrame, runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Tag each job 'unlabelled', 'run_not_logged', 'logged' or 'not_a_node'."""
-    run_ids, _ = broadcast_if_small(runs.select("run_id", F.lit(True).alias("_run_logged")).distinct())
-    node_keys, _ = broadcast_if_small(nodes.select(
+    run_ids = runs.select("run_id", F.lit(True).alias("_run_logged")).distinct()
+    node_keys = (nodes.select(
         "run_id", "resource_type", F.col("node_name").alias("model_name"), F.lit(True).alias("_node_logged"))
         .distinct())
     tagged = jc.join(run_ids, "run_id", "left").join(node_keys, ["run_id", "resource_type", "model_name"], "left")
@@ -148,7 +147,7 @@ def run_cost_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("succeeded") == F.lit(False)).alias("failed_jobs"),
         F.min("submitted_at").alias("first_submitted_at"), F.max("completed_at").alias("last_completed_at"),
         F.sum("cost_usd").alias("cost_usd"))
-    runs, _ = broadcast_if_small(logged_runs(spark, root).select("run_id", F.lit(True).alias("logged")))
+    runs = logged_runs(spark, root).select("run_id", F.lit(True).alias("logged"))
     return g.join(runs, "run_id", "left").withColumn("logged", F.coalesce("logged", F.lit(False)))
 
 

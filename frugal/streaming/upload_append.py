@@ -24,6 +24,11 @@ def upload_batch(applied: ParquetTable, node_runs: ParquetTable, rejects: Parque
     parsed = RR.parsed_uploads(batch.select("upload_id", "run_id", "uploaded_at", "payload"))
     bad = parsed.where(~F.col("valid")).select("upload_id", "run_id", "uploaded_at",
                                                F.length("payload").cast("bigint").alias("payload_chars"))
+    # before the batch is marked as done, since a done batch is not repeated after a stop
+    if rejects.exists():
+        rejects.append(bad.join(rejects.read().select("upload_id"), "upload_id", "left_anti"))
+    else:
+        rejects.overwrite(bad)
     best = latest_per_key(parsed.where("valid").select("run_id", "uploaded_at", "upload_id"), ["run_id"],
                           ["uploaded_at", "upload_id"])
     if applied.exists():
@@ -51,7 +56,3 @@ def upload_batch(applied: ParquetTable, node_runs: ParquetTable, rejects: Parque
     else:
         applied.overwrite(batch.sparkSession.createDataFrame(
             [], "run_id string, uploaded_at timestamp_ntz, upload_id bigint"), props={"last_epoch": epoch_id})
-    if rejects.exists():
-        rejects.append(bad.join(rejects.read().select("upload_id"), "upload_id", "left_anti"))
-    else:
-        rejects.overwrite(bad)

@@ -28,12 +28,13 @@ def volume_batch(windows: ParquetTable, batch: DataFrame, epoch_id: int, delay:
     else:
         watermark = F.lit(max_seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay}")
         late = F.col("booked_at") < watermark
-    start = F.date_trunc("hour", F.col("booked_at")).cast("timestamp_ntz")
+    at = F.col("booked_at")  # without a time zone, so its hour may not pass through that of the session
+    start = F.make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at), F.lit(0), F.lit(0))
     agg = rows.withColumn("_late", late).groupBy(start.alias("window_start")).agg(
         F.count_if(~F.col("_late")).alias("rows"),
         F.coalesce(F.sum(F.when(~F.col("_late"), F.col("amount"))), F.lit(0)).cast("decimal(28,2)").alias("amount"),
         F.count_if("_late").alias("late_rows"),
-        F.date_format(F.max("booked_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("_max"))
+        F.max("booked_at").cast("string").alias("_max"))
     batch_max = agg.agg(F.max("_max")).collect()[0][0]
     agg = agg.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")).select(*WINDOW_COLUMNS)
     if windows.exists():

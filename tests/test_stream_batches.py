@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from frugal.session import fresh_path
 from frugal.sources.parquet_table import ParquetTable
-from frugal.streaming import job_feed, ledger_upsert, windowed_volume
+from frugal.streaming import job_feed, ledger_upsert, upload_append, windowed_volume
 
 LEDGER = ("entry_id bigint, batch_id bigint, delivered_at string, account_code string, booked_at string, "
           "entry_type string, amount decimal(18,2), currency string, status string, memo string")
@@ -62,3 +62,35 @@ def test_windowed_volume_replayed_epoch_is_not_double_counted(spark):
     windowed_volume.volume_batch(windows, late, 1)
     got = {str(r["window_start"]): (r["rows"], r["amount"], r["late_rows"]) for r in windows.read().collect()}
     assert got == {"2024-03-05 09:00:00": (2, D("3.00"), 0), "2024-03-03 09:00:00": (0, D("0.00"), 1)}
+
+
+def test_volume_windows_do_not_depend_on_the_session_time_zone(spark):
+    from decimal import Decimal as D
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # has no 02:30 on that day
+    try:
+        windows = ParquetTable(spark, fresh_path(spark, "volume_zone"))
+        row = (1, 1, "2024-03-10 10:00:00", "A", "2024-03-10 02:30:00", "fee", D("1.00"), "EUR", "posted", None)
+        windowed_volume.volume_batch(windows, _ledger(spark, [row]), 0)
+        assert [str(r["window_start"]) for r in windows.read().collect()] == ["2024-03-10 02:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_rejected_uploads_survive_a_stop_before_the_batch_is_done(spark, monkeypatch):
+    # A made-up upload that is cut short, and a stop while the batch is being marked as done.
+    tables = [ParquetTable(spark, fresh_path(spark, name)) for name in ("applied", "node_runs", "rejects")]
+    batch = spark.createDataFrame([(1, "r", "{cut", "2024-03-01 00:00:00")], "upload_id bigint, run_id string, payload string, t string") \
+        .select("upload_id", "run_id", F.col("t").cast("timestamp_ntz").alias("uploaded_at"), "payload")
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(tables[0], "overwrite", stop)
+        try:
+            upload_append.upload_batch(*tables, batch, 0)
+        except KeyboardInterrupt:
+            pass
+    upload_append.upload_batch(*tables, batch, 0)
+    assert [r["upload_id"] for r in tables[2].read().collect()] == [1]
