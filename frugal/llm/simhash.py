@@ -78,7 +78,8 @@ def links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
     clear = variants.where("not set").select("slot", "rest", F.col("bits").alias("a"), "whole")
     is_set = variants.where("set or whole").select("slot", "rest", F.col("bits").alias("b"))
     near = F.expr(f"bit_count(a ^ b) <= {int(max_bits)} and (not whole or a < b)")
-    return clear.join(is_set, ["slot", "rest"]).where(near).select("a", "b")
+    # Spark's size estimate leaves out the variants, so that it would broadcast far more than its limit
+    return clear.hint("merge").join(is_set, ["slot", "rest"]).where(near).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
