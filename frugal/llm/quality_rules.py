@@ -130,5 +130,6 @@ def judged(measures: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Da
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the rules, with their own columns."""
-    cutoffs = cutoffs_for(measured(docs.select("doc_id", "lang", "text")), labels)
+    measures = stored(measured(docs.select("doc_id", "lang", "text")).drop("text"), "document_measures")
+    cutoffs = cutoffs_for(measures, labels)
     return judged(measured(docs), cutoffs).where("__kept").select(*[F.col(f"`{c}`") for c in docs.columns])
