@@ -129,7 +129,10 @@ def judged(measures: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Da
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass the rules, with their own columns."""
-    measures = stored(measured(docs.select("doc_id", "lang", "text")).drop("text"), "document_measures")
-    cutoffs = cutoffs_for(measures, labels)
-    return judged(measured(docs), cutoffs).where("__kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents that pass the rules, with their own columns.
+
+    They are written down with their measures, as measuring again takes far longer than reading.
+    """
+    measures = stored(measured(docs), "measured_documents")
+    kept = judged(measures, cutoffs_for(measures, labels)).where("__kept")
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
