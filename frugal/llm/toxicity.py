@@ -52,7 +52,9 @@ def fit_documents(labelled: DataFrame) -> Weights:
     """Fit on ``labelled`` (doc_id, text, label), label 1 being toxic.
 
     N-grams are counted over all of these documents; of each document, the driver gets those of the chosen
-    n-grams that it has.  Without documents of both classes, every score is their share of toxic ones.
+    n-grams that it has.  Scores are as if both classes were equally frequent, since toxic documents are rare
+    and would seldom reach a high score otherwise.  Without documents of both classes, every score is their
+    share of toxic ones.
     """
     labelled = stored(labelled.select("doc_id", "text", "label"), "toxicity_sample")
 
@@ -93,7 +95,7 @@ def fit_documents(labelled: DataFrame) -> Weights:
     bias, weight = logistic(x * ratio.astype(np.float32), rows["label"].to_numpy(np.float32))
     out = np.zeros(1 << HASH_BITS)
     out[gram] = weight * ratio
-    return Weights(bias, out)
+    return Weights(bias + float(np.log(none / toxic)), out)
 
 
 def logistic(x: np.ndarray, y: np.ndarray, *, penalty: float = 1e-4, steps: int = 400) -> tuple[float, np.ndarray]:
