@@ -56,7 +56,7 @@ def accounts_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
-def _changed_flags(clean: DataFrame) -> DataFrame:
+def changed_flags(clean: DataFrame) -> DataFrame:
     """Ingest rows with ``changed``: the row differs from the account's previous extract row (or is first)."""
     w = Window.partitionBy(ACCOUNT_KEY).orderBy("extract_date")
     prev = [F.lag(F.col(c)).over(w) for c in ACCOUNT_VALUE_COLUMNS]
@@ -72,7 +72,7 @@ def late_account_changes(spark: SparkSession, root: str) -> DataFrame:
     cuts = clean.groupBy("extract_date").agg(F.max("extracted_at").alias("cut_at"))
     cuts = cuts.select("extract_date",
                        F.lag("cut_at").over(Window.orderBy("extract_date")).alias("prev_cut_at"))
-    flagged = _changed_flags(clean).join(F.broadcast(cuts), "extract_date")
+    flagged = changed_flags(clean).join(F.broadcast(cuts), "extract_date")
     late = flagged.where(~F.col("is_first") & F.col("changed") & F.col("source_updated_at").isNotNull()
                          & (F.col("source_updated_at") < F.col("prev_cut_at")))
     return late.select(ACCOUNT_KEY, "extract_date", "source_updated_at",
@@ -165,7 +165,7 @@ def rebuild_dim_accounts(clean: DataFrame, when_changed: bool = True) -> DataFra
     otherwise it is the run of the latest extract containing the account.  Equal to replaying the
     merges, without writing the table once per day.
     """
-    flagged = _changed_flags(clean).withColumn("run_at", at_time(F.col("extract_date")))
+    flagged = changed_flags(clean).withColumn("run_at", at_time(F.col("extract_date")))
     stamp = F.max(F.when(F.col("changed"), F.col("run_at"))) if when_changed else F.max("run_at")
     agg = flagged.groupBy(ACCOUNT_KEY).agg(
         F.max_by(F.struct(*ACCOUNT_VALUE_COLUMNS), F.col("extract_date")).alias("v"),
@@ -181,7 +181,7 @@ def dim_accounts(spark: SparkSession, root: str, when_changed: bool = True) -> D
 def merge_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per daily account merge: inserted, updated, unchanged and retained rows, and rows each merge stamps."""
     clean = ingest_accounts(read_raw(spark, root, "account_extracts"))
-    flagged = _changed_flags(clean)
+    flagged = changed_flags(clean)
     per_day = flagged.groupBy("extract_date").agg(
         F.count_if("is_first").alias("inserted"),
         F.count_if(~F.col("is_first") & F.col("changed")).alias("updated"),
@@ -199,7 +199,7 @@ def merge_change_summary(spark: SparkSession, root: str) -> DataFrame:
 def merge_audit_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Per account, the stamp of the default merge (last run) beside the change-aware one (last change)."""
     clean = ingest_accounts(read_raw(spark, root, "account_extracts"))
-    flagged = _changed_flags(clean).withColumn("run_at", at_time(F.col("extract_date")))
+    flagged = changed_flags(clean).withColumn("run_at", at_time(F.col("extract_date")))
     agg = flagged.groupBy(ACCOUNT_KEY).agg(
         F.max("run_at").alias("last_run_at"),
         F.max(F.when(F.col("changed"), F.col("run_at"))).alias("last_change_at"))
@@ -234,7 +234,7 @@ SELECT account_code, account_name, parent_account_code, email, country_code, seg
 FROM r WHERE rn = 1
 """
 
-_FLAGGED_SQL = """
+FLAGGED_EXTRACTS_SQL = """
 WITH r AS (""" + _CLEAN_EXTRACTS_SQL + """),
 c AS (SELECT * FROM r WHERE rn_in_extract = 1),
 f AS (
@@ -250,7 +250,7 @@ g AS (
   FROM f)
 """
 
-MERGE_CHANGE_SUMMARY_SQL = _FLAGGED_SQL + """,
+MERGE_CHANGE_SUMMARY_SQL = FLAGGED_EXTRACTS_SQL + """,
 d AS (
   SELECT extract_date, count(*) FILTER (WHERE is_first) AS inserted,
          count(*) FILTER (WHERE NOT is_first AND changed) AS updated,
@@ -263,7 +263,7 @@ SELECT extract_date, inserted, updated, unchanged,
 FROM d
 """
 
-ACCOUNTS_MERGE_WHEN_CHANGED_SQL = _FLAGGED_SQL + """
+ACCOUNTS_MERGE_WHEN_CHANGED_SQL = FLAGGED_EXTRACTS_SQL + """
 SELECT account_code, arg_max_null(account_name, extract_date) AS account_name,
        arg_max_null(parent_account_code, extract_date) AS parent_account_code, arg_max_null(email, extract_date) AS email,
        arg_max_null(country_code, extract_date) AS country_code, arg_max_null(segment, extract_date) AS segment,
@@ -276,7 +276,7 @@ FROM g GROUP BY account_code
 ACCOUNTS_MERGE_UPSERT_SQL = ACCOUNTS_MERGE_WHEN_CHANGED_SQL.replace(
     "max(run_at) FILTER (WHERE changed) AS updated_at", "max(run_at) AS updated_at")
 
-MERGE_AUDIT_TIMESTAMP_SQL = _FLAGGED_SQL + """
+MERGE_AUDIT_TIMESTAMP_SQL = FLAGGED_EXTRACTS_SQL + """
 SELECT account_code, max(run_at) AS last_run_at, max(run_at) FILTER (WHERE changed) AS last_change_at,
        CAST(date_diff('day', max(run_at) FILTER (WHERE changed), max(run_at)) AS INTEGER) AS idle_days
 FROM g GROUP BY account_code

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,17 @@ JOB_COST_COLUMNS = ["app_id", "job_id", "run_id", "env", "resource_type", "model
                     "bytes_read", "executor_ms", "cost_usd"]
 
 
-def events(spark: SparkSession, root: str) -> DataFrame:
-    return E.parsed_events(read_raw(spark, root, "listener_lines"))
+def events(spark: SparkSession, root: str, *logs: str) -> DataFrame:
+    """The event logs in narrow typed rows.
+
+    Logs are by far the largest input and most jobs look at them several times, so they are parsed once and
+    written down.
+    """
+    lines = [read_raw(spark, root, name) for name in logs or ("listener_lines",)]
+    parsed = E.parsed_events(reduce(DataFrame.unionByName, lines))
+    path = fresh_path(spark, "log_events")
+    parsed.write.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
 
 
 def jobs(spark: SparkSession, root: str) -> DataFrame:
@@ -43,6 +54,11 @@ def event_log_incomplete_apps(spark: SparkSession, root: str) -> DataFrame:
     return health.where(~F.col("has_end") | (F.col("bad_lines") > 0))
 
 
+def event_log_stage_waste(spark: SparkSession, root: str) -> DataFrame:
+    """Per app of both deployments' logs, stages listed but never submitted and tasks of failed stage attempts."""
+    return E.stage_waste(events(spark, root, "listener_lines", "build_event_lines"))
+
+
 def priced_jobs(spark: SparkSession, root: str, feed: DataFrame | None = None) -> DataFrame:
     """The job feed with the unit prices in effect at submission and ``cost_usd``."""
     feed = jobs(spark, root) if feed is None else feed
@@ -221,6 +237,46 @@ priced AS (
                         AND (c.effective_to IS NULL OR f.submitted_at < c.effective_to))
 """
 
+EVENT_LOG_STAGE_WASTE_SQL = """
+WITH e AS (SELECT app_id, line::JSON AS j, line::JSON ->> 'Event' AS event
+           FROM (SELECT * FROM listener_lines UNION ALL SELECT * FROM build_event_lines) WHERE json_valid(line)),
+listed AS (SELECT DISTINCT app_id, unnest(CAST(j -> 'Stage IDs' AS BIGINT[])) AS stage_id
+           FROM e WHERE event = 'SparkListenerJobStart'),
+submitted AS (SELECT DISTINCT app_id, CAST(j -> 'Stage Info' ->> 'Stage ID' AS BIGINT) AS stage_id
+              FROM e WHERE event = 'SparkListenerStageSubmitted'),
+failed AS (SELECT DISTINCT app_id, CAST(j -> 'Stage Info' ->> 'Stage ID' AS BIGINT) AS stage_id,
+                  CAST(j -> 'Stage Info' ->> 'Stage Attempt ID' AS BIGINT) AS attempt
+           FROM e WHERE event = 'SparkListenerStageCompleted' AND (j -> 'Stage Info' ->> 'Failure Reason') IS NOT NULL),
+tasks AS (SELECT app_id, CAST(j ->> 'Stage ID' AS BIGINT) AS stage_id, CAST(j ->> 'Stage Attempt ID' AS BIGINT) AS attempt,
+                 CAST(j -> 'Task Metrics' ->> 'Executor Run Time' AS BIGINT) AS ms,
+                 CAST(j -> 'Task Metrics' -> 'Input Metrics' ->> 'Bytes Read' AS BIGINT) AS br
+          FROM e WHERE event = 'SparkListenerTaskEnd'),
+a AS (SELECT app_id, count(*) AS stages_listed, count(*) FILTER (WHERE s.stage_id IS NULL) AS never
+      FROM listed l LEFT JOIN submitted s USING (app_id, stage_id) GROUP BY 1),
+b AS (SELECT app_id, count(*) AS attempts FROM failed GROUP BY 1),
+c AS (SELECT app_id, count(*) AS tasks, sum(ms) AS ms, sum(br) AS br
+      FROM tasks JOIN failed USING (app_id, stage_id, attempt) GROUP BY 1)
+SELECT app_id, coalesce(stages_listed, 0) AS stages_listed, coalesce(never, 0) AS stages_never_submitted,
+       coalesce(attempts, 0) AS failed_stage_attempts, coalesce(tasks, 0) AS failed_attempt_tasks,
+       CAST(coalesce(ms, 0) AS BIGINT) AS executor_ms, CAST(coalesce(br, 0) AS BIGINT) AS bytes_read
+FROM (SELECT DISTINCT app_id FROM e) LEFT JOIN a USING (app_id) LEFT JOIN b USING (app_id) LEFT JOIN c USING (app_id)
+"""
+
+BUILD_RUN_RECONCILE_SQL = "WITH " + _JOB_FEED_CTE.replace("listener_lines", "build_event_lines") + """,
+log AS (SELECT run_id, split_part(node_id, '.', 1) AS resource_type, string_split(node_id, '.')[-1] AS model_name,
+               status FROM build_run_log
+        QUALIFY row_number() OVER (PARTITION BY run_id, node_id ORDER BY log_id DESC) = 1),
+job AS (SELECT run_id, resource_type, model_name, count(*) AS jobs, count(*) FILTER (WHERE NOT succeeded) AS failed_jobs,
+               coalesce(sum(cost_usd), 0) AS cost_usd FROM priced GROUP BY 1, 2, 3)
+SELECT coalesce(l.run_id, j.run_id) AS run_id, coalesce(l.resource_type, j.resource_type) AS resource_type,
+       coalesce(l.model_name, j.model_name) AS model_name, status, coalesce(jobs, 0) AS jobs,
+       coalesce(failed_jobs, 0) AS failed_jobs, coalesce(cost_usd, 0) AS cost_usd,
+       CASE WHEN l.run_id IS NOT NULL AND jobs IS NOT NULL THEN 'matched' WHEN jobs IS NULL THEN 'no_jobs'
+            WHEN j.run_id IS NULL OR j.resource_type IS NULL OR j.model_name IS NULL THEN 'unlabelled'
+            WHEN j.resource_type = 'hook' THEN 'hook' ELSE 'not_logged' END AS finding
+FROM log l FULL JOIN job j ON l.run_id = j.run_id AND l.resource_type = j.resource_type AND l.model_name = j.model_name
+"""
+
 JOB_LABEL_FEED_SQL = "WITH " + _JOB_FEED_CTE + "SELECT * FROM feed"
 
 JOB_COST_SQL = "WITH " + _JOB_FEED_CTE + """

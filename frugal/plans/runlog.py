@@ -9,6 +9,7 @@ from frugal.functions.timeparts import hours_between
 from frugal.operators.run_log import RunLog
 from frugal.plans import costs
 from frugal.session import fresh_path
+from frugal.sources import event_log as E
 from frugal.sources import run_results as RR
 from frugal.sources.raw import read_raw
 
@@ -26,13 +27,11 @@ def logged_node_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_run_log(spark: SparkSession, root: str) -> RunLog:
-    """Bootstrap the metadata tables with logging off, then log all uploads, then replay them (a no-op)."""
+    """Bootstrap the metadata tables with logging off, then log all uploads."""
     folder = fresh_path(spark, "run_log")
     RunLog(spark, folder, enabled=False).bootstrap()
-    uploads = read_raw(spark, root, "run_uploads")
     log = RunLog(spark, folder, enabled=True)
-    log.append(uploads)
-    log.append(uploads)
+    log.append(read_raw(spark, root, "run_uploads"))
     return log
 
 
@@ -138,6 +137,30 @@ def cost_reconcile(spark: SparkSession, root: str) -> DataFrame:
         F.sum("executor_ms").alias("executor_ms"), F.sum("cost_usd").alias("cost_usd"))
 
 
+def build_run_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """The daily build's run log beside the cost in its event logs: nodes without jobs and cost without a node.
+
+    Jobs and logged nodes are counted together by their labels, so that null labels meet without a join.
+    """
+    labels = ["run_id", "resource_type", "model_name"]
+    jobs = costs.priced_jobs(spark, root, E.jobs(costs.events(spark, root, "build_event_lines"))).select(
+        *labels, "succeeded", "cost_usd", F.lit(None).cast("bigint").alias("log_id"), F.lit(None).cast("string").alias("status"))
+    log = read_raw(spark, root, "build_run_log").select(
+        "run_id", F.substring_index("node_id", ".", 1).alias("resource_type"),
+        F.substring_index("node_id", ".", -1).alias("model_name"), F.lit(None).cast("boolean").alias("succeeded"),
+        F.lit(None).cast("double").alias("cost_usd"), "log_id", "status")
+    is_job, unlabelled = F.col("log_id").isNull(), F.lit(False)
+    for label in labels:
+        unlabelled = unlabelled | F.col(label).isNull()
+    g = jobs.unionByName(log).groupBy(*labels).agg(
+        F.max_by(F.struct("status"), "log_id")["status"].alias("status"), F.count_if(is_job).alias("jobs"),
+        F.count_if(is_job & ~F.col("succeeded")).alias("failed_jobs"),
+        F.coalesce(F.sum("cost_usd"), F.lit(0.0)).alias("cost_usd"), F.max(~is_job).alias("_logged"))
+    finding = (F.when(F.col("_logged"), F.when(F.col("jobs") > 0, "matched").otherwise("no_jobs"))
+               .when(unlabelled, "unlabelled").when(F.col("resource_type") == "hook", "hook").otherwise("not_logged"))
+    return g.withColumn("finding", finding).drop("_logged")
+
+
 def run_cost_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cost, duration and failures of every run seen in the event logs, and whether it was logged."""
     priced = costs.priced_jobs(spark, root).where(F.col("run_id").isNotNull())

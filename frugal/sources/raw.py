@@ -32,6 +32,11 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "run_uploads": _struct(("upload_id", _L), ("run_id", _S), ("uploaded_at", _TS), ("payload", _S)),
     "listener_lines": _struct(("app_id", _S), ("line_no", _L), ("line", _S)),
+    "build_event_lines": _struct(("app_id", _S), ("line_no", _L), ("line", _S)),
+    "build_run_log": _struct(
+        ("log_id", _L), ("run_id", _S), ("node_id", _S), ("status", _S), ("started_at", _TS), ("completed_at", _TS),
+        ("rows_written", _L),
+    ),
     "node_catalog": _struct(
         ("node_id", _S), ("resource_type", _S), ("node_name", _S), ("materialization", _S),
         ("unique_key", T.ArrayType(_S)), ("merge_when_changed", _B), ("collated_columns", T.ArrayType(_S)),

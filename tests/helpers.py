@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["account_extracts", "ledger_entries", "run_uploads", "listener_lines", "node_catalog",
-          "contract_columns", "rate_card", "csv_lines"]
+          "contract_columns", "rate_card", "csv_lines", "build_event_lines", "build_run_log"]
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:
