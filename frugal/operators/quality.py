@@ -101,6 +101,15 @@ def rule_failures(df: DataFrame, contract: list[DeclaredColumn]) -> list[tuple[s
     return [(name, rule, int(counts[f"c{i}"])) for i, (name, rule, _) in enumerate(checks)]
 
 
+def require_contract(df: DataFrame, contract: list[DeclaredColumn]) -> DataFrame:
+    """``df`` itself if it keeps ``contract``; otherwise raise ``ContractError`` before anything is written."""
+    broken = [p for p in schema_problems(df.schema, contract) if p[1] in ("missing", "type")] \
+        or [f for f in rule_failures(df, contract) if f[2]]
+    if broken:
+        raise ContractError(f"contract violated: {broken}")
+    return df
+
+
 def enforce_contract(spark: SparkSession, df: DataFrame, contract: list[DeclaredColumn],
                      table: ParquetTable | None = None) -> DataFrame:
     """Check ``df`` against ``contract`` and write it to ``table`` only if every rule passes.

@@ -70,57 +70,80 @@ def declared_tests(spark: SparkSession, root: str) -> list[tuple[str, str, str,
     return out
 
 
-def _failing_values(spark: SparkSession, root: str, models: dict[str, DataFrame], kind: str, model: str,
-                    column: str) -> DataFrame:
-    """``failing_value, rows`` of one generic test (rows = model rows holding the value)."""
-    df = models[model]
-    col = F.col(column)
-    if kind == "not_null":
-        return df.where(col.isNull()).agg(F.count(F.lit(1)).alias("rows")) \
-            .where(F.col("rows") > 0).select(F.lit(None).cast("string").alias("failing_value"), "rows")
-    counted = df.where(col.isNotNull()).groupBy(col.cast("string").alias("failing_value")) \
-        .agg(F.count(F.lit(1)).alias("rows"))
-    if kind == "unique":
-        return counted.where(F.col("rows") > 1)
-    if kind == "accepted_values":
-        declared = {c.column_name: c for c in _contract(spark, root, MODEL_NODES[model])}
-        accepted = list(declared[column].accepted_values or [])
-        return counted.where(~F.col("failing_value").isin(accepted))
-    if kind == "relationships":
-        parents = models["dim_accounts"].select(F.col("account_code").alias("failing_value"))
-        return counted.join(parents, "failing_value", "left_anti")
-    raise ValueError(kind)
+def failing_values(models: dict[str, DataFrame], tests: list[tuple[str, str, str, str]],
+                   accepted: dict[str, list[str]]) -> DataFrame:
+    """``test_name, failing_value, rows`` of generic tests; rows are the model rows that hold the value.
+
+    Each model is read once for all its tests: every row gives the value that each test looks at, and the
+    values are counted before they are shuffled.  ``accepted`` lists the values that a test accepts.
+    """
+    counted = None
+    for model, df in models.items():
+        values = [F.struct(F.lit(name).alias("test_name"), F.lit(kind == "not_null").alias("wants_null"),
+                           F.col(column).cast("string").alias("failing_value"))
+                  for name, kind, of, column in tests if of == model]
+        if values:
+            part = (df.select(F.explode(F.array(*values)).alias("t")).select("t.*")
+                    .where(F.col("failing_value").isNull() == F.col("wants_null"))
+                    .groupBy("test_name", "failing_value").agg(F.count(F.lit(1)).alias("rows")))
+            counted = part if counted is None else counted.unionByName(part)
+    named = {kind: [t[0] for t in tests if t[1] == kind] for kind in ("not_null", "unique", "relationships")}
+    fails = (F.col("test_name").isin(named["not_null"])
+             | (F.col("test_name").isin(named["unique"]) & (F.col("rows") > 1))
+             | (F.col("test_name").isin(named["relationships"]) & F.col("is_parent").isNull()))
+    for name, values in accepted.items():
+        fails = fails | ((F.col("test_name") == name) & ~F.col("failing_value").isin(values))
+    parents = models["dim_accounts"].where("account_code is not null").select(
+        F.explode(F.array(*map(F.lit, named["relationships"])).cast("array<string>")).alias("test_name"),
+        F.col("account_code").cast("string").alias("failing_value"), F.lit(True).alias("is_parent"))
+    return (counted.join(parents, ["test_name", "failing_value"], "left").where(fails)
+            .select("test_name", "failing_value", "rows"))
+
+
+FAILURE_SCHEMA = "test_name string, failing_value string, rows bigint"
+
+
+def stored_failures(spark: SparkSession, root: str, models: dict[str, DataFrame],
+                    tests: list[tuple[str, str, str, str]]) -> DataFrame:
+    """The failing values of ``tests``, written to one folder for each failing test and read back."""
+    if not tests:
+        return spark.createDataFrame([], FAILURE_SCHEMA)
+    declared = {m: {c.column_name: c for c in _contract(spark, root, node)} for m, node in MODEL_NODES.items()}
+    accepted = {name: list(declared[model][column].accepted_values or [])
+                for name, kind, model, column in tests if kind == "accepted_values"}
+    table = ParquetTable(spark, fresh_path(spark, "test_failures"), partition_col="test_name")
+    table.overwrite(failing_values(models, tests, accepted))
+    return table.read()
+
+
+def tested_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tested models; the account table is written down, as it is also the parent of other columns."""
+    dim = ParquetTable(spark, fresh_path(spark, "tested_dim_accounts"))
+    dim.overwrite(dim_accounts(spark, root))
+    return {"dim_accounts": dim.read(), "fct_ledger_entries": ledger_fact(spark, root)}
 
 
 def data_test_failures(spark: SparkSession, root: str) -> DataFrame:
-    """Failing values of every generic data test, each test's values written to its own failure table."""
-    models = built_models(spark, root)
-    base = fresh_path(spark, "test_failures")
-    out = None
-    for name, kind, model, column in declared_tests(spark, root):
-        table = ParquetTable(spark, f"{base}/{name}")
-        table.overwrite(_failing_values(spark, root, models, kind, model, column))
-        part = table.read().select(F.lit(name).alias("test_name"), "failing_value", "rows")
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], "test_name string, failing_value string, rows bigint")
-    return out
+    """Failing values of every generic data test, each test's values written to its own failure folder."""
+    return stored_failures(spark, root, tested_models(spark, root), declared_tests(spark, root))
+
+
+def summarised(failures: DataFrame, tests: list[tuple[str, str, str, str]]) -> DataFrame:
+    """``test_name, model, column_name, failures, status`` of ``tests``.
+
+    A unique test counts surplus rows: the rows of repeated values minus one for each value.
+    """
+    counts = failures.groupBy("test_name").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("values"))
+    listed = failures.sparkSession.createDataFrame(tests, "test_name string, kind string, model string, column_name string")
+    number = F.col("rows") - F.when(F.col("kind") == "unique", F.col("values")).otherwise(0)
+    return listed.join(counts, "test_name", "left").select(
+        "test_name", "model", "column_name", F.coalesce(number, F.lit(0)).cast("bigint").alias("failures"),
+        F.when(F.coalesce(number, F.lit(0)) == 0, "pass").otherwise("fail").alias("status"))
 
 
 def data_tests_summary(spark: SparkSession, root: str) -> DataFrame:
     """Failures per generic data test and its pass/fail status."""
-    models = built_models(spark, root)
-    out = None
-    for name, kind, model, column in declared_tests(spark, root):
-        vals = _failing_values(spark, root, models, kind, model, column)
-        # unique counts surplus rows: the rows of repeated values minus one per value.
-        failures = (F.coalesce(F.sum("rows") - F.count(F.lit(1)), F.lit(0)) if kind == "unique"
-                    else F.coalesce(F.sum("rows"), F.lit(0)))
-        part = vals.agg(failures.cast("bigint").alias("failures")).select(
-            F.lit(name).alias("test_name"), F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-            "failures", F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    return summarised(data_test_failures(spark, root), declared_tests(spark, root))
 
 
 def contract_violation_quarantine(spark: SparkSession, root: str) -> DataFrame:

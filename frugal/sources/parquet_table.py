@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import json
 import re
-import urllib.parse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,26 +137,27 @@ class ParquetTable:
     # ------------------------------------------------------------------ writing
     def _write(self, df: DataFrame) -> list[dict]:
         base = f"{self.path}/{RUN_COLUMN}={uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if self.partition_col:
-            writer = writer.partitionBy(self.partition_col)
-        writer.parquet(base)
         if not self.partition_col:
+            df.write.mode("errorifexists").parquet(base)
             return [{"dir": base, "value": None}]
-        # Listing the committed files finds the partitions written without reading any data.
-        files = self.spark.read.schema(df.schema).parquet(base).inputFiles()
-        seen: dict[str, dict] = {}
+        # Each partition is gathered in few files, and a large one is split over several tasks.
+        (df.hint("rebalance", self.partition_col).write.mode("errorifexists").partitionBy(self.partition_col)
+         .parquet(base))
+        jvm, fs, _ = self._fs()
         prefix = f"{self.partition_col}="
-        for f in files:
-            for seg in f.split("/"):
-                # inputFiles() returns URIs: decode to the folder name on disk, then undo the partition
-                # value escaping to get the value itself.
-                seg = urllib.parse.unquote(seg)
-                if seg.startswith(prefix):
-                    raw = _unescape(seg[len(prefix):])
-                    value = None if raw == _NULL_PARTITION else raw
-                    seen.setdefault(seg, {"dir": f"{base}/{seg}", "value": value})
-        return list(seen.values())
+        names = [st.getPath().getName() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(base))]
+        values = {n: _unescape(n[len(prefix):]) for n in names if n.startswith(prefix)}
+        return [{"dir": f"{base}/{n}", "value": None if v == _NULL_PARTITION else v} for n, v in values.items()]
+
+    def stored_sizes(self) -> dict[str, tuple[int, int]]:
+        """Number and bytes of the data files in each folder of the current version."""
+        jvm, fs, _ = self._fs()
+        out = {}
+        for folder in self.data_dirs():
+            files = [st.getLen() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder))
+                     if st.getPath().getName().endswith(".parquet")]
+            out[folder] = (len(files), sum(files))
+        return out
 
     def _check_schema(self, df: DataFrame) -> None:
         stored = self.schema()

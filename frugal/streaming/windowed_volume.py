@@ -2,8 +2,11 @@
 
 The watermark of a micro-batch is the greatest ``booked_at`` of all earlier micro-batches minus the delay
 (none for the first), as in Structured Streaming's event-time watermark.  Rows booked before it are late:
-they are not added to their window's totals but counted in its ``late_rows``.  A window is final once
-the watermark passes its end; the table holds every window that received any row.
+they are not added to their window's totals but counted in its ``late_rows``.
+
+A window is final once the watermark passes its end.  It is then appended to the final windows and never
+written again.  Only open windows are kept as state and rewritten by each micro-batch, so that its work
+does not grow with the history.  Counts of late rows are appended as they come.
 """
 
 from __future__ import annotations
@@ -17,32 +20,53 @@ from frugal.streaming.runner import already_done
 WINDOW_COLUMNS = ["window_start", "window_end", "rows", "amount", "late_rows"]
 
 
-def volume_batch(windows: ParquetTable, batch: DataFrame, epoch_id: int, delay: str = "48 HOURS") -> None:
-    if already_done(windows, epoch_id):
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.sum("amount").cast("decimal(28,2)").alias("amount"),
+        F.sum("late_rows").cast("bigint").alias("late_rows"))
+
+
+class Volume:
+    """The tables of the stream, under one folder: final windows, open windows and late rows."""
+
+    def __init__(self, spark, folder: str):
+        self.final = ParquetTable(spark, f"{folder}/final_windows")
+        self.open = ParquetTable(spark, f"{folder}/open_windows")
+        self.late = ParquetTable(spark, f"{folder}/late_rows")
+
+    def read(self) -> DataFrame:
+        """Every window that received a row: final ones, those still open, and the late rows of each."""
+        rows = self.final.read().unionByName(self.open.read()).unionByName(self.late.read())
+        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        return _totals(rows).withColumn("window_end", end).select(*WINDOW_COLUMNS)
+
+
+def volume_batch(volume: Volume, batch: DataFrame, epoch_id: int, delay: str = "48 HOURS") -> None:
+    """Add one micro-batch; after a stop, running it again adds nothing twice."""
+    if already_done(volume.open, epoch_id):
         return
-    props = windows.props()
-    max_seen = props.get("max_booked_at")
-    rows = batch.select("booked_at", "amount")
-    if max_seen is None:
-        late = F.lit(False)
-    else:
-        watermark = F.lit(max_seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay}")
-        late = F.col("booked_at") < watermark
+    max_seen = volume.open.props().get("max_booked_at")
+
+    def watermark(latest: str | None):
+        return F.lit(latest).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay}")
+
     at = F.col("booked_at")  # without a time zone, so its hour may not pass through that of the session
     start = F.make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at), F.lit(0), F.lit(0))
-    agg = rows.withColumn("_late", late).groupBy(start.alias("window_start")).agg(
-        F.count_if(~F.col("_late")).alias("rows"),
-        F.coalesce(F.sum(F.when(~F.col("_late"), F.col("amount"))), F.lit(0)).cast("decimal(28,2)").alias("amount"),
-        F.count_if("_late").alias("late_rows"),
-        F.max("booked_at").cast("string").alias("_max"))
-    batch_max = agg.agg(F.max("_max")).collect()[0][0]
-    agg = agg.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")).select(*WINDOW_COLUMNS)
-    if windows.exists():
-        both = windows.read().unionByName(agg)
-        agg = both.groupBy("window_start", "window_end").agg(
-            F.sum("rows").alias("rows"), F.sum("amount").cast("decimal(28,2)").alias("amount"),
-            F.sum("late_rows").alias("late_rows")).select(*WINDOW_COLUMNS)
-    new_max = max(v for v in (max_seen, batch_max) if v is not None) if (max_seen or batch_max) else None
-    windows.overwrite(agg.select("window_start", "window_end", F.col("rows").cast("bigint").alias("rows"), "amount",
-                                 F.col("late_rows").cast("bigint").alias("late_rows")),
-                      props={"last_epoch": epoch_id, "max_booked_at": new_max})
+    is_late = F.coalesce(at < watermark(max_seen), F.lit(False))
+    rows = batch.select(
+        start.alias("window_start"), is_late.alias("is_late"), (~is_late).cast("bigint").alias("rows"),
+        F.when(~is_late & F.col("amount").isNotNull(), F.col("amount")).otherwise(0).alias("amount"),
+        is_late.cast("bigint").alias("late_rows"))
+    latest = [v for v in (max_seen, batch.agg(F.max("booked_at").cast("string")).first()[0]) if v is not None]
+    latest = max(latest) if latest else None
+    is_final = F.coalesce(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= watermark(latest), F.lit(False))
+
+    windows = rows.where("not is_late").drop("is_late")
+    if volume.open.exists():
+        windows = windows.unionByName(volume.open.read())
+    windows = _totals(windows)
+    # the open windows come last: they mark the micro-batch as done
+    for table, new in ((volume.late, _totals(rows.where("is_late"))), (volume.final, windows.where(is_final))):
+        if not already_done(table, epoch_id):
+            table.append(new, props={"last_epoch": epoch_id})
+    volume.open.overwrite(windows.where(~is_final), props={"last_epoch": epoch_id, "max_booked_at": latest})

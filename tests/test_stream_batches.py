@@ -53,7 +53,7 @@ def test_job_feed_replayed_epoch_is_not_double_counted(spark):
 
 def test_windowed_volume_replayed_epoch_is_not_double_counted(spark):
     from decimal import Decimal as D
-    windows = ParquetTable(spark, fresh_path(spark, "volume"))
+    windows = windowed_volume.Volume(spark, fresh_path(spark, "volume"))
     first = _ledger(spark, [(1, 1, "2024-03-05 10:00:00", "A", "2024-03-05 09:10:00", "fee", D("1.00"), "EUR", "posted", None)])
     late = _ledger(spark, [(2, 2, "2024-03-08 10:00:00", "A", "2024-03-03 09:05:00", "fee", D("4.00"), "EUR", "posted", None),
                            (3, 2, "2024-03-08 10:00:00", "A", "2024-03-05 09:20:00", "fee", D("2.00"), "EUR", "posted", None)])
@@ -64,12 +64,24 @@ def test_windowed_volume_replayed_epoch_is_not_double_counted(spark):
     assert got == {"2024-03-05 09:00:00": (2, D("3.00"), 0), "2024-03-03 09:00:00": (0, D("0.00"), 1)}
 
 
+def test_a_window_is_final_once_the_watermark_passes_its_end_and_then_stays(spark):
+    from decimal import Decimal as D
+    volume = windowed_volume.Volume(spark, fresh_path(spark, "volume_final"))
+    final = lambda: {str(r["window_start"]): r["rows"] for r in volume.final.read().collect()}
+    for epoch, booked in enumerate(["2024-03-05 09:10:00", "2024-03-07 09:59:59", "2024-03-07 10:00:00", "2024-03-05 09:30:00"]):
+        row = (epoch, 1, "2024-03-10 10:00:00", "A", booked, "fee", D("1.00"), "EUR", "posted", None)
+        windowed_volume.volume_batch(volume, _ledger(spark, [row]), epoch)
+        assert final() == ({} if epoch < 2 else {"2024-03-05 09:00:00": 1})
+    got = {str(r["window_start"]): (r["rows"], r["late_rows"]) for r in volume.read().collect()}
+    assert got == {"2024-03-05 09:00:00": (1, 1), "2024-03-07 09:00:00": (1, 0), "2024-03-07 10:00:00": (1, 0)}
+
+
 def test_volume_windows_do_not_depend_on_the_session_time_zone(spark):
     from decimal import Decimal as D
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # has no 02:30 on that day
     try:
-        windows = ParquetTable(spark, fresh_path(spark, "volume_zone"))
+        windows = windowed_volume.Volume(spark, fresh_path(spark, "volume_zone"))
         row = (1, 1, "2024-03-10 10:00:00", "A", "2024-03-10 02:30:00", "fee", D("1.00"), "EUR", "posted", None)
         windowed_volume.volume_batch(windows, _ledger(spark, [row]), 0)
         assert [str(r["window_start"]) for r in windows.read().collect()] == ["2024-03-10 02:00:00"]
