@@ -9,10 +9,13 @@
 Keys may be composite; a null or duplicate key in the source raises before anything is written.
 Keys match under their column's collation.  Neither merge deletes.
 
-Physical plan.  A daily source is usually small next to the target.  When the source passes a size
-check it is broadcast: a left join streams the target once without shuffling it, and new keys are
-found by a key-only semi join of the target against the broadcast source.  A large source (a backfill)
-falls back to one full outer join, which shuffles both sides on the keys.
+``merge_into`` writes the whole merged table.  ``append_changes`` writes only the inserted and changed
+rows, with their run time, next to those of earlier runs; ``current_rows`` reads the latest row of each
+key.  A run then costs what has changed, and a full refresh merges the files.
+
+Physical plan.  A daily source is usually small next to the target: a left join streams the target once,
+and an anti join against the target's keys alone finds new rows.  Spark broadcasts the source if its size
+in bytes allows, and shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -21,9 +24,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from frugal.functions.compare import differs
-from frugal.operators.joins import BROADCAST_ROW_LIMIT
+from frugal.operators.latest import latest_per_key
 from frugal.sources.parquet_table import ParquetTable
 
 INSERTED, UPDATED, UNCHANGED, RETAINED = "inserted", "updated", "unchanged", "retained"
@@ -48,18 +52,16 @@ class MergeSpec:
         return [c for c in columns if c not in self.keys and c != self.audit_col]
 
 
-def validate_keys(source: DataFrame, keys: list[str]) -> int:
-    """Raise ``MergeKeyError`` on null or duplicate keys; return the source row count."""
+def validate_keys(source: DataFrame, keys: list[str]) -> None:
+    """Raise ``MergeKeyError`` on null or duplicate keys."""
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
     per_key = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    stats = per_key.agg(F.sum("_n").alias("rows"),
-                        F.count_if(F.col("_n") > 1).alias("dups"),
+    stats = per_key.agg(F.count_if(F.col("_n") > 1).alias("dups"),
                         F.count_if(any_null).alias("nulls")).collect()[0]
     if stats["nulls"] or stats["dups"]:
         raise MergeKeyError(f"merge source has {stats['nulls'] or 0} null and {stats['dups'] or 0} duplicate keys")
-    return int(stats["rows"] or 0)
 
 
 def _stamp(spec: MergeSpec, dtype) -> Column:
@@ -98,53 +100,63 @@ def _resolve(rows: DataFrame, target_cols: list, spec: MergeSpec, schema) -> Dat
     return rows.select(*out)
 
 
-def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, small_source: bool = False) -> DataFrame:
+def merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     """The merged table as a DataFrame (nothing is written).
 
-    ``target`` has the source columns plus the audit column (if any).  ``small_source`` selects the
-    plan that broadcasts a source known to be a small delta.
+    ``target`` has the source columns plus the audit column (if any).
     """
-    schema = target.schema
-    target_cols = target.columns
-    src_cols = [c for c in source.columns if c not in spec.keys]
-    if not small_source:
-        return _resolve(classify(target, source, spec), target_cols, spec, schema)
+    t = target.select(*spec.keys, F.struct(*[c for c in target.columns if c not in spec.keys]).alias("t"))
+    s = source.select(*spec.keys, F.struct(*[c for c in source.columns if c not in spec.keys]).alias("s"))
+    change = differs("t", "s", spec.compared(source.columns), source.schema)
+    held = t.join(s, spec.keys, "left").withColumn(
+        ACTION, F.when(F.col("s").isNull(), RETAINED).when(change, UPDATED).otherwise(UNCHANGED))
+    new = s.join(target.select(*spec.keys), spec.keys, "left_anti").select(
+        *spec.keys, F.lit(None).cast(t.schema["t"].dataType).alias("t"), "s", F.lit(INSERTED).alias(ACTION))
+    return _resolve(held.unionByName(new), target.columns, spec, target.schema)
 
-    compared = spec.compared(source.columns)
-    t = target.select(*spec.keys, F.struct(*[c for c in target_cols if c not in spec.keys]).alias("t"))
-    s = source.select(*spec.keys, F.struct(*src_cols).alias("s"))
-    # Target side: one streaming pass, the source broadcast to every task.
-    tside = t.join(F.broadcast(s), spec.keys, "left")
-    change = differs("t", "s", compared, source.schema)
-    tside = tside.withColumn(ACTION, F.when(F.col("s").isNull(), RETAINED)
-                             .when(change, UPDATED).otherwise(UNCHANGED))
-    # New keys: source keys that no target key matches (key-only scan of the target).
-    matched = target.select(*spec.keys).join(F.broadcast(source.select(*spec.keys)), spec.keys, "left_semi")
-    new = source.join(matched, spec.keys, "left_anti").select(
-        *spec.keys, F.lit(None).cast(t.schema["t"].dataType).alias("t"), F.struct(*src_cols).alias("s"),
-        F.lit(INSERTED).alias(ACTION))
-    return _resolve(tside.unionByName(new), target_cols, spec, schema)
+
+def _empty_target(source: DataFrame, spec: MergeSpec) -> DataFrame:
+    audit = [T.StructField(spec.audit_col, T.TimestampNTZType(), True)] if spec.audit_col else []
+    return source.sparkSession.createDataFrame([], T.StructType(source.schema.fields + audit))
 
 
 def merge_into(table: ParquetTable, source: DataFrame, spec: MergeSpec, target_schema=None,
-               props: dict | None = None, unique_source: bool = False, source_rows: int | None = None) -> None:
+               props: dict | None = None, unique_source: bool = False) -> None:
     """Validate the source keys, merge it into ``table`` and publish the result (staged).
 
     The first run of a table (no version yet) starts from an empty target of ``target_schema``, or of
     the source columns plus the audit column.  ``unique_source`` skips the key check for a source that is
-    unique by construction or was validated beforehand; ``source_rows`` (if known) then still allows the
-    broadcast plan, otherwise the merge shuffles both sides.
+    unique by construction or was validated beforehand.
     """
-    rows = source_rows if unique_source else validate_keys(source, spec.keys)
+    if not unique_source:
+        validate_keys(source, spec.keys)
     if table.exists():
         target = table.read()
-    else:
-        if target_schema is None:
-            target_schema = source.schema
-            if spec.audit_col:
-                from pyspark.sql import types as T
-                target_schema = T.StructType(source.schema.fields + [
-                    T.StructField(spec.audit_col, T.TimestampNTZType(), True)])
+    elif target_schema is not None:
         target = source.sparkSession.createDataFrame([], target_schema)
-    merged = merge(target, source, spec, small_source=rows is not None and rows <= BROADCAST_ROW_LIMIT)
-    table.overwrite(merged, props)
+    else:
+        target = _empty_target(source, spec)
+    table.overwrite(merge(target, source, spec), props)
+
+
+def current_rows(table: ParquetTable, keys: list[str], audit_col: str) -> DataFrame:
+    """The latest row of each key in a table written by :func:`append_changes`."""
+    return latest_per_key(table.read(), keys, [audit_col])
+
+
+def append_changes(table: ParquetTable, source: DataFrame, spec: MergeSpec, props: dict | None = None,
+                   unique_source: bool = False) -> None:
+    """A change-aware merge that appends the inserted and changed rows, stamped with the run time.
+
+    Of the rows written before, only those of the source's keys are compared.
+    """
+    if not unique_source:
+        validate_keys(source, spec.keys)
+    written = table.read() if table.exists() else _empty_target(source, spec)
+    held = latest_per_key(written.join(source.select(*spec.keys), spec.keys, "left_semi"), spec.keys, [spec.audit_col])
+    t = held.select(*spec.keys, F.struct(*[c for c in held.columns if c not in spec.keys]).alias("t"))
+    s = source.select(*spec.keys, F.struct(*[c for c in source.columns if c not in spec.keys]).alias("s"))
+    change = differs("t", "s", spec.compared(source.columns), source.schema)
+    rows = s.join(t, spec.keys, "left").where(F.col("t").isNull() | change).select(
+        *spec.keys, "s.*", _stamp(spec, written.schema[spec.audit_col].dataType).alias(spec.audit_col))
+    table.append(rows.select(*written.columns), props)

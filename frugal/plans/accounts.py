@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from frugal.functions.compare import row_differs
 from frugal.functions.timeparts import at_time, hours_between
 from frugal.operators.latest import latest_per_key
+from frugal.operators.merge import MergeSpec, append_changes, current_rows, merge_into, validate_keys
 from frugal.session import fresh_path
 from frugal.sources.parquet_table import ParquetTable
 from frugal.sources.raw import ACCOUNT_KEY, ACCOUNT_VALUE_COLUMNS, read_raw
@@ -124,9 +125,9 @@ def replay_account_merges(spark: SparkSession, root: str, when_changed: bool,
 
     Each run merges that extract (one row per account) into the table and publishes the result with the
     run time, so a stop between runs leaves the table as of the last completed run and a rerun on the
-    same table resumes after it.
+    same table resumes after it.  Change-aware runs append what has changed; read the table with
+    :func:`frugal.operators.merge.current_rows`.
     """
-    from frugal.operators.merge import MergeSpec, merge_into, validate_keys
 
     clean = clean_extract_table(spark, root)
     table = table or ParquetTable(spark, fresh_path(spark, "dim_accounts_when_changed" if when_changed
@@ -135,15 +136,16 @@ def replay_account_merges(spark: SparkSession, root: str, when_changed: bool,
     extracts = clean.read().select("extract_date", *ACCOUNT_COLUMNS)
     # Every run's source is checked for null or duplicate keys before the first write, in one pass.
     validate_keys(extracts, ["extract_date", ACCOUNT_KEY])
-    sizes = {str(r["extract_date"]): int(r["count"]) for r in extracts.groupBy("extract_date").count().collect()}
-    for d in sorted(sizes):
+    dates = [str(r["extract_date"]) for r in extracts.select("extract_date").distinct().collect()]
+    merge_run = append_changes if when_changed else merge_into
+    for d in sorted(dates):
         run_ts = f"{d} 06:00:00"
         if done is not None and run_ts <= done:
             continue
         # Partition pruning limits each run's scan to its own extract.
         source = extracts.where(F.col("extract_date") == F.lit(d).cast("date")).drop("extract_date")
         spec = MergeSpec(keys=[ACCOUNT_KEY], when_changed=when_changed, audit_col="updated_at", run_ts=run_ts)
-        merge_into(table, source, spec, unique_source=True, source_rows=sizes[d], props={"last_run": run_ts})
+        merge_run(table, source, spec, unique_source=True, props={"last_run": run_ts})
     return table
 
 
@@ -154,7 +156,8 @@ def accounts_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def accounts_merge_when_changed(spark: SparkSession, root: str) -> DataFrame:
     """The account table maintained by the change-aware daily merge (updated_at = last real change)."""
-    return replay_account_merges(spark, root, when_changed=True).read().select(*DIM_COLUMNS)
+    table = replay_account_merges(spark, root, when_changed=True)
+    return current_rows(table, [ACCOUNT_KEY], "updated_at").select(*DIM_COLUMNS)
 
 
 def rebuild_dim_accounts(clean: DataFrame, when_changed: bool = True) -> DataFrame:

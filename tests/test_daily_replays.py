@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from frugal.operators.merge import current_rows
 from frugal.plans import accounts, history
 from frugal.sources.parquet_table import ParquetTable
 
@@ -12,7 +13,7 @@ def _same(a, b):
 
 def test_account_merge_replay_equals_rebuild_and_resumes(spark, sf0001):
     table = accounts.replay_account_merges(spark, sf0001, when_changed=True)
-    got = table.read().select(*accounts.DIM_COLUMNS)
+    got = current_rows(table, [accounts.ACCOUNT_KEY], "updated_at").select(*accounts.DIM_COLUMNS)
     _same(got, accounts.dim_accounts(spark, sf0001, True).select(*accounts.DIM_COLUMNS))
     version = table.version
     again = accounts.replay_account_merges(spark, sf0001, when_changed=True, table=ParquetTable(spark, table.path))

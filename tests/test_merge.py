@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from frugal.functions.collation import collate_columns
-from frugal.operators.merge import MergeKeyError, MergeSpec, classify, merge, merge_into
+from frugal.operators.merge import MergeKeyError, MergeSpec, append_changes, classify, current_rows, merge, merge_into
 from frugal.session import fresh_path
 from frugal.sources.parquet_table import ParquetTable
 
@@ -94,16 +94,29 @@ rows_strategy = st.lists(st.tuples(st.integers(0, 6), st.sampled_from([None, "a"
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(target=rows_strategy, source=rows_strategy)
-def test_broadcast_and_shuffle_plans_agree(spark, target, source):
-    schema = "id bigint, name string, amount double, ts timestamp_ntz"
-    t = spark.createDataFrame([(i, n, a, None) for i, n, a in {r[0]: r for r in target}.values()], schema)
-    s = spark.createDataFrame(list({r[0]: r for r in source}.values()), "id bigint, name string, amount double")
+def test_merged_rows_agree_with_a_plain_merge(spark, target, source):
+    same = lambda a, b: a == b or (a != a and b != b)
+    held = {r[0]: r[1:] for r in target}
+    new = {r[0]: r[1:] for r in source}
+    t = spark.createDataFrame([(i, *v, None) for i, v in held.items()],
+                              "id bigint, name string, amount double, ts timestamp_ntz")
+    s = spark.createDataFrame([(i, *v) for i, v in new.items()], "id bigint, name string, amount double")
     for when_changed in (True, False):
         spec = MergeSpec(keys=["id"], when_changed=when_changed, audit_col="ts", run_ts="2024-01-01 00:00:00")
-        a = merge(t, s, spec, small_source=True)
-        b = merge(t, s, spec, small_source=False)
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-        # The two merges agree on values; they differ only in which rows get the stamp.
-        other = MergeSpec(keys=["id"], when_changed=not when_changed, audit_col="ts", run_ts="2024-01-01 00:00:00")
-        c = merge(t, s, other, small_source=True)
-        assert a.drop("ts").exceptAll(c.drop("ts")).count() == 0
+        got = {r["id"]: (r["name"], str(r["amount"]), r["ts"] is not None) for r in merge(t, s, spec).collect()}
+        stamped = {i for i in new if not when_changed or i not in held or not all(map(same, new[i], held[i]))}
+        assert got == {i: (v[0], str(v[1]), i in stamped) for i, v in {**held, **new}.items()}
+
+
+def test_append_changes_writes_only_inserted_and_changed_rows(spark):
+    table = ParquetTable(spark, fresh_path(spark, "append_changes"))
+    for ts, rows in (("2024-01-01", [(1, "a"), (2, None)]), ("2024-01-02", [(1, "a"), (2, "b"), (3, "c")]),
+                     ("2024-01-03", [(1, "A")]), ("2024-01-04", [(1, "A"), (2, "b")])):
+        append_changes(table, spark.createDataFrame(rows, "id bigint, name string"),
+                       MergeSpec(keys=["id"], when_changed=True, audit_col="ts", run_ts=ts))
+    day = lambda r: (r["id"], r["name"], r["ts"].day)
+    assert sorted(map(day, table.read().collect()), key=str) == [(1, "A", 3), (1, "a", 1), (2, "b", 2), (2, None, 1), (3, "c", 2)]
+    assert sorted(map(day, current_rows(table, ["id"], "ts").collect())) == [(1, "A", 3), (2, "b", 2), (3, "c", 2)]
+    with pytest.raises(MergeKeyError):
+        append_changes(table, spark.createDataFrame([(1, "x"), (1, "y")], "id bigint, name string"),
+                       MergeSpec(keys=["id"], when_changed=True, audit_col="ts", run_ts="2024-01-05"))
