@@ -3,7 +3,11 @@
 Labels ``app``, ``project``, ``env``, ``resource_type``, ``model_name`` and ``run_id`` are set as local
 properties around each step, so they appear in the engine's event log on every job the step issues;
 post-hook jobs carry ``resource_type='hook'`` and their parent's ``model_name``.  The cost jobs read
-those labels back from the event log.  At the end, the run's results are uploaded to the run log.
+those labels back from the event log.  Jobs that belong to no node carry ``resource_type='operation'``.  At
+the end, the run's results are uploaded to the run log.
+
+A model's new rows are checked against its contract before anything is written: if they break it, the node
+fails and the table stays as it was.
 """
 
 from __future__ import annotations
@@ -17,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frugal.operators import quality as Q
-from frugal.operators.incremental import self_repair_run
+from frugal.operators.incremental import merge_changed_partitions, repair_candidates, self_repair_run
 from frugal.operators.merge import MergeSpec, merge_into
 from frugal.operators.run_log import RunLog
 from frugal.operators.snapshot import OPEN_PARTITION, history_from_runs, snapshot_into
 from frugal.plans import accounts as A
 from frugal.plans import history as H
 from frugal.plans import ledger_runs as LR
-from frugal.plans.quality import DIM_NODE, FACT_NODE
+from frugal.plans.quality import DIM_NODE, FACT_NODE, declared_tests, stored_failures, summarised
 from frugal.plans.ledger import BOOKING_MONTH
 from frugal.session import fresh_path
 from frugal.sources.parquet_table import ParquetTable
@@ -49,15 +53,21 @@ def job_labels(spark: SparkSession, **labels):
 
 
 def daily_build(spark: SparkSession, root: str, run_date: str | None = None, env: str = "prod",
-                project: str = "finance", log_enabled: bool = True) -> DataFrame:
-    """Run one day's build and return its uploaded node results.
+                project: str = "finance", log_enabled: bool = True, folder: str | None = None) -> DataFrame:
+    """Run one day's build in ``folder`` (default: a new one) and return its uploaded node results.
 
     State tables start from a rebuild of everything before ``run_date`` (default: the last extract date),
     then the day's incremental steps run: reference loads, the change-aware account merge, the snapshot,
-    the self-repairing ledger fact, contract enforcement, data tests and post-hooks.
+    the self-repairing ledger fact, post-hooks and the data tests of the catalog.
     """
     run_id = str(uuid.uuid4())
-    base = fresh_path(spark, "daily_build")
+    with job_labels(spark, app="frugal_build", project=project, env=env, resource_type="operation",
+                    model_name="daily_build", run_id=run_id):
+        return _build(spark, root, run_id, run_date, env, log_enabled, folder or fresh_path(spark, "daily_build"))
+
+
+def _build(spark: SparkSession, root: str, run_id: str, run_date: str | None, env: str, log_enabled: bool,
+           base: str) -> DataFrame:
     extracts = read_raw(spark, root, "account_extracts")
     if run_date is None:
         run_date = extracts.agg(F.date_format(F.max("extract_date"), "yyyy-MM-dd")).collect()[0][0]
@@ -68,8 +78,7 @@ def daily_build(spark: SparkSession, root: str, run_date: str | None = None, env
         name = node_id.split(".")[-1]
         started = time.time()
         status, rows, failures, message = "success" if resource_type != "test" else "pass", None, None, None
-        with job_labels(spark, app="frugal_build", project=project, env=env, resource_type=resource_type,
-                        model_name=name, run_id=run_id):
+        with job_labels(spark, resource_type=resource_type, model_name=name):
             try:
                 out = fn()
                 if resource_type == "test":
@@ -85,9 +94,12 @@ def daily_build(spark: SparkSession, root: str, run_date: str | None = None, env
                         "failures": failures, "message": message})
 
     def hook(parent: str, fn):
-        with job_labels(spark, app="frugal_build", project=project, env=env, resource_type="hook",
-                        model_name=parent, run_id=run_id):
-            fn()
+        if results[-1]["status"] == "success":  # hooks follow their model, if it was built
+            with job_labels(spark, resource_type="hook", model_name=parent):
+                fn()
+
+    def contract(node: str):
+        return Q.load_contract(read_raw(spark, root, "contract_columns"), node)
 
     clean_before = A.ingest_accounts(extracts.where(F.col("extract_date") < F.lit(run_date).cast("date")))
     today = A.ingest_accounts(extracts.where(F.col("extract_date") == F.lit(run_date).cast("date"))) \
@@ -95,15 +107,16 @@ def daily_build(spark: SparkSession, root: str, run_date: str | None = None, env
     dim = ParquetTable(spark, f"{base}/dim_accounts")
     snap = H.snapshot_table(spark, f"{base}/snap_accounts")
     fact = ParquetTable(spark, f"{base}/fct_ledger_entries", partition_col=BOOKING_MONTH)
-    rates = ParquetTable(spark, f"{base}/currency_rates")
     lines = read_raw(spark, root, "csv_lines")
 
-    def load_rates():
-        rates.overwrite(csv_text.load_rows(lines, csv_text.CURRENCY_RATES).drop("file_name"))
-        return rates.read().count()
+    def load_file(file: csv_text.CsvFile):
+        table = ParquetTable(spark, f"{base}/{_stem(file)}")
+        table.overwrite(csv_text.load_rows(lines, file).drop("file_name"))
+        return table.read().count()
 
     def merge_dim():
         dim.overwrite(A.rebuild_dim_accounts(clean_before, when_changed=True))
+        Q.require_contract(today.withColumn("updated_at", F.lit(run_ts).cast("timestamp_ntz")), contract(DIM_NODE))
         merge_into(dim, today, MergeSpec(keys=[A.ACCOUNT_KEY], when_changed=True, audit_col="updated_at",
                                          run_ts=run_ts))
         return dim.read().count()
@@ -121,23 +134,30 @@ def daily_build(spark: SparkSession, root: str, run_date: str | None = None, env
     def repair_fact():
         raw = read_raw(spark, root, "ledger_entries")
         prev = f"{_previous_day(run_date)} 06:00:00"
-        for at in (prev, run_ts):
-            self_repair_run(fact, LR.latest_before(raw, at), LEDGER_KEY, "booked_at", "3 DAYS", LEDGER_COMPARED,
-                            "written_at", at, BOOKING_MONTH, F.date_format("booked_at", "yyyy-MM"))
+        month = F.date_format("booked_at", "yyyy-MM")
+        self_repair_run(fact, LR.latest_before(raw, prev), LEDGER_KEY, "booked_at", "3 DAYS", LEDGER_COMPARED,
+                        "written_at", prev, BOOKING_MONTH, month)
+        # what this run may write is stored, so that it is checked and merged from one computation
+        delta = ParquetTable(spark, f"{base}/fct_ledger_entries_delta")
+        delta.overwrite(repair_candidates(fact.read(), LR.latest_before(raw, run_ts), LEDGER_KEY, "booked_at", "3 DAYS")
+                        .withColumn("written_at", F.lit(run_ts).cast("timestamp_ntz")))
+        merge_changed_partitions(fact, Q.require_contract(delta.read(), contract(FACT_NODE)), LEDGER_KEY,
+                                 LEDGER_COMPARED, BOOKING_MONTH, month)
         return fact.read().count()
 
-    def test_contract(node: str, table: ParquetTable):
-        contract = Q.load_contract(read_raw(spark, root, "contract_columns"), node)
-        return sum(n for _, _, n in Q.rule_failures(table.read(), contract))
+    def data_test(test: tuple[str, str, str, str]):
+        models = {"dim_accounts": dim.read(), "fct_ledger_entries": fact.read()}
+        return summarised(stored_failures(spark, root, models, [test]), [test]).first()["failures"]
 
-    step("seed.finance.currency_rates", "seed", load_rates)
+    for file in csv_text.DECLARED_FILES:
+        step(f"seed.finance.{_stem(file)}", "seed", lambda: load_file(file))
     step("model.finance.dim_accounts", "model", merge_dim)
     hook("dim_accounts", lambda: dim.read().agg(F.count(F.lit(1))).collect())
     step("snapshot.finance.snap_accounts", "snapshot", snapshot)
     step("model.finance.fct_ledger_entries", "model", repair_fact)
     hook("fct_ledger_entries", lambda: fact.read().groupBy(F.to_date("booked_at")).count().collect())
-    step("test.finance.contract_dim_accounts", "test", lambda: test_contract(DIM_NODE, dim))
-    step("test.finance.contract_fct_ledger_entries", "test", lambda: test_contract(FACT_NODE, fact))
+    for test in declared_tests(spark, root):
+        step(f"test.finance.{test[0]}", "test", lambda: data_test(test))
 
     payload = json.dumps({"metadata": {"invocation_id": run_id, "generated_at": _iso(time.time()), "env": env,
                                        "command": "build"},
@@ -150,6 +170,10 @@ def daily_build(spark: SparkSession, root: str, run_date: str | None = None, env
     return log.node_runs.read()
 
 
+def _stem(file: csv_text.CsvFile) -> str:
+    return file.name.removesuffix(".csv")
+
+
 def _iso(ts: float) -> str:
     return time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime(ts)) + f".{int((ts % 1) * 1e6):06d}Z"
 

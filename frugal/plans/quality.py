@@ -89,15 +89,16 @@ def failing_values(models: dict[str, DataFrame], tests: list[tuple[str, str, str
             counted = part if counted is None else counted.unionByName(part)
     named = {kind: [t[0] for t in tests if t[1] == kind] for kind in ("not_null", "unique", "relationships")}
     fails = (F.col("test_name").isin(named["not_null"])
-             | (F.col("test_name").isin(named["unique"]) & (F.col("rows") > 1))
-             | (F.col("test_name").isin(named["relationships"]) & F.col("is_parent").isNull()))
+             | (F.col("test_name").isin(named["unique"]) & (F.col("rows") > 1)))
     for name, values in accepted.items():
         fails = fails | ((F.col("test_name") == name) & ~F.col("failing_value").isin(values))
-    parents = models["dim_accounts"].where("account_code is not null").select(
-        F.explode(F.array(*map(F.lit, named["relationships"])).cast("array<string>")).alias("test_name"),
-        F.col("account_code").cast("string").alias("failing_value"), F.lit(True).alias("is_parent"))
-    return (counted.join(parents, ["test_name", "failing_value"], "left").where(fails)
-            .select("test_name", "failing_value", "rows"))
+    if named["relationships"]:
+        parents = models["dim_accounts"].where("account_code is not null").select(
+            F.explode(F.array(*map(F.lit, named["relationships"]))).alias("test_name"),
+            F.col("account_code").cast("string").alias("failing_value"), F.lit(True).alias("is_parent"))
+        counted = counted.join(parents, ["test_name", "failing_value"], "left")
+        fails = fails | (F.col("test_name").isin(named["relationships"]) & F.col("is_parent").isNull())
+    return counted.where(fails).select("test_name", "failing_value", "rows")
 
 
 FAILURE_SCHEMA = "test_name string, failing_value string, rows bigint"
