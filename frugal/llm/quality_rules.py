@@ -1,13 +1,13 @@
 """Quality rules whose cutoffs limit how many good documents they reject.
 
-Every document is measured.  On labelled documents, an exact binomial bound tells for each rule, cutoff and
-stratum whether the share of good documents beyond the cutoff is surely small.  Of the cutoffs that pass, the
-one that rejects most is taken.  All of it is DataFrame and SQL functions.
+Every document is measured.  On labelled documents, an exact binomial bound tells for each stratum how strict
+the cutoffs may be for the share of good documents beyond them to be surely small.  Of the cutoffs that pass,
+those that reject most are taken.  All of it is DataFrame and SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frugal.llm.common import stored
@@ -66,20 +66,32 @@ def base_failed(m: str = MEASURES) -> Column:
     return F.expr(f"{m}.n_words < 50 or 100 * {m}.n_repeat_words > 50 * {m}.n_words")
 
 
+def _beyond(cutoffs: str) -> Column:
+    """Whether a measured document is beyond any cutoff in the map column ``cutoffs``."""
+    return F.expr(" or ".join("coalesce({0}.{2} > {1}['{4}'] * {0}.{3}, false)".format(
+        MEASURES, cutoffs, *ratio.split(" / "), rule) for rule, ratio in RULES.items()))
+
+
 def choose_cutoffs(labelled: DataFrame, *, max_false_rejection: float = 0.04, error: float = 0.05) -> DataFrame:
     """``(stratum, cutoffs)`` from ``labelled`` (stratum, good, __measures); cutoffs maps a rule to its cutoff.
 
     With probability ``1 - error``, the rules of every stratum together reject at most the share
-    ``max_false_rejection`` of its good documents.  Each rule gets an equal part of that share, and the
-    error is divided by the number of cutoffs tested in all strata.  A stratum with too few labelled
-    documents, or whose rules would not reject more bad than good ones, has no cutoff.
+    ``max_false_rejection`` of its good documents.  A null stratum is one of its own.
+
+    Each stratum has an equal part of the error and tests cutoffs from loose to strict up to the first that
+    fails, so that their number does not divide the error.  Nine tenths of the part are for all rules at one
+    cutoff, tested together against the whole share; this takes few documents (116 good ones with five
+    strata).  The last tenth is for each rule alone against an equal part of the share, which allows a rule
+    stricter cutoffs than the others.  Of the two sets of cutoffs, the one that rejects more bad documents, less
+    the good ones, is taken.  A stratum with fewer labelled documents, or whose rules would not reject more bad
+    than good ones, has no cutoff.
     """
-    share = max_false_rejection / len(RULES)
-    values = F.explode(F.map_from_arrays(F.array(*map(F.lit, RULES)), F.array(
-        *[F.expr(f"coalesce(try_divide({', '.join(f'{MEASURES}.{x}' for x in r.split(' / '))}), 0D)")
-          for r in RULES.values()])))
-    rows = labelled.where(F.col("good").isNotNull() & F.col("stratum").isNotNull())
-    good = rows.groupBy("stratum").agg(F.count_if("good").alias("n"))
+    ratios = [F.expr(f"coalesce(try_divide({', '.join(f'{MEASURES}.{x}' for x in r.split(' / '))}), 0D)")
+              for r in RULES.values()]
+    values = F.explode(F.map_from_arrays(
+        F.array(*map(F.lit, [*RULES, "all"])), F.array(*ratios, F.greatest(*ratios))))
+    rows = labelled.where("good is not null")
+    good = rows.groupBy(F.col("stratum").alias("of")).agg(F.count_if("good").alias("n"))
     beyond = (
         rows.select("stratum", "good", values.alias("rule", "value"))
         .select("stratum", "good", "rule", F.explode(F.filter(
@@ -87,19 +99,33 @@ def choose_cutoffs(labelled: DataFrame, *, max_false_rejection: float = 0.04, er
         .groupBy("stratum", "rule", "cutoff")
         .agg(F.count_if("good").alias("k"), F.count_if(~F.col("good")).alias("bad"))
     )
-    tests = good.agg((F.count("*") * len(RULES) * len(CUTOFFS)).alias("tests"))
-    # P(at most k of n) if the true share were the limit, summed from logarithms of the binomial terms
-    at_most_k = F.expr(f"""aggregate(sequence(1L, greatest(k, 1L)),
-        named_struct('term', n * ln(1 - {share}D), 'total', exp(n * ln(1 - {share}D))),
+    # P(at most k of n) if the true share were p, summed from logarithms of the binomial terms
+    at_most_k = """aggregate(sequence(1L, greatest(k, 1L)),
+        named_struct('term', n * ln(1 - p), 'total', exp(n * ln(1 - p))),
         (a, i) -> if(i > k, a, named_struct(
-            'term', a.term + ln((n - i + 1) / i * {share / (1 - share)}D),
-            'total', a.total + exp(a.term + ln((n - i + 1) / i * {share / (1 - share)}D)))),
-        a -> a.total)""")
+            'term', a.term + ln((n - i + 1) / i * p / (1 - p)),
+            'total', a.total + exp(a.term + ln((n - i + 1) / i * p / (1 - p))))),
+        a -> a.total)"""
+    # stricter cutoffs have no smaller k, so those that pass are the ones before the first that fails
+    tested = (
+        beyond.join(good, F.col("stratum").eqNullSafe(F.col("of"))).crossJoin(good.agg(F.count("*").alias("strata")))
+        .withColumn("p", F.expr(f"{max_false_rejection}D / if(rule = 'all', 1, {len(RULES)})"))
+        .withColumn("alone", F.expr(
+            f"if(k < n * p, {at_most_k} <= {error}D / strata * if(rule = 'all', 0.9D, {0.1 / len(RULES)}D), false)"))
+        .withColumn("together", F.max(F.expr("alone and rule = 'all'")).over(Window.partitionBy("stratum", "cutoff")))
+    )
+    sets = (
+        tested.where("rule <> 'all' and bad > k")
+        .withColumn("set", F.explode(F.expr("array_compact(array(if(together, 1, null), if(alone, 2, null)))")))
+        .groupBy("stratum", "set", "rule")
+        .agg(F.max_by("cutoff", F.struct(F.col("bad") - F.col("k"), "cutoff")).alias("cutoff"))
+        .groupBy(F.col("stratum").alias("of"), "set")
+        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    )
     return (
-        beyond.join(good, "stratum").crossJoin(tests)
-        .where(f"bad > k and k < n * {share}D").where(at_most_k <= error / F.col("tests"))
-        .groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct(F.col("bad") - F.col("k"), "cutoff")).alias("cutoff"))
-        .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+        rows.join(F.broadcast(sets), F.col("stratum").eqNullSafe(F.col("of"))).where(_beyond("cutoffs"))
+        .groupBy("stratum", "set").agg(F.sum(F.expr("if(good, -1, 1)")).alias("gain"), F.first("cutoffs").alias("cutoffs"))
+        .groupBy("stratum").agg(F.max_by("cutoffs", F.struct("gain", "set")).alias("cutoffs"))
     )
 
 
@@ -116,16 +142,11 @@ def cutoffs_for(measures: DataFrame, labels: DataFrame, stratum: str = "lang") -
 def judged(measures: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """``measures`` with ``__kept``: false beyond a base rule or a cutoff of the document's stratum.
 
-    Without a stratum, or in one without cutoffs, only the base rules count.
+    In a stratum without cutoffs, only the base rules count.
     """
-    beyond = [F.expr(f"coalesce({a_b[0]} > __cutoffs['{rule}'] * {a_b[1]}, false)") for rule, a_b in (
-        (rule, [f"{MEASURES}.{x}" for x in ratio.split(" / ")]) for rule, ratio in RULES.items())]
     chosen = cutoffs.select(F.col("stratum").alias("__stratum"), F.col("cutoffs").alias("__cutoffs"))
-    failed = base_failed()
-    for x in beyond:
-        failed = failed | x
-    joined = measures.join(chosen, measures[stratum] == chosen["__stratum"], "left")
-    return joined.withColumn("__kept", ~failed).drop("__stratum", "__cutoffs")
+    joined = measures.join(chosen, measures[stratum].eqNullSafe(chosen["__stratum"]), "left")
+    return joined.withColumn("__kept", ~(base_failed() | _beyond("__cutoffs"))).drop("__stratum", "__cutoffs")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -75,6 +75,22 @@ def test_cutoffs_keep_to_the_exact_bound(spark):
     assert found == {"big": {"symbols": max(passed)[1]}}
 
 
+def test_rare_and_missing_languages_get_cutoffs(spark):
+    fields = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long, n_capitals long"
+    clean, noisy, faint = ((1000, 5000, n, 10, 0, 0, 0) for n in (0, 450, 60))
+    echo = (1000, 5000, 0, 10, 1, 0, 0)  # good ones with a repeated line
+    rows = [(s, True, clean) for s, n in (("aa", 120), (None, 120), ("few", 60), ("big", 3700)) for _ in range(n)]
+    rows += [("big", True, echo)] * 300 + [("big", False, faint)] * 20
+    rows += [(s, False, noisy) for s in ("aa", None, "few", "big")] * 10
+    labelled = spark.createDataFrame(rows, f"lang string, good boolean, {quality_rules.MEASURES} struct<{fields}>")
+    cutoffs = quality_rules.choose_cutoffs(labelled.withColumnRenamed("lang", "stratum"))
+    # all rules at one cutoff would reject too many good ones of "big" before they reach the faint ones
+    assert dict(cutoffs.collect()) == {"aa": {"symbols": 0.4}, None: {"symbols": 0.4}, "big": {"symbols": 0.05}}
+    kept = quality_rules.judged(labelled, cutoffs).where("__kept").groupBy("lang", "good").count().collect()
+    assert {(r.lang, r.good): r["count"] for r in kept} == {
+        ("aa", True): 120, (None, True): 120, ("few", True): 60, ("few", False): 10, ("big", True): 4000}
+
+
 @pytest.fixture(scope="module")
 def invented():
     rng = random.Random(6)
