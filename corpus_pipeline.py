@@ -17,9 +17,14 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pass_quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents that the model scores as good.
+
+    If the labelled ones among them are none, or too few or too alike to learn from, all documents stay.
+    """
     sample = labelled_sample(docs, table(spark, sf_dir, "labels"), "quality", folds=4, held_out=2,
                              limit=quality_model.MOST_LABELLED)
-    return docs.where(quality_model.quality_score(quality_model.fit_documents(sample))("text") >= THRESHOLD)
+    model = quality_model.fit_documents(sample)
+    return docs.where(quality_model.quality_score(model)("text") >= THRESHOLD) if model.informed else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,6 +54,11 @@ class Trees:
     threshold: np.ndarray
     leaf: np.ndarray  # trees x leaves
 
+    @property
+    def informed(self) -> bool:
+        """Whether the trees tell any documents apart; without a split, all get the same score."""
+        return bool(np.isfinite(self.threshold).any())
+
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of ``x``."""
         total, rows = np.full(len(x), self.base), np.arange(len(x))
