@@ -26,21 +26,22 @@ def tokenizer_file(name: str) -> str:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to WARC archives, read them back and tell first copies from repeated ones.
 
-    Of pages with equal payloads, that with the smallest ``page_id`` is a response and the others revisit it.
+    Of rows with equal payloads, one with the smallest ``page_id`` is a response and the others revisit it.
     """
     path = fresh_path(spark, "archives")
     warc.write_archives(table(spark, root, "pages"), path, segment_bytes=SEGMENT_BYTES)
     pages = stored(warc.read_pages(spark, path).select(
-        F.regexp_extract("record_id", r"<urn:page:(-?\d+)>", 1).cast("long").alias("page_id"),
+        "record_id", "page_id",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         warc.base32_sha1("payload").alias("payload_digest")), "archived_pages")
-    repeated = (pages.groupBy("payload_digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
-                .where("n > 1").select("payload_digest", "first_id"))
-    revisit = F.expr("first_id < page_id")
+    order = F.struct(F.col("page_id").isNull().alias("unnumbered"), "page_id", "record_id")
+    repeated = (pages.groupBy("payload_digest").agg(F.min(order).alias("first"), F.count("*").alias("n"))
+                .where("n > 1").select("payload_digest", "first"))
+    revisit = F.expr("first.record_id <> record_id")
     return pages.join(repeated, "payload_digest", "left").select(
         "page_id", "payload_bytes", "payload_digest",
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.when(revisit, F.col("first_id")).alias("refers_to"))
+        F.when(revisit, F.col("first.page_id")).alias("refers_to"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

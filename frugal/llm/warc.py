@@ -2,12 +2,14 @@
 
 A page is a ``response`` record whose HTTP body has chunked transfer framing.  One longer than the segment
 size is cut into a first record and ``continuation`` records, which name the first as their origin and
-carry a segment number; the last one also carries the total length.  Archives are plain text files that
-Spark can split at record starts, so neither an archive nor its records need to fit into one task.
+carry a segment number; the last one also carries the total length.  Every record has an id of its own; the
+page's number stands in a separate header, as pages may share one or have none.  Archives are plain text files
+that Spark can split at record starts, so neither an archive nor its records need to fit into one task.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -57,15 +59,16 @@ def _records(page_id, url: str | None, html: str | None, segment_bytes: int) ->
     """The records of one page, each without its version line's separator at the end."""
     block = HTTP_HEAD + to_chunks((html or "").encode("utf-8", "surrogatepass"))
     parts = [block[k:k + segment_bytes] for k in range(0, len(block), segment_bytes)]
-    origin = b"<urn:page:%d>" % page_id
-    target = b"" if url is None else b"WARC-Target-URI: %b\r\n" % b"".join(url.encode().splitlines())
+    ids = [b"<urn:uuid:%b>" % str(uuid.uuid4()).encode() for _ in parts]
+    about = b"" if page_id is None else b"WARC-Page-ID: %b\r\n" % str(page_id).encode()
+    about += b"" if url is None else b"WARC-Target-URI: %b\r\n" % b"".join(url.encode().splitlines())
     for k, part in enumerate(parts, 1):
         head = [VERSION, b"WARC-Type: ", b"response" if k == 1 else b"continuation", b"\r\nWARC-Record-ID: ",
-                origin if k == 1 else b"<urn:page:%d:%d>" % (page_id, k), b"\r\n", target]
+                ids[k - 1], b"\r\n", about]
         if len(parts) > 1:
             head.append(b"WARC-Segment-Number: %d\r\n" % k)
         if k > 1:
-            head.append(b"WARC-Segment-Origin-ID: %b\r\n" % origin)
+            head.append(b"WARC-Segment-Origin-ID: %b\r\n" % ids[0])
         if 1 < k == len(parts):
             head.append(b"WARC-Segment-Total-Length: %d\r\n" % len(block))
         yield b"".join([*head, b"Content-Length: %d" % len(part), END, part])
@@ -74,8 +77,8 @@ def _records(page_id, url: str | None, html: str | None, segment_bytes: int) ->
 def write_archives(pages: DataFrame, path: str, *, segment_bytes: int = 1 << 20) -> None:
     """Write ``pages`` (page_id, url, html) as archives into the new folder ``path``.
 
-    A null ``html`` is an empty page and a null ``url`` is left out.  Pages without a ``page_id`` are not
-    written, as nothing could refer to their records.
+    Every row is written, repeated ones too.  A null ``html`` is an empty page; a null ``page_id`` or ``url`` is
+    left out.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -84,7 +87,9 @@ def write_archives(pages: DataFrame, path: str, *, segment_bytes: int = 1 << 20)
                 yield pd.DataFrame({"record": [
                     r for row in zip(part["page_id"], part["url"], part["html"]) for r in _records(*row, segment_bytes)]})
 
-    records = pages.where("page_id is not null").select("page_id", "url", "html").mapInPandas(pack, "record binary")
+    # as text, since pandas would turn whole numbers beside a null into floats
+    rows = pages.select(F.col("page_id").cast("string"), "url", "html")
+    records = rows.mapInPandas(pack, "record binary")
     records.select(F.col("record").cast("string")).write.option("lineSep", END.decode()).text(path)
 
 
@@ -105,7 +110,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value").cast("binary").alias("bytes"))
         .withColumn("length", _header("Content-Length").cast("int"))
         .select(_header("WARC-Type").alias("type"), _header("WARC-Record-ID").alias("record_id"),
-                _header("WARC-Target-URI").alias("url"),
+                _header("WARC-Page-ID").cast("long").alias("page_id"), _header("WARC-Target-URI").alias("url"),
                 _header("WARC-Segment-Number").cast("int").alias("segment"),
                 _header("WARC-Segment-Origin-ID").alias("origin_id"),
                 _header("WARC-Segment-Total-Length").cast("long").alias("total_length"),
@@ -115,7 +120,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The pages in the archives of ``path``: ``record_id``, ``url``, ``payload`` (binary) and ``complete``.
+    """The pages in the archives of ``path``: ``record_id``, ``page_id``, ``url``, ``payload`` (binary), ``complete``.
 
     Continuations are grouped by their origin's id and joined in the order of their segment numbers; only
     records in several segments are shuffled.  If a segment is missing or repeated, the total length differs
@@ -131,20 +136,21 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
         return blocks.map(decode, na_action="ignore")
 
     records = read_records(spark, path).where("type in ('response', 'continuation')")
-    single = records.where("segment is null").select("record_id", "url", F.expr("if(whole, block, null)").alias("block"))
+    single = records.where("segment is null").select(
+        "record_id", "page_id", "url", F.expr("if(whole, block, null)").alias("block"))
     joined = (
         records.where("segment is not null")
         .groupBy(F.coalesce("origin_id", "record_id").alias("record_id"))
-        .agg(F.max("url").alias("url"), F.max("total_length").alias("total"), F.count("*").alias("n"),
+        .agg(F.max("page_id").alias("page_id"), F.max("url").alias("url"), F.max("total_length").alias("total"), F.count("*").alias("n"),
              F.max("segment").alias("last"), F.min("whole").alias("whole"),
              F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("parts"))
         .withColumn("numbers", F.size(F.array_distinct("parts.segment")))
         .withColumn("block", F.expr("aggregate(slice(parts, 2, n), parts[0].block, (a, p) -> a || p.block)"))
-        .select("record_id", "url", F.expr(
+        .select("record_id", "page_id", "url", F.expr(
             "if(whole and n = last and numbers = n and octet_length(block) = total, block, null)").alias("block"))
     )
-    return single.unionByName(joined).select("record_id", "url", body("block").alias("payload")).withColumn(
-        "complete", F.col("payload").isNotNull())
+    return single.unionByName(joined).select(
+        "record_id", "page_id", "url", body("block").alias("payload")).withColumn("complete", F.col("payload").isNotNull())
 
 
 def base32_sha1(data) -> F.Column:

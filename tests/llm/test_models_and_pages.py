@@ -11,12 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from frugal.llm import language, quality_model, quality_rules, toxicity, url_rules, warc
+from frugal.llm import language, quality_model, quality_rules, queries, toxicity, url_rules, warc
 from frugal.session import fresh_path
 
 PAGES = [
     (1, "http://a.example/\r\nX: y", "<p>é</p>" * 2000), (2, None, None), (3, "u", ""), (4, "u", "x" * 99_999),
     (5, "u", "WARC/1.1\r\nWARC-Type: response\r\n\r\nWARC/1.1\r\n\r\n\r\n" * 50), (6, "u", "\r\n\r\n"), (7, "u", ""), (None, "u", "no id"),
+    (4, "u", "x" * 99_999), (None, "u", "y" * 5000), (2**60 + 1, "u", "z"),
 ]
 
 
@@ -29,10 +30,20 @@ def test_archives_round_trip(spark):
         read = warc.read_pages(spark, path).withColumn("digest", warc.base32_sha1("payload")).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    expected = {f"<urn:page:{k}>": (html or "").encode() for k, _, html in PAGES if k}
-    assert {r.record_id: bytes(r.payload) for r in read} == expected
-    assert len(read) == len(expected) and all(r.complete for r in read)
-    assert {r.digest for r in read} == {base64.b32encode(hashlib.sha1(b).digest()).decode() for b in expected.values()}
+    assert all(r.complete for r in read) and len({r.record_id for r in read}) == len(PAGES)
+    expected = [(k or 0, (html or "").encode()) for k, _, html in PAGES]
+    assert sorted((r.page_id or 0, bytes(r.payload)) for r in read) == sorted(expected)
+    assert {r.digest for r in read} == {base64.b32encode(hashlib.sha1(b).digest()).decode() for _, b in expected}
+
+
+def test_repeated_and_unnumbered_pages_come_back(spark, tmp_path):
+    long, other = "x" * 99_999, "y" * 40_000
+    rows = [(4, "u", long), (4, "u", long), (9, "u", long), (None, "u", long), (None, "u", other), (5, "u", "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.archived_pages(spark, str(tmp_path)).drop("payload_digest").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (4, 99_999, "response", None), (4, 99_999, "revisit", 4), (9, 99_999, "revisit", 4), (None, 99_999, "revisit", 4),
+        (None, 40_000, "response", None), (5, 0, "response", None)], key=str)
 
 
 def test_incomplete_records_are_told(spark, tmp_path):
@@ -40,7 +51,7 @@ def test_incomplete_records_are_told(spark, tmp_path):
     parts = list(warc._records(2, "u", "abc" * 900, 1000))
     (tmp_path / "a.warc").write_bytes(warc.END.join([record[:-10], parts[0], *parts[2:], b""]))
     read = warc.read_pages(spark, str(tmp_path)).collect()
-    assert {r.record_id: r.complete for r in read} == {"<urn:page:1>": False, "<urn:page:2>": False}
+    assert sorted((r.page_id, r.complete) for r in read) == [(1, False), (2, False)]
 
 
 def test_url_rules(spark):
