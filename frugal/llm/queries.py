@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frugal.llm import (decontamination, language, packing, quality_model, quality_rules, simhash, tokens, toxicity,
-                        url_rules, warc)
+from frugal.llm import (byte_bpe, decontamination, language, packing, quality_model, quality_rules, repeats, simhash,
+                        tokens, toxicity, url_rules, vector_codes, warc)
 from frugal.llm.common import in_fold, labelled_sample, stored, table
 from frugal.session import fresh_path
 
@@ -111,3 +112,48 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     sample = labelled_sample(docs, table(spark, root, "labels"), "toxic", folds=3, held_out=1,
                              limit=toxicity.MOST_LABELLED)
     return _scored(docs, toxicity.toxicity_score(toxicity.fit_documents(sample)), 3, 1)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the longest one, and digests of all runs and of the text
+    with each run cut to one period.
+
+    Of equally long runs the one that starts first counts, then that of the smallest period.
+    """
+    longest = F.array_max(F.transform("found.runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("found.runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return docs.select("doc_id", repeats.run_finder()("text").alias("found")).select(
+        "doc_id", F.size("found.runs").cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("found.collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", (-F.col("longest.before")).alias("start"), "longest.length",
+        (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding as eight codes of 16 entries, with its error and that of all vectors of its label."""
+    rows = table(spark, root, "embeddings")
+    codebooks = vector_codes.fit_codebooks(rows, "embedding", "vec_id", parts=8, entries=16, rounds=6)
+    if codebooks is None:
+        return spark.createDataFrame(
+            [], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    encode = vector_codes.vector_encoder(codebooks)
+    coded = stored(
+        rows.where(vector_codes.usable("embedding", codebooks[:, 0].size))
+        .select("vec_id", "label", encode("embedding").alias("coded")).select("vec_id", "label", "coded.*"), "vector_codes")
+    # written down, so that Spark knows their size: few labels are sent to the rows, which then stay where they are
+    labels = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label_errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The number of byte-level BPE tokens of every document, with digests of the ids and of the text decoded from them."""
+    encode, decode = byte_bpe.byte_bpe(tokenizer_file("byte_bpe_50k.tiktoken"))
+    ids = table(spark, root, "documents").select("doc_id", encode("text").alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                      F.sha2(decode("ids"), 256).alias("decoded_sha256"))
