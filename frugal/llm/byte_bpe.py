@@ -15,7 +15,6 @@ import base64
 import codecs
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from frugal.llm.tokens import Memory
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_STATES = 150_000
+MOST_STATES = 100_000
 KEPT, END = -1, -2  # keys of a state beside those of its transitions
 
 
@@ -43,16 +42,18 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT) -> None:
         self.ranks, self.pieces, self.never = ranks, regex.compile(split).findall, len(ranks)
-        self.prefixes = {token[:k] for token in ranks for k in range(1, len(token))}
+        self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.prefixes = {p: p for p in {token[:k] for token in ranks for k in range(1, len(token))}}
         self.halves = {t: self._merged(t, rank) for t, rank in ranks.items() if len(t) > 1}
-        self.only_whole = {t: [ranks[t]] for t, parts in self.halves.items() if len(parts) != 2}
+        self.only_whole = {t: self.ids[t] for t, parts in self.halves.items() if len(parts) != 2}
         self.edge = lru_cache(None)(self._edge)
+        self.stay = lru_cache(1 << 16)(self._stay)
         self.words = Memory(lambda missing: list(map(self._tokens, missing)))
         self._forget()
 
     def _forget(self) -> None:
         self.states: dict[tuple, dict] = {}
-        self.start = {KEPT: [((b"",), b"")], END: []}
+        self.start = {KEPT: [((b"",), b"")], END: b""}
 
     def _merged(self, data: bytes, below: int) -> list[bytes]:
         """The parts of ``data`` after all mergers of a rank under ``below``."""
@@ -91,19 +92,20 @@ class Encoder:
             else:
                 b, b_ends = next(after)
 
-    def _step(self, state: dict, byte: int) -> tuple[dict, list[int]]:
+    def _step(self, state: dict, byte: int) -> tuple[dict, bytes]:
         """Make the transition of ``state`` for ``byte``: the next state and the ids that are certain by then.
 
         A state keeps the tokens that a text may have, of which the first is emitted already, and the bytes after them.
         For exactly one of these the last byte ends a token.
         """
-        ranks, prefixes, last = self.ranks, self.prefixes, bytes((byte,))
+        ids, prefixes, last = self.ids, self.prefixes, bytes((byte,))
         kept, whole = [], None
         for tokens, rest in state[KEPT]:
             rest += last
             if rest in prefixes:
+                rest = prefixes[rest]  # the same object in all states
                 kept.append((tokens, rest))
-            if whole is None and rest in ranks and self._stay(tokens[-1], rest):
+            if whole is None and rest in ids and self.stay(tokens[-1], rest):
                 whole = (*tokens, rest)
         kept.append((whole, b""))
         agreed = 0
@@ -116,27 +118,26 @@ class Encoder:
         key = tuple(kept)
         after = self.states.get(key)
         if after is None:
-            after = self.states[key] = {KEPT: key, END: [ranks[t] for t in whole[agreed:]]}
-        out = state[byte] = after, [ranks[t] for t in whole[1:agreed]]
+            after = self.states[key] = {KEPT: key, END: b"".join([ids[t] for t in whole[agreed:]])}
+        out = state[byte] = after, b"".join([ids[t] for t in whole[1:agreed]])
         return out
 
-    def _tokens(self, piece: str) -> list[int]:
+    def _tokens(self, piece: str) -> bytes:
         data = piece.encode()
         if data in self.only_whole:
             return self.only_whole[data]
         if len(self.states) > MOST_STATES:
             self._forget()
-        ids: list[int] = []
-        state = self.start
+        ids, state = b"", self.start
         for byte in data:
             state, certain = state.get(byte) or self._step(state, byte)
             if certain:
                 ids += certain
         return ids + state[END]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The token ids of a text.  Those of pieces met lately are remembered."""
-        return list(chain.from_iterable(self.words.of(self.pieces(text))))
+        return np.frombuffer(b"".join(self.words.of(self.pieces(text))), dtype="<i4")
 
 
 class Decoder:
@@ -166,10 +167,14 @@ class Decoder:
 
 
 @lru_cache(1)
-def _tools(ranks_file: bytes, split: str) -> tuple[Encoder, Decoder]:
-    """The transducers of this Python process, kept from task to task with what they have learnt."""
-    ranks = read_ranks(ranks_file)
-    return Encoder(ranks, split), Decoder(ranks)
+def _encoder(ranks_file: bytes, split: str) -> Encoder:
+    """The transducer of this Python process, kept from task to task with what it has learnt."""
+    return Encoder(read_ranks(ranks_file), split)
+
+
+@lru_cache(1)
+def _decoder(ranks_file: bytes) -> Decoder:
+    return Decoder(read_ranks(ranks_file))
 
 
 def byte_bpe(path: str, split: str = SPLIT):
@@ -183,13 +188,13 @@ def byte_bpe(path: str, split: str = SPLIT):
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder, _ = _tools(content, split)
+        encoder = _encoder(content, split)
         for texts in batches:
-            yield pd.Series([np.array(encoder.encode(t or ""), dtype=np.int32) for t in texts], dtype=object)
+            yield pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        _, decoder = _tools(content, split)
+        decoder = _decoder(content)
         for series in batches:
             yield pd.Series(["" if ids is None else "".join(decoder.stream(ids.tolist())) for ids in series], dtype=object)
 

@@ -168,7 +168,7 @@ def test_states_can_be_forgotten(ranks, monkeypatch):
     texts = mixed_texts()[:300]
     plain = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     encoder = byte_bpe.Encoder(ranks)
-    assert [encoder.encode(t) for t in texts] == [plain.encode_ordinary(t) for t in texts]
+    assert [encoder.encode(t).tolist() for t in texts] == [plain.encode_ordinary(t) for t in texts]
     assert len(encoder.states) < 500
 
 
