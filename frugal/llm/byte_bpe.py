@@ -21,7 +21,7 @@ import pandas as pd
 import regex
 from pyspark.sql import functions as F
 
-from frugal.llm.tokens import Memory
+from frugal.llm.tokens import BOUNDARY, OTHER_SPACE, WORD, Memory
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MOST_STATES = 100_000
@@ -34,21 +34,21 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Token ids of texts, each match of ``split`` being encoded on its own.
+    """Token ids of texts, each match of ``SPLIT`` being encoded on its own.
 
     Every token is taken to be the merger of two of lower rank; ranks from training are.  One that is not never
     comes out of merging, and only a piece that equals it becomes that token.
     """
 
-    def __init__(self, ranks: dict[bytes, int], split: str = SPLIT) -> None:
-        self.ranks, self.pieces, self.never = ranks, regex.compile(split).findall, len(ranks)
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks, self.pieces, self.never = ranks, regex.compile(SPLIT).findall, len(ranks)
         self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.prefixes = {p: p for p in {token[:k] for token in ranks for k in range(1, len(token))}}
-        self.halves = {t: self._merged(t, rank) for t, rank in ranks.items() if len(t) > 1}
+        self.halves = {t: tuple(self._merged(t, rank)) for t, rank in ranks.items() if len(t) > 1}
         self.only_whole = {t: self.ids[t] for t, parts in self.halves.items() if len(parts) != 2}
         self.edge = lru_cache(None)(self._edge)
         self.stay = lru_cache(1 << 16)(self._stay)
-        self.words = Memory(lambda missing: list(map(self._tokens, missing)))
+        self.words = Memory(lambda words: [b"".join(map(self._tokens, self.pieces(w))) for w in words])
         self._forget()
 
     def _forget(self) -> None:
@@ -136,8 +136,13 @@ class Encoder:
         return ids + state[END]
 
     def encode(self, text: str) -> np.ndarray:
-        """The token ids of a text.  Those of pieces met lately are remembered."""
-        return np.frombuffer(b"".join(self.words.of(self.pieces(text))), dtype="<i4")
+        """The token ids of a text.
+
+        It is first cut where white space follows another character, as no match of ``SPLIT`` goes on there, and
+        the ids of the parts met lately are remembered.
+        """
+        words = BOUNDARY.split(text) if OTHER_SPACE.search(text) else WORD.findall(text)
+        return np.frombuffer(b"".join(self.words.of(words)), dtype="<i4")
 
 
 class Decoder:
@@ -165,11 +170,14 @@ class Decoder:
             yield text
         yield state[END]
 
+    def text(self, ids: np.ndarray) -> str:
+        return "".join(self.stream(ids.tolist()))
+
 
 @lru_cache(1)
-def _encoder(ranks_file: bytes, split: str) -> Encoder:
+def _encoder(ranks_file: bytes) -> Encoder:
     """The transducer of this Python process, kept from task to task with what it has learnt."""
-    return Encoder(read_ranks(ranks_file), split)
+    return Encoder(read_ranks(ranks_file))
 
 
 @lru_cache(1)
@@ -177,25 +185,47 @@ def _decoder(ranks_file: bytes) -> Decoder:
     return Decoder(read_ranks(ranks_file))
 
 
-def byte_bpe(path: str, split: str = SPLIT):
-    """Two functions of a column, for the tokens in the rank file at ``path``: token ids of texts, and texts of ids.
+def _content(path: str) -> bytes:
+    with open(path, "rb") as f:
+        return f.read()
+
 
-    No special tokens are added or looked for.  A null text is empty and so has no ids; null or no ids are an
-    empty text.
+def text_encoder(path: str):
+    """A function of a text column that gives its token ids, by the rank file at ``path``.
+
+    No special tokens are added or looked for.  A null text is empty and so has no ids.
     """
-    with open(path, "rb") as f:
-        content = f.read()
+    ranks = _content(path)
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(content, split)
         for texts in batches:
-            yield pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
+            yield pd.Series([_encoder(ranks).encode(t or "") for t in texts], dtype=object)
+
+    return encode
+
+
+def text_decoder(path: str):
+    """A function of a column of token ids that gives their text; null or no ids are an empty one."""
+    ranks = _content(path)
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = _decoder(content)
         for series in batches:
-            yield pd.Series(["" if ids is None else "".join(decoder.stream(ids.tolist())) for ids in series], dtype=object)
+            yield pd.Series(["" if ids is None else _decoder(ranks).text(ids) for ids in series], dtype=object)
+
+    return decode
+
+
+def round_trip(path: str):
+    """Both at once, in one Python process: ``ids`` as of :func:`text_encoder`, and ``decoded``, the text made of them."""
+    ranks = _content(path)
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            ids = [_encoder(ranks).encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series([_decoder(ranks).text(i) for i in ids], dtype=object)})
 
-    return encode, decode
+    return both

@@ -152,8 +152,8 @@ def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """The number of byte-level BPE tokens of every document, with digests of the ids and of the text decoded from them."""
-    encode, decode = byte_bpe.byte_bpe(tokenizer_file("byte_bpe_50k.tiktoken"))
-    ids = table(spark, root, "documents").select("doc_id", encode("text").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                      F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+    coded = byte_bpe.round_trip(tokenizer_file("byte_bpe_50k.tiktoken"))("text")
+    return table(spark, root, "documents").select("doc_id", coded.alias("coded")).select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))

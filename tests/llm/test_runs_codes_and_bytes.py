@@ -156,11 +156,13 @@ def mixed_texts() -> list[str]:
 def test_tokens_equal_the_tokenizer(spark, rank_file, ranks):
     texts = mixed_texts()
     plain = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
-    encode, decode = byte_bpe.byte_bpe(rank_file)
+    encode, decode = byte_bpe.text_encoder(rank_file), byte_bpe.text_decoder(rank_file)
+    both = byte_bpe.round_trip(rank_file)
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate([*texts, None])], "doc_id long, text string, ids int")
     found = docs.select("doc_id", encode("text").alias("tokens")).select("doc_id", "tokens", decode("tokens").alias("back"))
-    assert {r.doc_id: (r.tokens, r.back) for r in found.collect()} == {
-        k: (plain.encode_ordinary(t), t) for k, t in enumerate([*texts, ""])}
+    expected = {k: (plain.encode_ordinary(t), t) for k, t in enumerate([*texts, ""])}
+    assert {r.doc_id: (r.tokens, r.back) for r in found.collect()} == expected
+    assert {r.doc_id: tuple(r.both) for r in docs.select("doc_id", both("text").alias("both")).collect()} == expected
 
 
 def test_states_can_be_forgotten(ranks, monkeypatch):
