@@ -11,7 +11,8 @@ Keys match under their column's collation.  Neither merge deletes.
 
 ``merge_into`` writes the whole merged table.  ``append_changes`` writes only the inserted and changed
 rows, with their run time, next to those of earlier runs; ``current_rows`` reads the latest row of each
-key.  A run then costs what has changed, and a full refresh merges the files.
+key.  When what was appended has grown to a stated share of the table, it can be folded into one current row
+for each key.  A run then reads about as much as the current table and writes what has changed.
 
 Physical plan.  A daily source is usually small next to the target: a left join streams the target once,
 and an anti join against the target's keys alone finds new rows.  Spark broadcasts the source if its size
@@ -145,10 +146,12 @@ def current_rows(table: ParquetTable, keys: list[str], audit_col: str) -> DataFr
 
 
 def append_changes(table: ParquetTable, source: DataFrame, spec: MergeSpec, props: dict | None = None,
-                   unique_source: bool = False) -> None:
+                   unique_source: bool = False, fold_at: float | None = None) -> None:
     """A change-aware merge that appends the inserted and changed rows, stamped with the run time.
 
-    Of the rows written before, only those of the source's keys are compared.
+    Of the rows written before, only those of the source's keys are compared.  With ``fold_at``, once the rows
+    appended since the table was last folded take more than that many times the bytes it had then, all are folded
+    into one current row for each key.
     """
     if not unique_source:
         validate_keys(source, spec.keys)
@@ -160,3 +163,12 @@ def append_changes(table: ParquetTable, source: DataFrame, spec: MergeSpec, prop
     rows = s.join(t, spec.keys, "left").where(F.col("t").isNull() | change).select(
         *spec.keys, "s.*", _stamp(spec, written.schema[spec.audit_col].dataType).alias(spec.audit_col))
     table.append(rows.select(*written.columns), props)
+    if fold_at is None:
+        return
+    size = sum(size for _, size in table.stored_sizes().values())
+    folded = table.props().get("folded_bytes")
+    if folded is None:
+        table.set_props({"folded_bytes": size})  # the first run's rows have nothing to be folded with
+    elif size > (1 + fold_at) * folded:
+        table.overwrite(current_rows(table, spec.keys, spec.audit_col).select(*written.columns))
+        table.set_props({"folded_bytes": sum(size for _, size in table.stored_sizes().values())})

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from frugal.functions.compare import row_differs
 from frugal.functions.timeparts import at_time, hours_between
 from frugal.operators.latest import latest_per_key
 from frugal.operators.merge import MergeSpec, append_changes, current_rows, merge_into, validate_keys
+from frugal.operators.quality import DeclaredColumn, failed_rules, load_contract
 from frugal.session import fresh_path
 from frugal.sources.parquet_table import ParquetTable
 from frugal.sources.raw import ACCOUNT_KEY, ACCOUNT_VALUE_COLUMNS, read_raw
@@ -110,6 +114,8 @@ def run_times(clean: DataFrame) -> DataFrame:
 # The maintained account table (dim_accounts): daily merges and their one-pass rebuild.
 
 DIM_COLUMNS = [*ACCOUNT_COLUMNS, "updated_at"]
+DIM_NODE = "model.finance.dim_accounts"
+FOLD_AT = 0.5  # changes are folded into the account table once they take half as much room as it
 
 
 def clean_extract_table(spark: SparkSession, root: str) -> ParquetTable:
@@ -137,7 +143,7 @@ def replay_account_merges(spark: SparkSession, root: str, when_changed: bool,
     # Every run's source is checked for null or duplicate keys before the first write, in one pass.
     validate_keys(extracts, ["extract_date", ACCOUNT_KEY])
     dates = [str(r["extract_date"]) for r in extracts.select("extract_date").distinct().collect()]
-    merge_run = append_changes if when_changed else merge_into
+    merge_run = partial(append_changes, fold_at=FOLD_AT) if when_changed else merge_into
     for d in sorted(dates):
         run_ts = f"{d} 06:00:00"
         if done is not None and run_ts <= done:
@@ -160,6 +166,64 @@ def accounts_merge_when_changed(spark: SparkSession, root: str) -> DataFrame:
     return current_rows(table, [ACCOUNT_KEY], "updated_at").select(*DIM_COLUMNS)
 
 
+# ---------------------------------------------------------------------------------------------
+# The account table behind its contract.
+
+@dataclass
+class GatedAccounts:
+    """The tables of the gated merge: accepted rows, rows held back, and which accounts are held back now."""
+    accepted: ParquetTable
+    quarantine: ParquetTable
+    holds: ParquetTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> GatedAccounts:
+        return cls(*[ParquetTable(spark, f"{folder}/{name}") for name in ("dim_accounts", "quarantine", "holds")])
+
+    def merge(self, source: DataFrame, contract: list[DeclaredColumn], run_ts: str) -> None:
+        """One run: rows of ``source`` that break a rule go to the quarantine, the others are merged.
+
+        An account whose row is held back keeps its last accepted values.  ``source`` has one row for each
+        account.  Of the three tables that of accepted rows is written last; a run that stopped before is repeated, and
+        its quarantined rows are not written twice.
+        """
+        set_by_merge = "updated_at"
+        broken = failed_rules([c for c in contract if c.column_name != set_by_merge])
+        checked = source.withColumn("broken_rules", broken)
+        held = F.size("broken_rules") > 0
+        spec = MergeSpec(keys=[ACCOUNT_KEY], when_changed=True, audit_col=set_by_merge, run_ts=run_ts)
+        done = {"last_run": run_ts}
+        if self.quarantine.props().get("last_run", "") < run_ts:
+            self.quarantine.append(checked.where(held).withColumn("run_at", F.lit(run_ts).cast("timestamp_ntz")), done)
+        if self.holds.props().get("last_run", "") < run_ts:
+            append_changes(self.holds, checked.select(ACCOUNT_KEY, held.alias("is_held")), spec, done, unique_source=True, fold_at=FOLD_AT)
+        append_changes(self.accepted, checked.where(~held).drop("broken_rules"), spec, done, unique_source=True, fold_at=FOLD_AT)
+
+    def read(self) -> DataFrame:
+        """The account table with ``held_since``: when the rows held back since the last accepted one began."""
+        holds = current_rows(self.holds, [ACCOUNT_KEY], "updated_at").where("is_held").select(
+            ACCOUNT_KEY, F.col("updated_at").alias("held_since"))
+        return current_rows(self.accepted, [ACCOUNT_KEY], "updated_at").select(*DIM_COLUMNS).join(holds, ACCOUNT_KEY, "left")
+
+
+def accounts_gated_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The account table maintained by daily change-aware merges that let only rows keeping the contract through.
+
+    A rerun in the same ``folder`` resumes after the last completed run.
+    """
+    tables = GatedAccounts.at(spark, folder or fresh_path(spark, "gated_accounts"))
+    contract = load_contract(read_raw(spark, root, "contract_columns"), DIM_NODE)
+    clean = clean_extract_table(spark, root)
+    extracts = clean.read().select("extract_date", *ACCOUNT_COLUMNS)
+    validate_keys(extracts, ["extract_date", ACCOUNT_KEY])
+    done = tables.accepted.props().get("last_run", "")
+    for run_ts in sorted(f"{day} 06:00:00" for day in clean.partition_values()):
+        if run_ts > done:
+            tables.merge(extracts.where(F.col("extract_date") == F.lit(run_ts[:10]).cast("date")).drop("extract_date"),
+                         contract, run_ts)
+    return tables.read()
+
+
 def rebuild_dim_accounts(clean: DataFrame, when_changed: bool = True) -> DataFrame:
     """The state the daily merges reach after the last extract, computed in one pass.
 

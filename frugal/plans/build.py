@@ -6,8 +6,9 @@ post-hook jobs carry ``resource_type='hook'`` and their parent's ``model_name``.
 those labels back from the event log.  Jobs that belong to no node carry ``resource_type='operation'``.  At
 the end, the run's results are uploaded to the run log.
 
-A model's new rows are checked against its contract before anything is written: if they break it, the node
-fails and the table stays as it was.
+New rows are checked against their model's contract before anything is written.  Account rows that break it go to a
+quarantine and their accounts keep the last accepted values; a ledger row that breaks it fails its node, and the
+table stays as it was.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 
 from frugal.operators import quality as Q
 from frugal.operators.incremental import merge_changed_partitions, repair_candidates, self_repair_run
-from frugal.operators.merge import MergeSpec, merge_into
 from frugal.operators.run_log import RunLog
 from frugal.operators.snapshot import OPEN_PARTITION, history_from_runs, snapshot_into
 from frugal.plans import accounts as A
@@ -104,7 +104,7 @@ def _build(spark: SparkSession, root: str, run_id: str, run_date: str | None, en
     clean_before = A.ingest_accounts(extracts.where(F.col("extract_date") < F.lit(run_date).cast("date")))
     today = A.ingest_accounts(extracts.where(F.col("extract_date") == F.lit(run_date).cast("date"))) \
         .select(*A.ACCOUNT_COLUMNS)
-    dim = ParquetTable(spark, f"{base}/dim_accounts")
+    accounts = A.GatedAccounts.at(spark, f"{base}/accounts")
     snap = H.snapshot_table(spark, f"{base}/snap_accounts")
     fact = ParquetTable(spark, f"{base}/fct_ledger_entries", partition_col=BOOKING_MONTH)
     lines = read_raw(spark, root, "csv_lines")
@@ -115,11 +115,13 @@ def _build(spark: SparkSession, root: str, run_id: str, run_date: str | None, en
         return table.read().count()
 
     def merge_dim():
-        dim.overwrite(A.rebuild_dim_accounts(clean_before, when_changed=True))
-        Q.require_contract(today.withColumn("updated_at", F.lit(run_ts).cast("timestamp_ntz")), contract(DIM_NODE))
-        merge_into(dim, today, MergeSpec(keys=[A.ACCOUNT_KEY], when_changed=True, audit_col="updated_at",
-                                         run_ts=run_ts))
-        return dim.read().count()
+        rules = Q.failed_rules([c for c in contract(DIM_NODE) if c.column_name != "updated_at"])
+        accounts.accepted.overwrite(A.rebuild_dim_accounts(clean_before.where(F.size(rules) == 0), when_changed=True))
+        accounts.merge(today, contract(DIM_NODE), run_ts)
+        return dim().count()
+
+    def dim():
+        return accounts.read().select(*A.DIM_COLUMNS)
 
     def snapshot():
         rows = clean_before.select(*A.ACCOUNT_COLUMNS, F.make_timestamp_ntz(
@@ -146,13 +148,13 @@ def _build(spark: SparkSession, root: str, run_id: str, run_date: str | None, en
         return fact.read().count()
 
     def data_test(test: tuple[str, str, str, str]):
-        models = {"dim_accounts": dim.read(), "fct_ledger_entries": fact.read()}
+        models = {"dim_accounts": dim(), "fct_ledger_entries": fact.read()}
         return summarised(stored_failures(spark, root, models, [test]), [test]).first()["failures"]
 
     for file in csv_text.DECLARED_FILES:
         step(f"seed.finance.{_stem(file)}", "seed", lambda: load_file(file))
     step("model.finance.dim_accounts", "model", merge_dim)
-    hook("dim_accounts", lambda: dim.read().agg(F.count(F.lit(1))).collect())
+    hook("dim_accounts", lambda: dim().agg(F.count(F.lit(1))).collect())
     step("snapshot.finance.snap_accounts", "snapshot", snapshot)
     step("model.finance.fct_ledger_entries", "model", repair_fact)
     hook("fct_ledger_entries", lambda: fact.read().groupBy(F.to_date("booked_at")).count().collect())

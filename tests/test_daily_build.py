@@ -1,4 +1,4 @@
-"""The daily build: what it runs, and a contract that keeps a model's table as it was."""
+"""The daily build: what it runs, and what contracts keep out of its tables."""
 
 from __future__ import annotations
 
@@ -12,14 +12,14 @@ from frugal.session import fresh_path
 from frugal.sources.parquet_table import ParquetTable
 
 
-def test_a_broken_contract_leaves_the_old_table_in_place(spark, sf0001, tmp_path):
+def test_rows_that_break_a_contract_stay_out(spark, sf0001, tmp_path):
     for name in os.listdir(sf0001):
         if name != "contract_columns.parquet":
             os.symlink(os.path.join(sf0001, name), tmp_path / name)
-    # Made-up contracts: no credit limit is high enough for the accounts, and any ledger entry is accepted.
+    # Made-up contracts: no credit limit is high enough, so that only accounts without one pass, and no amount either.
     rules = spark.read.parquet(f"{sf0001}/contract_columns.parquet")
     is_ledger = F.col("node_id").endswith("fct_ledger_entries")
-    rules.withColumn("min_value", F.when(F.col("column_name") == "credit_limit", 1e15)) \
+    rules.withColumn("min_value", F.when(F.col("column_name").isin("credit_limit", "amount"), 1e15)) \
         .withColumn("accepted_values", F.when(~is_ledger, F.col("accepted_values"))) \
         .withColumn("not_null", F.col("not_null") & ~is_ledger).write.parquet(f"{tmp_path}/contract_columns.parquet")
     folder = fresh_path(spark, "build_test")
@@ -27,10 +27,13 @@ def test_a_broken_contract_leaves_the_old_table_in_place(spark, sf0001, tmp_path
     delivered = spark.read.parquet(f"{sf0001}/ledger_entries.parquet").agg(F.max("delivered_at")).first()[0]
     run_date = (delivered + dt.timedelta(hours=18)).date()
     nodes = {r["node_id"]: r for r in daily_build(spark, str(tmp_path), str(run_date), folder=folder).collect()}
-    newest = {name: ParquetTable(spark, f"{folder}/{name}").read().agg(F.max(stamp)).first()[0].date()
-              for name, stamp in (("dim_accounts", "updated_at"), ("fct_ledger_entries", "written_at"))}
-    assert nodes["model.finance.dim_accounts"]["status"] == "error" and newest["dim_accounts"] < run_date
-    assert nodes["model.finance.fct_ledger_entries"]["status"] == "success" and newest["fct_ledger_entries"] == run_date
+    accepted = ParquetTable(spark, f"{folder}/accounts/dim_accounts").read()
+    assert nodes["model.finance.dim_accounts"]["status"] == "success" and not accepted.isEmpty()
+    assert accepted.where("credit_limit is not null").isEmpty()
+    assert not ParquetTable(spark, f"{folder}/accounts/quarantine").read().isEmpty()
+    fact = ParquetTable(spark, f"{folder}/fct_ledger_entries").read()
+    assert nodes["model.finance.fct_ledger_entries"]["status"] == "error"
+    assert fact.agg(F.max("written_at")).first()[0].date() < run_date
     assert {n for n in nodes if n.startswith("seed.")} == {
         f"seed.finance.{f}" for f in ("currency_rates", "country_regions", "country_regions_v2", "segment_labels")}
     tests = {r["status"] for n, r in nodes.items() if n.startswith("test.")}
