@@ -17,12 +17,13 @@ import contextlib
 import json
 import time
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frugal.operators import quality as Q
-from frugal.operators.incremental import merge_changed_partitions, repair_candidates, self_repair_run
+from frugal.operators.incremental import self_repair_run
 from frugal.operators.run_log import RunLog
 from frugal.operators.snapshot import OPEN_PARTITION, history_from_runs, snapshot_into
 from frugal.plans import accounts as A
@@ -136,15 +137,19 @@ def _build(spark: SparkSession, root: str, run_id: str, run_date: str | None, en
     def repair_fact():
         raw = read_raw(spark, root, "ledger_entries")
         prev = f"{_previous_day(run_date)} 06:00:00"
-        month = F.date_format("booked_at", "yyyy-MM")
-        self_repair_run(fact, LR.latest_before(raw, prev), LEDGER_KEY, "booked_at", "3 DAYS", LEDGER_COMPARED,
-                        "written_at", prev, BOOKING_MONTH, month)
-        # what this run may write is stored, so that it is checked and merged from one computation
-        delta = ParquetTable(spark, f"{base}/fct_ledger_entries_delta")
-        delta.overwrite(repair_candidates(fact.read(), LR.latest_before(raw, run_ts), LEDGER_KEY, "booked_at", "3 DAYS")
-                        .withColumn("written_at", F.lit(run_ts).cast("timestamp_ntz")))
-        merge_changed_partitions(fact, Q.require_contract(delta.read(), contract(FACT_NODE)), LEDGER_KEY,
-                                 LEDGER_COMPARED, BOOKING_MONTH, month)
+        repair = partial(self_repair_run, fact, key=LEDGER_KEY, time_col="booked_at", lookback="3 DAYS", compare=LEDGER_COMPARED,
+                         audit_col="written_at", partition_col=BOOKING_MONTH, partition_of=F.date_format("booked_at", "yyyy-MM"))
+        before = LR.latest_before(raw, prev)
+        repair(before, run_ts=prev)
+
+        def checked(rows: DataFrame) -> DataFrame:
+            """The rows that this run may write, stored, so that they are checked and merged from one computation."""
+            delta = ParquetTable(spark, f"{base}/fct_ledger_entries_delta")
+            delta.overwrite(rows)
+            return Q.require_contract(delta.read(), contract(FACT_NODE))
+
+        new = raw.where(F.col("delivered_at") >= F.lit(prev).cast("timestamp_ntz"))
+        repair(LR.latest_before(new, run_ts), delivered_before=before, run_ts=run_ts, check=checked)
         return fact.read().count()
 
     def data_test(test: tuple[str, str, str, str]):
