@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frugal.functions.timeparts import at_time
@@ -37,14 +37,6 @@ def replay_snapshots(spark: SparkSession, root: str, table: ParquetTable | None
     return table
 
 
-def snapshot_schema(current: DataFrame):
-    from pyspark.sql import types as T
-    fields = {f.name: f for f in current.schema.fields}
-    ts = T.TimestampNTZType()
-    return T.StructType([fields[ACCOUNT_KEY], T.StructField(VALID_FROM, ts), T.StructField(VALID_TO, ts),
-                         *[fields[c] for c in ACCOUNT_VALUE_COLUMNS]])
-
-
 def account_snapshot_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Type 2 history of accounts maintained by one snapshot run per daily extract."""
     return replay_snapshots(spark, root).read().select(*HISTORY_COLUMNS)
@@ -62,6 +54,51 @@ def account_history(spark: SparkSession, root: str) -> DataFrame:
     return history_from_runs(rows, [ACCOUNT_KEY], ACCOUNT_VALUE_COLUMNS, "as_of").select(*HISTORY_COLUMNS)
 
 
+# ---------------------------------------------------------------------------------------------
+# Extracts that arrive in any order.
+
+def loading_order(clean: DataFrame) -> list[str]:
+    """The extract dates as they are loaded: full extracts first, then the late ones, each by date."""
+    days = clean.groupBy("extract_date").agg(F.max(F.col("extract_kind").eqNullSafe("full")).alias("full")).collect()
+    return [str(d) for _, d in sorted((not r["full"], r["extract_date"]) for r in days)]
+
+
+def load_extract(log: ParquetTable, loaded: DataFrame, late: DataFrame, load_no: int) -> None:
+    """Bring the history up to date with one more extract, whatever its date.
+
+    ``log`` tells which versions each load added (``change`` 1) and took away (-1); the history is what they add up to.
+    Only accounts in ``late`` can change.  Their versions are made again from ``loaded``, all rows with their
+    ``as_of`` including the late ones, and what differs from the history is appended.
+    """
+    codes = late.select(ACCOUNT_KEY)
+    after = history_from_runs(loaded.join(codes, ACCOUNT_KEY, "left_semi"), [ACCOUNT_KEY], ACCOUNT_VALUE_COLUMNS, "as_of") \
+        .select(*HISTORY_COLUMNS, F.lit(1).alias("change"))
+    if log.exists():
+        before = log.read().join(codes, ACCOUNT_KEY, "left_semi")
+        after = after.unionByName(before.select(*HISTORY_COLUMNS, (-F.col("change")).alias("change")))
+    changes = after.groupBy(*HISTORY_COLUMNS).agg(F.sum("change").cast("int").alias("change")).where("change <> 0")
+    log.append(changes.withColumn("load_no", F.lit(load_no)), {"last_load": load_no})
+
+
+def account_history_backfill(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every version that the account history ever held while extracts were loaded out of order, and during which loads.
+
+    A rerun in the same ``folder`` resumes after the last load.
+    """
+    clean = clean_extract_table(spark, root).read()
+    rows = clean.select(*ACCOUNT_COLUMNS, "extract_date", at_time(F.col("extract_date")).alias("as_of"))
+    log = ParquetTable(spark, folder or fresh_path(spark, "account_history_log"))
+    order = loading_order(clean)
+    for load_no in range(log.props().get("last_load", 0) + 1, len(order) + 1):
+        days = [F.lit(d).cast("date") for d in order[:load_no]]
+        load_extract(log, rows.where(F.col("extract_date").isin(days)).drop("extract_date"),
+                     rows.where(F.col("extract_date") == days[-1]), load_no)
+    # a version is added and taken away in turn
+    next_change = F.lead("load_no").over(Window.partitionBy(*HISTORY_COLUMNS).orderBy("load_no"))
+    return log.read().withColumn("last_load", next_change - 1).where("change = 1").select(
+        *HISTORY_COLUMNS, F.col("load_no").alias("first_load"), "last_load")
+
+
 def account_as_of(spark: SparkSession, root: str, instant: str = "2024-04-01 00:00:00") -> DataFrame:
     """Each account as the snapshot held it at ``instant``."""
     t = F.lit(instant).cast("timestamp_ntz")
@@ -73,7 +110,6 @@ def account_as_of(spark: SparkSession, root: str, instant: str = "2024-04-01 00:
 
 def account_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Every text attribute change between consecutive versions, flagging case-only edits."""
-    from pyspark.sql import Window
     h = account_history(spark, root)
     w = Window.partitionBy(ACCOUNT_KEY).orderBy(VALID_FROM)
     paired = h.select(ACCOUNT_KEY, F.col(VALID_FROM).alias("changed_at"),
