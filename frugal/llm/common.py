@@ -32,12 +32,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, *, folds: in
     """Up to ``limit`` labelled documents outside the held-out fold, as ``(doc_id, text, label)``.
 
     The documents are those whose ids hash lowest, so that the choice repeats and follows no order of
-    the tables.  A document labelled both ways is left out.  At most ``limit`` ids are broadcast.
+    the tables.  A document labelled both ways is left out, and labels of documents that are not in ``docs`` take no
+    room.  Of several rows with one id, one with the least text counts.  At most ``limit`` ids are broadcast.
     """
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~in_fold("doc_id", folds, held_out))
         .groupBy("doc_id").agg(F.min(label).cast("int").alias("label"), F.max(label).cast("int").alias("other"))
-        .where("label = other").select("doc_id", "label")
+        .where("label = other").select("doc_id", "label").join(docs.select("doc_id"), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label")))

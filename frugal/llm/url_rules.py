@@ -1,7 +1,7 @@
 """Allow and block lists for URLs, as host suffixes with path prefixes.
 
 Each URL is expanded into the expressions a rule could have for it.  They are joined with the rules on a
-short prefix of their SHA-256, then on the whole digest, and the longest rule decides.  URLs are judged once
+short prefix of their SHA-256, the whole digests are compared, and the longest rule decides.  URLs are judged once
 however often they occur.
 """
 
@@ -29,25 +29,28 @@ def deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``rules`` has host, path and verdict (``allow`` or ``block``).  A rule fits its host and its subdomains if
     the path starts with the rule's.  The longest rule wins; of equally long ones that with the longer host,
-    then the blocking one.  Paths are cut at the lengths that rules have, which URL lengths bound.
+    then the blocking one.  Hosts are cut to as many labels, and paths to as many characters, as some rule has, so
+that a host of very many labels costs no more than another.
     """
     expression = F.concat("host", "path")
-    known = rules.dropna(subset=["host", "path", "verdict"]).select(
-        expression.alias("rule"), F.length("host").alias("host_length"), "verdict", F.sha2(expression, 256).alias("digest"))
-    lengths = [r[0] for r in rules.select(F.length("path")).distinct().dropna().collect()]
-    hosts = F.expr("transform(sequence(1, size(labels)), i -> array_join(slice(labels, i, size(labels)), '.'))")
-    paths = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path"))
+    known = rules.dropna(subset=["host", "path", "verdict"])
+    labels = lambda host: F.size(F.split(host, r"\."))
+    cuts = lambda size: F.array(*[F.lit(r[0]) for r in known.select(size).distinct().collect()]).cast("array<int>")
+    rules_by_prefix = (
+        known.select(F.sha2(expression, 256).alias("digest"), expression.alias("rule"), F.length("host").alias("host_length"), "verdict")
+        .groupBy(F.substring("digest", 1, PREFIX_DIGITS).alias("short")).agg(F.collect_set(F.struct("*")).alias("rules")))
     expanded = (
-        urls.select("host", "path").distinct().withColumn("labels", F.split("host", r"\."))
-        .select("host", "path", F.explode(hosts).alias("suffix"), paths.alias("cuts"))
-        .select("host", "path", "suffix", F.explode("cuts").alias("cut"))
+        urls.select("host", "path").distinct()
+        .withColumn("labels", F.explode(F.filter(cuts(labels("host")), lambda n: n <= labels("host"))))
+        .withColumn("cut", F.explode(F.filter(cuts(F.length("path")), lambda n: n <= F.length("path"))))
+        .withColumn("suffix", F.expr("substring_index(host, '.', -labels)"))
         .select("host", "path", F.sha2(F.concat("suffix", F.expr("left(path, cut)")), 256).alias("digest"),
                 F.length("suffix").alias("host_length"))
     )
-    short = lambda df: df.withColumn("short", F.substring("digest", 1, PREFIX_DIGITS))
-    left, right = short(expanded).alias("u"), short(known).alias("r")
-    fits = left.join(right, F.expr("u.short = r.short and u.digest = r.digest and u.host_length = r.host_length"))
-    best = F.struct(F.length("rule"), "r.host_length", F.col("verdict") == "block", "rule", "verdict")
+    near = expanded.withColumn("short", F.substring("digest", 1, PREFIX_DIGITS)).join(rules_by_prefix, "short")
+    fits = near.select("host", "path", F.explode(F.filter("rules", lambda r: (r["digest"] == F.col("digest")) & (
+        r["host_length"] == F.col("host_length")))).alias("r")).select("host", "path", "r.*")
+    best = F.struct(F.length("rule"), "host_length", F.col("verdict") == "block", "rule", "verdict")
     return (fits.groupBy("host", "path").agg(F.max(best).alias("best"))
             .select("host", "path", "best.rule", "best.verdict"))
 

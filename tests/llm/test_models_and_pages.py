@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 from math import comb
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frugal.llm import language, quality_model, quality_rules, queries, toxicity, url_rules, warc
+from frugal.llm.common import labelled_sample
 from frugal.session import fresh_path
 
 PAGES = [
@@ -150,3 +152,19 @@ def test_toxicity_finds_words_it_was_taught(spark, invented):
     assert np.mean([(r[0] >= 0.5) == r[1] for r in held.select(score("text"), "label").collect()]) > 0.9
     alone = toxicity.fit_documents(train.where(F.col("label") == 0))
     assert not alone.weight.any()
+
+
+def test_a_host_of_many_labels(spark):
+    rules = spark.createDataFrame([("b.org", "/", "block"), ("org", "/x/", "allow")], "host string, path string, verdict string")
+    hosts = ["a." * 40_000 + "b.org", "b.org", "org", "a.xb.org", "." * 40_000]
+    pages = spark.createDataFrame([(k, f"http://{h}/x/") for k, h in enumerate(hosts)], "page_id long, url string")
+    start = time.time()
+    found = {r.page_id: r.rule for r in url_rules.judge_urls(pages, rules).collect()}
+    assert found == {0: "b.org/", 1: "b.org/", 2: "org/x/", 3: "org/x/", 4: None} and time.time() - start < 20
+
+
+def test_labels_of_other_documents_take_no_room(spark):
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(40)] * 2 + [(None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(2000)], "doc_id long, quality int")
+    sample = labelled_sample(docs, labels, "quality", folds=4, held_out=2, limit=25).collect()
+    assert len(sample) == len({r.doc_id for r in sample}) == 25 and all(r.label == r.doc_id % 2 and r.text == f"text {r.doc_id}" for r in sample)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -162,3 +163,50 @@ def test_benchmark_passages(spark):
     assert {r.doc_id for r in decontamination.keep_clean(docs, benchmark).collect()} == {3, 4, 5, 6, 8}
     assert decontamination.contamination(docs, benchmark.limit(0)).count() == 0
     assert decontamination.keep_clean(docs, benchmark.where(F.lit(False))).count() == len(rows)
+
+
+def test_parts_of_long_items_and_short_items(spark):
+    rng = random.Random(11)
+    words = invented(rng, 120).split()
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, "forty-two miles"), (3, "-" * 70), (4, " \n" * 30)], "item_id long, text string")
+    rows = [(1, "so " + "  ".join(words[33:93]) + " it goes"), (2, " ".join(words[:30])), (3, "It is Forty-two\nmiles."), (4, "forty-two milestones"),
+            (5, "-" * 500), (6, " ".join(words))]
+    found = decontamination.contamination(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 1, 0), (3, 2, 0), (6, 1, 0)]
+    spans = {r.doc_id: dict(rows)[r.doc_id][r.start:r.end] for r in found}
+    assert spans[3] == "Forty-two\nmiles" and spans[6] == " ".join(words) and len(spans[1].split()) >= 50
+
+
+def test_repeated_text_does_not_stall():
+    passage = "def f(x):" + " " * 60 + "return x" + "=" * 60 + "and some more words to tell it from others"
+    index = decontamination.Index.of([(1, passage)], 0.05)
+    there = index.filter()
+    for text in (" " * 100_000, "=" * 100_000, "= " * 50_000, "return x=" * 10_000):
+        start = time.process_time()
+        assert index.find(text, there) == []
+        assert time.process_time() - start < 1
+    assert [m[0] for m in index.find("=" * 1000 + " " + passage.upper(), there)] == [1]
+
+
+def test_passages_equal_a_plain_search():
+    """Every text that holds a passage within the allowed edits, and no other."""
+    def least_edits(passage: str, text: str) -> int:
+        line = [0] * (len(text) + 1)
+        for k, a in enumerate(passage, 1):
+            line, before = [k], line
+            for j, b in enumerate(text, 1):
+                line.append(min(before[j - 1] + (a != b), before[j] + 1, line[-1] + 1))
+        return min(line)
+
+    rng = random.Random(12)
+    for _ in range(60):
+        letters = rng.choice(["ab", "abcdefgh"])
+        passage = "".join(rng.choice(letters) for _ in range(rng.randint(24, 90)))
+        index = decontamination.Index.of([(1, passage)], 0.05)
+        changed = list(passage)
+        for _ in range(rng.randint(0, 6)):
+            at = rng.randrange(len(changed))
+            changed[at:at + rng.choice([0, 1])] = rng.choice(["", "x", "a"])
+        text = "".join(rng.choice(letters) for _ in range(30)) + "".join(changed) + "".join(rng.choice(letters) for _ in range(30))
+        found, least = index.find(text, index.filter()), least_edits(passage, text)
+        assert bool(found) == (least <= index.edits[0]) and all(m[3] == least for m in found[:1])
