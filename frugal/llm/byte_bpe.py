@@ -15,6 +15,7 @@ import base64
 import codecs
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from frugal.llm.tokens import BOUNDARY, OTHER_SPACE, WORD, Memory
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_STATES = 100_000
+MOST_STATES = 200_000
+MATCHES, WORDS = 200_000, 50_000  # remembered, in each of two generations
+AT_ONCE = 500  # texts that are given back together
 KEPT, END = -1, -2  # keys of a state beside those of its transitions
 
 
@@ -48,7 +51,8 @@ class Encoder:
         self.only_whole = {t: self.ids[t] for t, parts in self.halves.items() if len(parts) != 2}
         self.edge = lru_cache(None)(self._edge)
         self.stay = lru_cache(1 << 16)(self._stay)
-        self.words = Memory(lambda words: [b"".join(map(self._tokens, self.pieces(w))) for w in words])
+        self.matches = Memory(lambda matches: list(map(self._tokens, matches)), MATCHES)
+        self.words = Memory(self._words, WORDS)
         self._forget()
 
     def _forget(self) -> None:
@@ -135,11 +139,16 @@ class Encoder:
                 ids += certain
         return ids + state[END]
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        pieces = [self.pieces(word) for word in words]
+        ids = iter(self.matches.of(list(chain.from_iterable(pieces))))
+        return [b"".join(islice(ids, len(p))) for p in pieces]
+
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text.
 
         It is first cut where white space follows another character, as no match of ``SPLIT`` goes on there, and
-        the ids of the parts met lately are remembered.
+        the ids of the parts, and of the matches in them, met lately are remembered.
         """
         words = BOUNDARY.split(text) if OTHER_SPACE.search(text) else WORD.findall(text)
         return np.frombuffer(b"".join(self.words.of(words)), dtype="<i4")
@@ -224,8 +233,9 @@ def round_trip(path: str):
     @F.pandas_udf("ids array<int>, decoded string")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            ids = [_encoder(ranks).encode(t or "") for t in texts]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                                "decoded": pd.Series([_decoder(ranks).text(i) for i in ids], dtype=object)})
+            for k in range(0, len(texts), AT_ONCE):
+                ids = [_encoder(ranks).encode(t or "") for t in texts.iloc[k:k + AT_ONCE]]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                    "decoded": pd.Series([_decoder(ranks).text(i) for i in ids], dtype=object)})
 
     return both
