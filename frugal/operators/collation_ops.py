@@ -28,8 +28,9 @@ def upper_filter(df: DataFrame, column: str, value: str) -> DataFrame:
 def ci_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner") -> DataFrame:
     """Equi-join on keys compared case-insensitively (both sides collated).
 
-    The right side is broadcast when a size check proves it small, which also keeps a hot left key
-    from landing in one task; otherwise both sides shuffle on the collated key.
+    Width doesn't count either, but accents and blanks do, and nulls match nothing.  Spark broadcasts a side that is
+    small enough; otherwise both shuffle on the collated key.  So sum up rows of one key before joining if a key
+    can hold many.
     """
     r = right.withColumn("_rk", ci(right_key))
     l = left.withColumn("_lk", ci(left_key))

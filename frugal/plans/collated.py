@@ -111,9 +111,11 @@ def case_variant_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _posted_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Entries and euros of posted invoices and fees, summed up per account code as some codes have very many."""
     eur = eur_amounts(spark, root)
     return eur.where(F.col("entry_type").isin("invoice", "fee") & (F.col("status") == "posted")) \
-        .select("entry_id", F.col("account_code").alias("entry_account_code"), "amount_eur")
+        .groupBy(F.col("account_code").alias("entry_account_code")) \
+        .agg(F.count("*").alias("entries"), F.sum("amount_eur").alias("amount_eur"))
 
 
 def revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +124,7 @@ def revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:
     joined = C.ci_join(_posted_revenue(spark, root), accts, "entry_account_code", "account_code", how="left")
     g = joined.groupBy(ci("segment").alias("g")).agg(
         F.count_distinct("account_code").alias("accounts"),
-        F.count(F.lit(1)).alias("entries"),
+        F.sum("entries").alias("entries"),
         F.coalesce(F.sum("amount_eur"), F.lit(0.0)).alias("revenue_eur"),
         F.min(plain("segment")).alias("first"))
     return g.select(lower_key("first").alias("segment_key"), "accounts", "entries", "revenue_eur")
@@ -137,7 +139,7 @@ def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
     joined = C.ci_join(_posted_revenue(spark, root), accts, "entry_account_code", "account_code", how="left")
     return joined.groupBy("region").agg(
         F.count_distinct("account_code").alias("accounts"),
-        F.count(F.lit(1)).alias("entries"),
+        F.sum("entries").alias("entries"),
         F.coalesce(F.sum("amount_eur"), F.lit(0.0)).alias("revenue_eur"))
 
 

@@ -100,5 +100,5 @@ def hierarchy_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
     accts = accounts_table(spark, root).select("account_code").join(tops, "account_code")
     joined = C.ci_join(_posted_revenue(spark, root), accts, "entry_account_code", "account_code")
     return joined.groupBy("ultimate_parent_code").agg(
-        F.count_distinct("account_code").alias("accounts"), F.count(F.lit(1)).alias("entries"),
+        F.count_distinct("account_code").alias("accounts"), F.sum("entries").alias("entries"),
         F.coalesce(F.sum("amount_eur"), F.lit(0.0)).alias("revenue_eur"))

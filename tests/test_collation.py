@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from frugal.functions.collation import ci
 from frugal.operators import collation_ops as C
+from frugal.plans import collated, lineage, reference
 from frugal.session import fresh_path
 from frugal.sources.parquet_table import ParquetTable
 
@@ -47,3 +48,41 @@ def test_case_insensitive_sort_puts_blanks_first_and_nulls_last(spark):
     out = C.ci_order_by(df, "name", "code", limit=10).orderBy("position").collect()
     assert [r["code"] for r in out] == ["k4", "k2", "k5", "k1", "k3"]
     assert [r["position"] for r in out] == [1, 2, 3, 4, 5]
+
+
+def test_ci_join_matches(spark):
+    """Case and width don't matter; accents, blanks and nulls do; a key with several matches gives all of them."""
+    left = spark.createDataFrame([(1, "ac-1"), (2, "ＡＣ-1"), (3, "äc-1"), (4, "AC-1 "), (5, None), (6, "zz")], "id long, code string")
+    right = spark.createDataFrame([("AC-1", "x"), ("Ac-1", "y"), ("ÄC-1", "z"), (None, "n")], "account string, name string")
+    for how, unmatched in (("inner", set()), ("left", {(4, None), (5, None), (6, None)})):
+        found = C.ci_join(left, right, "code", "account", how=how).collect()
+        assert {(r.id, r.name) for r in found} == {(1, "x"), (1, "y"), (2, "x"), (2, "y"), (3, "z")} | unmatched
+        assert len(found) == 5 + len(unmatched) and set(found[0].asDict()) == {"id", "code", "account", "name"}
+
+
+def test_revenue_views_count_entries_of_each_spelling(spark, sf0001):
+    """Revenue per segment, region and top account against sums over single entries."""
+    accounts = {r.account_code: r for r in collated.accounts_table(spark, sf0001).collect()}
+    tops = {r.account_code: r.ultimate_parent_code for r in lineage.hierarchy(spark, sf0001).collect()}
+    regions = {r.country_code.lower(): r.region for r in collated.country_regions(spark, sf0001).collect()
+               if r.file_name == "country_regions.csv" and r.country_code}
+    entries = [r for r in reference.eur_amounts(spark, sf0001).collect() if r.entry_type in ("invoice", "fee") and r.status == "posted"]
+
+    def totals(group, known_only=False):
+        out = {}
+        for r in entries:
+            code = r.account_code.upper()
+            if known_only and code not in accounts:
+                continue
+            of = out.setdefault(group(code), [set(), 0, 0.0])
+            of[0] |= {code} & set(accounts)
+            of[1] += 1
+            of[2] += r.amount_eur or 0.0
+        return {k: (len(a), n, round(x, 4)) for k, (a, n, x) in out.items()}
+
+    field = lambda code, name: (getattr(accounts[code], name) or None) if code in accounts else None
+    lower = lambda text: text and text.lower()
+    got = lambda df: {r[0]: (r.accounts, r.entries, round(r.revenue_eur, 4)) for r in df.collect()}
+    assert got(collated.revenue_by_segment(spark, sf0001)) == totals(lambda c: lower(field(c, "segment")))
+    assert got(collated.revenue_by_region(spark, sf0001)) == totals(lambda c: regions.get(lower(field(c, "country_code"))))
+    assert got(lineage.hierarchy_revenue_rollup(spark, sf0001)) == totals(tops.get, known_only=True)
