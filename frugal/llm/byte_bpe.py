@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from frugal.llm.tokens import BOUNDARY, OTHER_SPACE, WORD, Memory
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_STATES = 200_000
+MOST_STATES = 50_000
 MATCHES, WORDS = 200_000, 50_000  # remembered, in each of two generations
 AT_ONCE = 500  # texts that are given back together
-KEPT, END = -1, -2  # keys of a state beside those of its transitions
+BYTES = [bytes((b,)) for b in range(256)]
+KEPT, END = -1, -2  # keys of a decoder's state beside those of its transitions
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -46,7 +47,9 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks, self.pieces, self.never = ranks, regex.compile(SPLIT).findall, len(ranks)
         self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self.prefixes = {p: p for p in {token[:k] for token in ranks for k in range(1, len(token))}}
+        prefixes = {token[:k] for token in ranks for k in range(1, len(token))}
+        # each beginning of a token: the same object for all states, whether a longer token begins so, whether it is one
+        self.known = {p: (p, p in prefixes, p in ranks) for p in prefixes.union(ranks)}
         self.halves = {t: tuple(self._merged(t, rank)) for t, rank in ranks.items() if len(t) > 1}
         self.only_whole = {t: self.ids[t] for t, parts in self.halves.items() if len(parts) != 2}
         self.edge = lru_cache(None)(self._edge)
@@ -56,8 +59,11 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.states: dict[tuple, dict] = {}
-        self.start = {KEPT: [((b"",), b"")], END: b""}
+        """Keep only the state of an empty text.  Numbers link the states, which takes less memory than objects would."""
+        self.states: list[tuple] = [(((b"",), b""),)]
+        self.numbers: dict[tuple, int] = {}
+        self.moves: dict[int, int] = {}
+        self.certain: dict[int, bytes] = {}  # the ids that a transition emits, if any
 
     def _merged(self, data: bytes, below: int) -> list[bytes]:
         """The parts of ``data`` after all mergers of a rank under ``below``."""
@@ -96,35 +102,41 @@ class Encoder:
             else:
                 b, b_ends = next(after)
 
-    def _step(self, state: dict, byte: int) -> tuple[dict, bytes]:
-        """Make the transition of ``state`` for ``byte``: the next state and the ids that are certain by then.
+    def _step(self, move: int) -> int:
+        """Make the transition ``move``, that is 256 times a state's number plus the next byte; gives the state after it.
 
         A state keeps the tokens that a text may have, of which the first is emitted already, and the bytes after them.
         For exactly one of these the last byte ends a token.
         """
-        ids, prefixes, last = self.ids, self.prefixes, bytes((byte,))
+        before, last = self.states[move >> 8], BYTES[move & 255]
+        known, stay = self.known, self.stay
         kept, whole = [], None
-        for tokens, rest in state[KEPT]:
-            rest += last
-            if rest in prefixes:
-                rest = prefixes[rest]  # the same object in all states
-                kept.append((tokens, rest))
-            if whole is None and rest in ids and self.stay(tokens[-1], rest):
-                whole = (*tokens, rest)
-        kept.append((whole, b""))
-        agreed = 0
-        for choices in zip(*[tokens for tokens, _ in kept]):
-            if choices.count(choices[0]) < len(choices):
-                break
-            agreed += 1
-        if agreed > 1:
-            kept = [(tokens[agreed - 1:], rest) for tokens, rest in kept]
+        for tokens, rest in before:
+            found = known.get(rest + last)
+            if found:
+                rest, goes_on, is_token = found
+                if goes_on:
+                    kept.append((tokens, rest))
+                if is_token and whole is None and stay(tokens[-1], rest):
+                    whole = (*tokens, rest)
+        agreed = 1
+        if len(kept) < len(before):  # else they still agree on no more than the first token
+            agreed = len(whole)
+            for tokens, _ in kept:
+                agreed = min(agreed, len(tokens))
+                while tokens[:agreed] != whole[:agreed]:
+                    agreed -= 1
+            if agreed > 1:
+                kept = [(tokens[agreed - 1:], rest) for tokens, rest in kept]
+                self.certain[move] = b"".join([self.ids[t] for t in whole[1:agreed]])
+        kept.append((whole[agreed - 1:], b""))
         key = tuple(kept)
-        after = self.states.get(key)
+        after = self.numbers.get(key)
         if after is None:
-            after = self.states[key] = {KEPT: key, END: b"".join([ids[t] for t in whole[agreed:]])}
-        out = state[byte] = after, b"".join([ids[t] for t in whole[1:agreed]])
-        return out
+            after = self.numbers[key] = len(self.states)
+            self.states.append(key)
+        self.moves[move] = after
+        return after
 
     def _tokens(self, piece: str) -> bytes:
         data = piece.encode()
@@ -132,12 +144,14 @@ class Encoder:
             return self.only_whole[data]
         if len(self.states) > MOST_STATES:
             self._forget()
-        ids, state = b"", self.start
+        moves, certain = self.moves, self.certain
+        ids, state = b"", 0
         for byte in data:
-            state, certain = state.get(byte) or self._step(state, byte)
-            if certain:
-                ids += certain
-        return ids + state[END]
+            move = state << 8 | byte
+            state = moves.get(move) or self._step(move)
+            if move in certain:
+                ids += certain[move]
+        return ids + b"".join([self.ids[t] for t in self.states[state][-1][0][1:]])
 
     def _words(self, words: list[str]) -> list[bytes]:
         pieces = [self.pieces(word) for word in words]
