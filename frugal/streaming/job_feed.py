@@ -6,6 +6,9 @@ small next to its log: the job start and end lines, and task attempts reduced to
 stage.  Each micro-batch folds its lines into that state (tables partitioned by ``app_id``) and then
 recomputes the jobs of the applications it touched from the state alone, replacing those applications'
 partitions of the feed.  Jobs still running appear with a null ``completed_at`` until their end arrives.
+
+The state of an application is dropped some micro-batches after the one that brought its end event.  Its jobs
+stay in the feed as they are then, and lines of it that come later still are ignored.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from frugal.streaming.runner import already_done
 
 FEED_COLUMNS = ["app_id", "job_id", *E.LABELS, "submitted_at", "completed_at", "succeeded", "tasks", "bytes_read",
                 "executor_ms"]
+KEEP_BATCHES = 1440  # a day of micro-batches a minute apart
 
 
 def _app_last(df: DataFrame) -> DataFrame:
@@ -32,6 +36,26 @@ class FeedState:
         self.starts = ParquetTable(spark, f"{folder}/job_starts", partition_col="app_id")
         self.ends = ParquetTable(spark, f"{folder}/job_ends", partition_col="app_id")
         self.stages = ParquetTable(spark, f"{folder}/stage_totals", partition_col="app_id")
+        self.ended = ParquetTable(spark, f"{folder}/ended_apps")
+
+    def mark_ended(self, apps: list[str], epoch_id: int) -> None:
+        if apps and not already_done(self.ended, epoch_id):
+            rows = self.ended.spark.createDataFrame([(app, epoch_id) for app in apps], "app_id string, ended_in bigint")
+            self.ended.append(rows, props={"last_epoch": epoch_id})
+
+    def over(self, apps: list[str], epoch_id: int) -> set[str]:
+        """Those of ``apps`` whose end event came in micro-batch ``epoch_id`` or before."""
+        if not apps or not self.ended.exists():
+            return set()
+        rows = self.ended.read().where(F.col("app_id").isin(apps) & (F.col("ended_in") <= epoch_id))
+        return {r["app_id"] for r in rows.select("app_id").distinct().collect()}
+
+    def release(self, epoch_id: int) -> None:
+        """Drop the state of applications that ended in micro-batch ``epoch_id`` or before."""
+        for table in (self.starts, self.ends, self.stages):
+            over = self.over([app for app in table.partition_values() if app is not None], epoch_id)
+            if over:
+                table.replace_partitions(table.read().where("false"), dropped=over)
 
 
 def _append(table: ParquetTable, rows: DataFrame, epoch_id: int) -> None:
@@ -43,15 +67,23 @@ def _append(table: ParquetTable, rows: DataFrame, epoch_id: int) -> None:
         table.overwrite(_app_last(rows), props={"last_epoch": epoch_id})
 
 
-def feed_batch(state: FeedState, feed: ParquetTable, batch: DataFrame, epoch_id: int) -> None:
+def feed_batch(state: FeedState, feed: ParquetTable, batch: DataFrame, epoch_id: int,
+               keep_batches: int = KEEP_BATCHES) -> None:
+    """Add one micro-batch; an application's state is kept for ``keep_batches`` more after its end event."""
     if already_done(feed, epoch_id):
         return
     events = E.parsed_events(batch.select("app_id", "line_no", "line"))
-    apps = [r["app_id"] for r in batch.select("app_id").distinct().collect()]
+    is_end = F.coalesce(F.col("event") == E.APP_END, F.lit(False))
+    ended = {r["app_id"]: r["ended"] for r in events.groupBy("app_id").agg(F.max(is_end).alias("ended")).collect()}
+    over = state.over([app for app in ended if app is not None], epoch_id - keep_batches)
+    if over:
+        events = events.where(~F.col("app_id").isin(list(over)))
+    apps = [app for app in ended if app not in over]
     if not apps:
         if feed.exists():
             feed.set_props({"last_epoch": epoch_id})
         return
+    state.mark_ended([app for app in apps if app is not None and ended[app]], epoch_id)
     _append(state.starts, E.start_lines(events), epoch_id)
     _append(state.ends, E.end_lines(events), epoch_id)
     if not already_done(state.stages, epoch_id):
@@ -75,3 +107,4 @@ def feed_batch(state: FeedState, feed: ParquetTable, batch: DataFrame, epoch_id:
                                 props={"last_epoch": epoch_id})
     else:
         feed.overwrite(_app_last(jobs.select(*FEED_COLUMNS)), props={"last_epoch": epoch_id})
+    state.release(epoch_id - keep_batches)

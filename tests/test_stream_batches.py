@@ -106,3 +106,22 @@ def test_rejected_uploads_survive_a_stop_before_the_batch_is_done(spark, monkeyp
             pass
     upload_append.upload_batch(*tables, batch, 0)
     assert [r["upload_id"] for r in tables[2].read().collect()] == [1]
+
+
+def test_job_feed_forgets_an_application_some_batches_after_its_end(spark):
+    # Made-up event-log lines for the test.
+    def job(job_id):
+        return json.dumps({"Event": "SparkListenerJobStart", "Job ID": job_id, "Submission Time": 0, "Stage IDs": [job_id],
+                           "Properties": {"model_name": "m"}})
+
+    end = json.dumps({"Event": "SparkListenerApplicationEnd", "Timestamp": 5})
+    batches = [[("a", 2, end), ("b", 1, job(0))], [("a", 1, job(0))], [("b", 2, job(1))], [("a", 3, job(7)), ("b", 3, job(2))]]
+    state = job_feed.FeedState(spark, fresh_path(spark, "ending_state"))
+    feed = ParquetTable(spark, fresh_path(spark, "ending_feed"), partition_col="app_id")
+    held = []
+    for epoch, lines in enumerate(batches):
+        batch = spark.createDataFrame(lines, "app_id string, line_no bigint, line string")
+        job_feed.feed_batch(state, feed, batch, epoch, keep_batches=2)
+        held.append(sorted({r["app_id"] for r in state.starts.read().collect()}))
+    assert held == [["b"], ["a", "b"], ["b"], ["b"]]
+    assert sorted((r["app_id"], r["job_id"]) for r in feed.read().collect()) == [("a", 0), ("b", 0), ("b", 1), ("b", 2)]
