@@ -125,3 +125,13 @@ def test_job_feed_forgets_an_application_some_batches_after_its_end(spark):
         held.append(sorted({r["app_id"] for r in state.starts.read().collect()}))
     assert held == [["b"], ["a", "b"], ["b"], ["b"]]
     assert sorted((r["app_id"], r["job_id"]) for r in feed.read().collect()) == [("a", 0), ("b", 0), ("b", 1), ("b", 2)]
+
+
+def test_deliveries_taken_at_once_count_as_one_by_one(spark):
+    from decimal import Decimal as D
+    booked = ["2024-03-05 09:10:00", "2024-03-08 10:00:00", "2024-03-05 09:20:00", "2024-03-07 10:00:00"]
+    rows = [(i, i, f"2024-03-10 10:00:0{i}", "A", at, "fee", D("1.00"), "EUR", "posted", None) for i, at in enumerate(booked)]
+    volume = windowed_volume.Volume(spark, fresh_path(spark, "volume_at_once"))
+    windowed_volume.volume_batch(volume, _ledger(spark, rows), 0)
+    got = {str(r["window_start"]): (r["rows"], r["late_rows"]) for r in volume.read().collect()}
+    assert got == {"2024-03-05 09:00:00": (1, 1), "2024-03-08 10:00:00": (1, 0), "2024-03-07 10:00:00": (1, 0)}
