@@ -1,9 +1,10 @@
 """Append run metadata as result uploads stream in, exactly once per run and node.
 
-The node-run table is partitioned by ``run_id``.  For each run in a micro-batch the best valid upload
-(latest ``uploaded_at``, then greatest ``upload_id``) is compared with the upload already applied for the
-run; only when it outranks it are the run's rows replaced, so a repeated upload changes nothing and a
-later, better upload wins whatever the arrival order.  Invalid uploads go to a rejects table.
+For each run in a micro-batch the best valid upload (latest ``uploaded_at``, then greatest ``upload_id``) is
+compared with the upload already applied for the run; only when it outranks it do its rows replace the run's, so a
+repeated upload changes nothing and a later, better upload wins whatever the arrival order.  Rows are appended with
+their upload, and those of the applied upload are current, so the work of a micro-batch does not grow with the number
+of runs held.  Invalid uploads go to a rejects table.
 """
 
 from __future__ import annotations
@@ -17,6 +18,13 @@ from frugal.sources.parquet_table import ParquetTable
 from frugal.streaming.runner import already_done
 
 
+def current_node_runs(applied: ParquetTable, node_runs: ParquetTable) -> DataFrame:
+    """The node runs of each run's applied upload."""
+    if not node_runs.exists():  # no valid upload yet
+        return RR.node_runs(RR.parsed_uploads(applied.read().withColumn("payload", F.lit(None).cast("string"))))
+    return node_runs.read().join(applied.read().select("run_id", "upload_id"), ["run_id", "upload_id"]).select(*RR.NODE_RUN_COLUMNS)
+
+
 def upload_batch(applied: ParquetTable, node_runs: ParquetTable, rejects: ParquetTable, batch: DataFrame,
                  epoch_id: int) -> None:
     if already_done(applied, epoch_id):
@@ -39,12 +47,8 @@ def upload_batch(applied: ParquetTable, node_runs: ParquetTable, rejects: Parque
     winners = best.collect()
     if winners:
         chosen = parsed.join(best.select("upload_id"), "upload_id")
-        rows = RR.node_runs(chosen).select(*[c for c in RR.NODE_RUN_COLUMNS if c != "run_id"], "run_id")
-        runs = {r["run_id"] for r in winners}
-        if node_runs.exists():
-            node_runs.replace_partitions(rows, dropped=runs)
-        else:
-            node_runs.overwrite(rows)
+        if not already_done(node_runs, epoch_id):
+            node_runs.append(RR.node_runs(chosen).join(best.select("run_id", "upload_id"), "run_id"), props={"last_epoch": epoch_id})
         chosen_now = batch.sparkSession.createDataFrame(
             [(r["run_id"], r["uploaded_at"], r["upload_id"]) for r in winners],
             "run_id string, uploaded_at timestamp_ntz, upload_id bigint")

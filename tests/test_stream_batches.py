@@ -135,3 +135,20 @@ def test_deliveries_taken_at_once_count_as_one_by_one(spark):
     windowed_volume.volume_batch(volume, _ledger(spark, rows), 0)
     got = {str(r["window_start"]): (r["rows"], r["late_rows"]) for r in volume.read().collect()}
     assert got == {"2024-03-05 09:00:00": (1, 1), "2024-03-08 10:00:00": (1, 0), "2024-03-07 10:00:00": (1, 0)}
+
+
+def test_a_better_upload_replaces_the_rows_of_a_run_and_a_worse_one_does_not(spark):
+    # Made-up run results for the test.
+    def upload(upload_id, run, *nodes):
+        return upload_id, run, json.dumps({"results": [{"unique_id": f"model.p.{n}", "status": "success"} for n in nodes]})
+
+    applied, node_runs, rejects = (ParquetTable(spark, fresh_path(spark, name)) for name in ("applied", "node_runs", "rejects"))
+    batches = [[upload(2, "r", "a"), upload(1, "s", "x")], [upload(1, "r", "b"), upload(4, "t", "y")], [upload(3, "r", "c", "d")]]
+    for epoch, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "upload_id bigint, run_id string, payload string") \
+            .withColumn("uploaded_at", F.lit("2024-03-01 00:00:00").cast("timestamp_ntz"))
+        for _ in range(2):  # the second time as after a restart
+            upload_append.upload_batch(applied, node_runs, rejects, batch, epoch)
+    assert len(node_runs.data_dirs()) == 3
+    got = upload_append.current_node_runs(applied, node_runs)
+    assert sorted((r["run_id"], r["node_name"]) for r in got.collect()) == [("r", "c"), ("r", "d"), ("s", "x"), ("t", "y")]
