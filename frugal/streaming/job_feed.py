@@ -3,9 +3,10 @@
 Lines of one application may arrive over several micro-batches, out of order across apps, and a task
 attempt may arrive before the start of the job that owns its stage.  The state kept per application is
 small next to its log: the job start and end lines, and task attempts reduced to running totals per
-stage.  Each micro-batch folds its lines into that state (tables partitioned by ``app_id``) and then
-recomputes the jobs of the applications it touched from the state alone, replacing those applications'
-partitions of the feed.  Jobs still running appear with a null ``completed_at`` until their end arrives.
+stage.  Each micro-batch appends its lines and totals to that state and then recomputes the jobs of the
+applications it touched from the state alone, replacing those applications' jobs in the feed.  A feed partitioned by
+``app_id`` suits a steady stream of few applications; for many at once, an unpartitioned one saves a folder for each.
+Jobs still running appear with a null ``completed_at`` until their end arrives.
 
 The state of an application is dropped some micro-batches after the one that brought its end event.  Its jobs
 stay in the feed as they are then, and lines of it that come later still are ignored.
@@ -33,38 +34,35 @@ class FeedState:
     """The state tables of the job-feed stream, under one folder."""
 
     def __init__(self, spark, folder: str):
-        self.starts = ParquetTable(spark, f"{folder}/job_starts", partition_col="app_id")
-        self.ends = ParquetTable(spark, f"{folder}/job_ends", partition_col="app_id")
-        self.stages = ParquetTable(spark, f"{folder}/stage_totals", partition_col="app_id")
+        self.starts = ParquetTable(spark, f"{folder}/job_starts")
+        self.ends = ParquetTable(spark, f"{folder}/job_ends")
+        self.stages = ParquetTable(spark, f"{folder}/stage_totals")
         self.ended = ParquetTable(spark, f"{folder}/ended_apps")
 
-    def mark_ended(self, apps: list[str], epoch_id: int) -> None:
-        if apps and not already_done(self.ended, epoch_id):
-            rows = self.ended.spark.createDataFrame([(app, epoch_id) for app in apps], "app_id string, ended_in bigint")
-            self.ended.append(rows, props={"last_epoch": epoch_id})
-
-    def over(self, apps: list[str], epoch_id: int) -> set[str]:
-        """Those of ``apps`` whose end event came in micro-batch ``epoch_id`` or before."""
-        if not apps or not self.ended.exists():
-            return set()
-        rows = self.ended.read().where(F.col("app_id").isin(apps) & (F.col("ended_in") <= epoch_id))
-        return {r["app_id"] for r in rows.select("app_id").distinct().collect()}
+    def over(self, epoch_id: int) -> DataFrame | None:
+        """The applications whose end event came in micro-batch ``epoch_id`` or before."""
+        if epoch_id < 0 or not self.ended.exists():
+            return None
+        return self.ended.read().where(F.col("ended_in") <= epoch_id).select("app_id").distinct()
 
     def release(self, epoch_id: int) -> None:
         """Drop the state of applications that ended in micro-batch ``epoch_id`` or before."""
+        over = self.over(epoch_id)
+        if over is None:
+            return
         for table in (self.starts, self.ends, self.stages):
-            over = self.over([app for app in table.partition_values() if app is not None], epoch_id)
-            if over:
-                table.replace_partitions(table.read().where("false"), dropped=over)
+            if not table.read().join(over, "app_id", "left_semi").isEmpty():
+                table.overwrite(table.read().join(over, "app_id", "left_anti").select(*table.schema().names))
 
 
 def _append(table: ParquetTable, rows: DataFrame, epoch_id: int) -> None:
-    if already_done(table, epoch_id):
-        return
-    if table.exists():
-        table.append(_app_last(rows), props={"last_epoch": epoch_id})
-    else:
-        table.overwrite(_app_last(rows), props={"last_epoch": epoch_id})
+    if not already_done(table, epoch_id):
+        table.append(rows, props={"last_epoch": epoch_id})
+
+
+def _summed(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("app_id", "stage_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("tasks", "bytes_read", "executor_ms")])
 
 
 def feed_batch(state: FeedState, feed: ParquetTable, batch: DataFrame, epoch_id: int,
@@ -73,38 +71,26 @@ def feed_batch(state: FeedState, feed: ParquetTable, batch: DataFrame, epoch_id:
     if already_done(feed, epoch_id):
         return
     events = E.parsed_events(batch.select("app_id", "line_no", "line"))
-    is_end = F.coalesce(F.col("event") == E.APP_END, F.lit(False))
-    ended = {r["app_id"]: r["ended"] for r in events.groupBy("app_id").agg(F.max(is_end).alias("ended")).collect()}
-    over = state.over([app for app in ended if app is not None], epoch_id - keep_batches)
-    if over:
-        events = events.where(~F.col("app_id").isin(list(over)))
-    apps = [app for app in ended if app not in over]
-    if not apps:
-        if feed.exists():
-            feed.set_props({"last_epoch": epoch_id})
-        return
-    state.mark_ended([app for app in apps if app is not None and ended[app]], epoch_id)
-    _append(state.starts, E.start_lines(events), epoch_id)
-    _append(state.ends, E.end_lines(events), epoch_id)
-    if not already_done(state.stages, epoch_id):
-        new = E.stage_totals(events)
-        if state.stages.exists():
-            prior = state.stages.read().where(F.col("app_id").isin(apps))
-            merged = prior.unionByName(new.select(*prior.columns)).groupBy("app_id", "stage_id").agg(
-                F.sum("tasks").cast("bigint").alias("tasks"), F.sum("bytes_read").cast("bigint").alias("bytes_read"),
-                F.sum("executor_ms").cast("bigint").alias("executor_ms"))
-            state.stages.replace_partitions(_app_last(merged), props={"last_epoch": epoch_id})
+    over = state.over(epoch_id - keep_batches)
+    if over is not None:
+        events = events.join(over, "app_id", "left_anti")
+    events = events.persist()  # read by the steps below
+    try:
+        apps = events.select("app_id").distinct()
+        _append(state.ended, events.where(F.col("event") == E.APP_END).select("app_id", F.lit(epoch_id).cast("bigint").alias("ended_in"))
+                .distinct(), epoch_id)
+        _append(state.starts, E.start_lines(events), epoch_id)
+        _append(state.ends, E.end_lines(events), epoch_id)
+        _append(state.stages, _summed(E.stage_totals(events)), epoch_id)
+        starts, ends, stages = [t.read().join(apps, "app_id", "left_semi") for t in (state.starts, state.ends, state.stages)]
+        jobs = _app_last(E.jobs_from_parts(starts, ends, _summed(stages)).select(*FEED_COLUMNS))
+        props = {"last_epoch": epoch_id}
+        if feed.exists() and feed.partition_col:
+            feed.replace_partitions(jobs, props=props)
+        elif feed.exists():
+            feed.overwrite(feed.read().join(apps, "app_id", "left_anti").select(*jobs.columns).unionByName(jobs), props=props)
         else:
-            state.stages.overwrite(_app_last(new.select("app_id", "stage_id", F.col("tasks").cast("bigint").alias("tasks"),
-                                                        F.col("bytes_read").cast("bigint").alias("bytes_read"),
-                                                        F.col("executor_ms").cast("bigint").alias("executor_ms"))),
-                                   props={"last_epoch": epoch_id})
-    touched = F.col("app_id").isin(apps)
-    jobs = E.jobs_from_parts(state.starts.read().where(touched), state.ends.read().where(touched),
-                             state.stages.read().where(touched))
-    if feed.exists():
-        feed.replace_partitions(_app_last(jobs.select(*FEED_COLUMNS)), replaced_if_empty=set(apps),
-                                props={"last_epoch": epoch_id})
-    else:
-        feed.overwrite(_app_last(jobs.select(*FEED_COLUMNS)), props={"last_epoch": epoch_id})
+            feed.overwrite(jobs, props=props)
+    finally:
+        events.unpersist()
     state.release(epoch_id - keep_batches)

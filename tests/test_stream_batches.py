@@ -152,3 +152,16 @@ def test_a_better_upload_replaces_the_rows_of_a_run_and_a_worse_one_does_not(spa
     assert len(node_runs.data_dirs()) == 3
     got = upload_append.current_node_runs(applied, node_runs)
     assert sorted((r["run_id"], r["node_name"]) for r in got.collect()) == [("r", "c"), ("r", "d"), ("s", "x"), ("t", "y")]
+
+
+def test_job_feed_writes_no_folder_for_each_application(spark):
+    # Made-up event-log lines for the test.
+    lines = [(f"app{i}", n, json.dumps({"Event": "SparkListenerJobStart", "Job ID": n, "Submission Time": 0, "Stage IDs": [n],
+                                        "Properties": {}})) for i in range(5) for n in (0, 1)]
+    state = job_feed.FeedState(spark, fresh_path(spark, "many_state"))
+    feed = ParquetTable(spark, fresh_path(spark, "many_feed"))
+    for epoch in (0, 1):
+        batch = spark.createDataFrame(lines[epoch::2], "app_id string, line_no bigint, line string")
+        job_feed.feed_batch(state, feed, batch, epoch)
+    assert len(state.starts.data_dirs()) == 2 and len(feed.data_dirs()) == 1
+    assert sorted((r["app_id"], r["job_id"]) for r in feed.read().collect()) == [(f"app{i}", n) for i in range(5) for n in (0, 1)]
