@@ -73,3 +73,11 @@ def spark_pdf(df) -> pd.DataFrame:
     """Collect a Spark frame to pandas without Arrow type surprises (rows via collect)."""
     rows = df.collect()
     return pd.DataFrame([r.asDict(recursive=False) for r in rows], columns=df.columns)
+
+
+def gathered(spark, monkeypatch) -> list:
+    """From now on, the columns by which written tables are shuffled to gather their partitions."""
+    frame, calls = type(spark.range(0)), []
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda self, name, *cols: calls.append(cols) or hint(self, name, *cols))
+    return calls
