@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frugal.operators.latest import latest_per_key
-from frugal.sources.parquet_table import ParquetTable
+from frugal.sources.parquet_table import FEW_PARTITIONS, ParquetTable
 from frugal.sources.raw import LEDGER_KEY
 from frugal.streaming.runner import already_done
 
@@ -21,6 +21,13 @@ MONTH = "booking_month"
 OUT_COLUMNS = [*FACT_COLUMNS, "versions", MONTH]
 
 
+def _versioned(rows: DataFrame, name: str) -> DataFrame:
+    """Each entry as one value that is greater the later it was delivered, and its number of versions."""
+    order = ["delivered_at", "batch_id"]
+    return rows.select(F.struct(*order, *[c for c in FACT_COLUMNS if c not in order]).alias(name),
+                       F.col("versions").alias(f"{name}_versions"))
+
+
 def upsert_batch(fact: ParquetTable, batch: DataFrame, epoch_id: int) -> None:
     """Fold one micro-batch of delivered rows into ``fact`` (partitioned by booking month).
 
@@ -39,11 +46,13 @@ def upsert_batch(fact: ParquetTable, batch: DataFrame, epoch_id: int) -> None:
         stored = fact.read()
         holding = stored.select(LEDGER_KEY, MONTH).join(incoming.select(LEDGER_KEY), LEDGER_KEY, "left_semi")
         months = [r[0] for r in holding.select(MONTH).union(incoming.select(MONTH)).distinct().collect()]
-        both = stored.where(F.col(MONTH).isin(months)).select(*OUT_COLUMNS).unionByName(incoming.select(*OUT_COLUMNS))
-        winners = latest_per_key(both.drop("versions", MONTH), [LEDGER_KEY], ["delivered_at", "batch_id"])
-        counts = both.groupBy(LEDGER_KEY).agg(F.sum("versions").cast("bigint").alias("versions"))
-        merged = winners.join(counts, LEDGER_KEY).withColumn(MONTH, F.date_format("booked_at", "yyyy-MM"))
-        fact.replace_partitions(merged.select(*OUT_COLUMNS), replaced_if_empty=set(months),
+        # Both sides have one row per entry, so one join settles which version stays and how many there were.
+        held, new = _versioned(stored.where(F.col(MONTH).isin(months)), "held"), _versioned(incoming, "new")
+        merged = held.join(new, F.col(f"held.{LEDGER_KEY}").eqNullSafe(F.col(f"new.{LEDGER_KEY}")), "full").select(
+            F.greatest("held", "new").alias("latest"),
+            (F.coalesce("held_versions", F.lit(0)) + F.coalesce("new_versions", F.lit(0))).alias("versions"))
+        merged = merged.select("latest.*", "versions").withColumn(MONTH, F.date_format("booked_at", "yyyy-MM"))
+        fact.replace_partitions(merged.select(*OUT_COLUMNS), replaced_if_empty=set(months), gather=len(months) > FEW_PARTITIONS,
                                 props={"last_epoch": epoch_id})
     finally:
         incoming.unpersist()

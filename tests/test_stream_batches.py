@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from frugal.session import fresh_path
 from frugal.sources.parquet_table import ParquetTable
 from frugal.streaming import job_feed, ledger_upsert, upload_append, windowed_volume
+from tests.helpers import gathered
 
 LEDGER = ("entry_id bigint, batch_id bigint, delivered_at string, account_code string, booked_at string, "
           "entry_type string, amount decimal(18,2), currency string, status string, memo string")
@@ -34,6 +35,18 @@ def test_ledger_upsert_replay_and_order(spark):
     assert "2024-02" not in fact.partition_values()
 
 
+def test_ledger_upsert_shuffles_the_fact_only_to_match_entries(spark, monkeypatch):
+    from decimal import Decimal as D
+    fact = ParquetTable(spark, fresh_path(spark, "stream_fact_once"), partition_col=ledger_upsert.MONTH)
+    entry = lambda key, batch, amount, memo: (key, batch, f"2024-03-0{batch} 10:00:00", "A", "2024-02-28 00:00:00", "fee", amount, "EUR", "posted", memo)
+    ledger_upsert.upsert_batch(fact, _ledger(spark, [entry(1, 1, D("1.00"), "m"), entry(2, 1, D("5.00"), None)]), 0)
+    calls = gathered(spark, monkeypatch)
+    ledger_upsert.upsert_batch(fact, _ledger(spark, [entry(1, 2, None, None), entry(3, 2, D("7.00"), "n")]), 1)
+    assert not calls
+    got = {r["entry_id"]: (r["amount"], r["memo"], r["batch_id"], r["versions"]) for r in fact.read().collect()}
+    assert got == {1: (None, None, 2, 2), 2: (D("5.00"), None, 1, 1), 3: (D("7.00"), "n", 2, 1)}
+
+
 def test_job_feed_replayed_epoch_is_not_double_counted(spark):
     # Made-up event-log lines for the test; the task arrives before the start of its job.
     task = json.dumps({"Event": "SparkListenerTaskEnd", "Stage ID": 3, "Task Info": {"Task ID": 1, "Attempt": 0},
