@@ -68,6 +68,8 @@ def ledger_delivery_ingest(spark: SparkSession, root: str) -> DataFrame:
     table = ParquetTable(spark, fresh_path(spark, "raw_ledger"), partition_col="delivery_date")
     append_new_batches(table, raw)
 
+    # Versions, their order and repeats all lie within an entry, so the rows are shuffled once for the three of them.
+    raw = raw.select(*FACT_COLUMNS).repartition(LEDGER_KEY)
     versions = deliveries(raw)
     w = Window.partitionBy(LEDGER_KEY).orderBy("delivered_at", "batch_id")
     prev = [F.lag(F.col(c)).over(w) for c in LEDGER_COMPARED]
