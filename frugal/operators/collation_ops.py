@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from frugal.functions.collation import CI, ci, collate_columns
+from frugal.functions.collation import CI, ci, collate_columns, plain
 from frugal.sources.parquet_table import ParquetTable
 
 
@@ -25,16 +25,28 @@ def upper_filter(df: DataFrame, column: str, value: str) -> DataFrame:
     return df.where(F.upper(F.col(column)) == F.upper(F.lit(value)))
 
 
-def ci_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner") -> DataFrame:
+def ci_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
+            spellings: DataFrame | None = None) -> DataFrame:
     """Equi-join on keys compared case-insensitively (both sides collated).
 
     Width doesn't count either, but accents and blanks do, and nulls match nothing.  Spark broadcasts a side that is
     small enough; otherwise both shuffle on the collated key.  So sum up rows of one key before joining if a key
     can hold many.
+
+    Comparing text under a collation costs far more than comparing bytes.  If left rows can't be summed up, pass
+    ``spellings``, a frame whose column ``left_key`` has at least every value that ``left`` has there.  Each
+    is then compared once, and left rows find their matches by its bytes.  ``how`` must not keep unmatched right rows then.
     """
     r = right.withColumn("_rk", ci(right_key))
-    l = left.withColumn("_lk", ci(left_key))
-    return l.join(r, l["_lk"] == r["_rk"], how).drop("_lk", "_rk")
+    if spellings is None:
+        l = left.withColumn("_lk", ci(left_key))
+        return l.join(r, l["_lk"] == r["_rk"], how).drop("_lk", "_rk")
+    if how not in ("inner", "left"):
+        raise ValueError(f"a join by spellings is inner or left, not {how}")
+    known = spellings.select(plain(left_key).alias("_spelling")).distinct()
+    matched = known.join(r, ci("_spelling") == r["_rk"]).drop("_rk")
+    l = left.withColumn("_lk", plain(left_key))
+    return l.join(matched, l["_lk"] == matched["_spelling"], how).drop("_lk", "_spelling")
 
 
 def ci_order_by(df: DataFrame, column: str, tie_break: str, limit: int | None = None,

@@ -58,7 +58,8 @@ def ci_join_ledger_accounts(spark: SparkSession, root: str) -> DataFrame:
     entries = ledger_fact(spark, root, ["account_code"]).select(
         "entry_id", F.col("account_code").alias("entry_account_code"))
     accts = accounts_table(spark, root).select("account_code", "segment")
-    joined = C.ci_join(entries, accts, "entry_account_code", "account_code")
+    delivered = read_raw(spark, root, "ledger_entries").select(F.col("account_code").alias("entry_account_code"))
+    joined = C.ci_join(entries, accts, "entry_account_code", "account_code", spellings=delivered)
     return joined.select("entry_id", "entry_account_code", "account_code", "segment")
 
 

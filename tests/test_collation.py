@@ -60,6 +60,20 @@ def test_ci_join_matches(spark):
         assert len(found) == 5 + len(unmatched) and set(found[0].asDict()) == {"id", "code", "account", "name"}
 
 
+def test_ci_join_compares_each_spelling_once(spark):
+    """With the spellings given, rows find the same matches, and only distinct spellings are compared by collation."""
+    left = spark.createDataFrame([(n, c) for n, c in enumerate(["ac-1", "ＡＣ-1", "äc-1", "AC-1 ", None, "zz"] * 2)], "id long, code string")
+    right = spark.createDataFrame([("AC-1", "x"), ("Ac-1", "y"), ("ÄC-1", "z"), (None, "n")], "account string, name string")
+    spellings = left.select("code").union(spark.createDataFrame([("Äc-1",)], "code string"))
+    for how in ("inner", "left"):
+        found = C.ci_join(left, right, "code", "account", how, spellings)
+        direct = C.ci_join(left, right, "code", "account", how)
+        assert found.columns == direct.columns
+        assert sorted(map(str, found.collect())) == sorted(map(str, direct.collect()))
+    with pytest.raises(ValueError):
+        C.ci_join(left, right, "code", "account", "full", spellings)
+
+
 def test_revenue_views_count_entries_of_each_spelling(spark, sf0001):
     """Revenue per segment, region and top account against sums over single entries."""
     accounts = {r.account_code: r for r in collated.accounts_table(spark, sf0001).collect()}
