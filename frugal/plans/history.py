@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from frugal.functions.compare import row_differs
 from frugal.functions.timeparts import at_time
+from frugal.operators.latest import latest_per_key
 from frugal.operators.snapshot import OPEN_PARTITION, VALID_FROM, VALID_TO, history_from_runs, snapshot_into
 from frugal.plans.accounts import (ACCOUNT_COLUMNS, ACCOUNT_KEY, ACCOUNT_VALUE_COLUMNS, clean_extract_table,
                                    ingest_accounts)
@@ -63,21 +65,45 @@ def loading_order(clean: DataFrame) -> list[str]:
     return [str(d) for _, d in sorted((not r["full"], r["extract_date"]) for r in days)]
 
 
-def load_extract(log: ParquetTable, loaded: DataFrame, late: DataFrame, load_no: int) -> None:
+def load_extract(log: ParquetTable, extract: DataFrame, as_of: str, later: DataFrame, load_no: int) -> None:
     """Bring the history up to date with one more extract, whatever its date.
 
     ``log`` tells which versions each load added (``change`` 1) and took away (-1); the history is what they add up to.
-    Only accounts in ``late`` can change.  Their versions are made again from ``loaded``, all rows with their
-    ``as_of`` including the late ones, and what differs from the history is appended.
+    ``extract`` has one row for each account, as of ``as_of``.  It can change only the version that an account had then
+    and the one after it.  If the former was seen again later, it goes on from there: ``later`` has the accounts and times
+    (``as_of``) of all rows loaded before whose time is later.
     """
-    codes = late.select(ACCOUNT_KEY)
-    after = history_from_runs(loaded.join(codes, ACCOUNT_KEY, "left_semi"), [ACCOUNT_KEY], ACCOUNT_VALUE_COLUMNS, "as_of") \
-        .select(*HISTORY_COLUMNS, F.lit(1).alias("change"))
-    if log.exists():
-        before = log.read().join(codes, ACCOUNT_KEY, "left_semi")
-        after = after.unionByName(before.select(*HISTORY_COLUMNS, (-F.col("change")).alias("change")))
-    changes = after.groupBy(*HISTORY_COLUMNS).agg(F.sum("change").cast("int").alias("change")).where("change <> 0")
-    log.append(changes.withColumn("load_no", F.lit(load_no)), {"last_load": load_no})
+    at, never = F.lit(as_of).cast("timestamp_ntz"), F.lit(None).cast("timestamp_ntz")
+    extract = extract.where(F.col(ACCOUNT_KEY).isNotNull())
+    codes = extract.select(ACCOUNT_KEY)
+    rows = extract.select(ACCOUNT_KEY, F.struct(*ACCOUNT_VALUE_COLUMNS).alias("new"))
+
+    def version(start, stop, values: str, change: int):
+        return F.struct(start.alias(VALID_FROM), stop.alias(VALID_TO), *[F.col(f"{values}.{c}").alias(c) for c in ACCOUNT_VALUE_COLUMNS],
+                        F.lit(change).alias("change"))
+
+    if not log.exists():
+        changes = rows.select(ACCOUNT_KEY, version(at, never, "new", 1).alias("v"))
+    else:
+        written = log.read().join(codes, ACCOUNT_KEY, "left_semi")
+        held = latest_per_key(written, [ACCOUNT_KEY, VALID_FROM], ["load_no", "change"]).where("change = 1")
+        whole = F.struct(VALID_FROM, VALID_TO, *ACCOUNT_VALUE_COLUMNS)
+        near = held.groupBy(ACCOUNT_KEY).agg(F.max(F.when(F.col(VALID_FROM) <= at, whole)).alias("old"),
+                                             F.min(F.when(F.col(VALID_FROM) > at, whole)).alias("next"))
+        seen = later.join(codes, ACCOUNT_KEY, "left_semi").groupBy(ACCOUNT_KEY).agg(F.min("as_of").alias("seen"))
+        both = rows.join(near, ACCOUNT_KEY, "left").join(seen, ACCOUNT_KEY, "left")
+        equal = lambda side: F.col(side).isNotNull() & ~row_differs(
+            [F.col(f"{side}.{c}") for c in ACCOUNT_VALUE_COLUMNS], [F.col(f"new.{c}") for c in ACCOUNT_VALUE_COLUMNS])
+        old_from, old_to, next_from, next_to = (F.col(f"{side}.{c}") for side in ("old", "next") for c in (VALID_FROM, VALID_TO))
+        goes_on = F.col("old").isNotNull() & F.col("seen").isNotNull() & (old_to.isNull() | (F.col("seen") < old_to))
+        shortened = F.when(F.col("old").isNotNull(), F.array(version(old_from, old_to, "old", -1), version(old_from, at, "old", 1)))
+        added = (F.when(goes_on, F.array(version(at, F.col("seen"), "new", 1), version(F.col("seen"), old_to, "old", 1)))
+                 .when(equal("next"), F.array(version(next_from, next_to, "next", -1), version(at, next_to, "new", 1)))
+                 .otherwise(F.array(version(at, next_from, "new", 1))))
+        changes = both.where(~equal("old")).select(
+            ACCOUNT_KEY, F.explode(F.concat(F.coalesce(shortened, F.array()), added)).alias("v"))
+    log.append(changes.select(ACCOUNT_KEY, "v.*").select(*HISTORY_COLUMNS, "change", F.lit(load_no).alias("load_no")),
+               {"last_load": load_no})
 
 
 def account_history_backfill(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -85,14 +111,14 @@ def account_history_backfill(spark: SparkSession, root: str, folder: str | None
 
     A rerun in the same ``folder`` resumes after the last load.
     """
-    clean = clean_extract_table(spark, root).read()
-    rows = clean.select(*ACCOUNT_COLUMNS, "extract_date", at_time(F.col("extract_date")).alias("as_of"))
+    clean = clean_extract_table(spark, root)
     log = ParquetTable(spark, folder or fresh_path(spark, "account_history_log"))
-    order = loading_order(clean)
+    order = loading_order(clean.read())
     for load_no in range(log.props().get("last_load", 0) + 1, len(order) + 1):
-        days = [F.lit(d).cast("date") for d in order[:load_no]]
-        load_extract(log, rows.where(F.col("extract_date").isin(days)).drop("extract_date"),
-                     rows.where(F.col("extract_date") == days[-1]), load_no)
+        day = order[load_no - 1]
+        later = clean.read({d for d in order[:load_no - 1] if d > day})
+        load_extract(log, clean.read({day}).select(*ACCOUNT_COLUMNS), f"{day} 06:00:00",
+                     later.select(ACCOUNT_KEY, at_time(F.col("extract_date")).alias("as_of")), load_no)
     # a version is added and taken away in turn
     next_change = F.lead("load_no").over(Window.partitionBy(*HISTORY_COLUMNS).orderBy("load_no"))
     return log.read().withColumn("last_load", next_change - 1).where("change = 1").select(

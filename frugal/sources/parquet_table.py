@@ -119,12 +119,16 @@ class ParquetTable:
         m = self.manifest()
         return [d["value"] for d in m["dirs"]] if m else []
 
-    def read(self) -> DataFrame:
-        """The current version, columns in stored order.  Raises if the table was never written."""
+    def read(self, partitions: set[str] | None = None) -> DataFrame:
+        """The current version, columns in stored order.  Raises if the table was never written.
+
+        With ``partitions``, only those of the given values are read.  Unlike with a filter, Spark then knows how small they
+        are before it plans a join.
+        """
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        dirs = self.data_dirs()
+        dirs = [d["dir"] for d in self.manifest()["dirs"] if partitions is None or d["value"] in partitions]
         if not dirs:
             return self.spark.createDataFrame([], schema)
         data_fields = [f for f in schema.fields if f.name != self.partition_col]

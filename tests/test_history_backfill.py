@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 from frugal.plans import history
 from frugal.plans.accounts import ACCOUNT_COLUMNS, ACCOUNT_VALUE_COLUMNS, ingest_accounts
 from frugal.session import fresh_path
 from frugal.sources.parquet_table import ParquetTable
-from frugal.sources.raw import read_raw
+from frugal.sources.raw import ACCOUNT_KEY, SCHEMAS, read_raw
 
 
 def rebuilt(rows: list[dict], days: set) -> set[tuple]:
@@ -46,3 +48,31 @@ def test_backfilled_history(spark, sf0001):
     version = ParquetTable(spark, folder).version
     assert history.account_history_backfill(spark, sf0001, folder).count() == len(got) and ParquetTable(spark, folder).version == version
     assert set(ACCOUNT_COLUMNS) < set(found.columns)
+
+
+def test_extracts_loaded_in_any_order(spark):
+    """Versions are split, shortened and joined as if all extracts loaded so far had come by date."""
+    days = ["2024-03-01", "2024-03-02", "2024-03-03", "2024-03-04", "2024-03-05"]
+    codes = [f"A{n}" for n in range(60)]
+    draw = random.Random(5)
+    segments = {d: {c: draw.choice("xy") for c in codes if draw.random() < 0.8} for d in days}
+    kinds = [f.simpleString() for f in SCHEMAS["account_extracts"] if f.name in ACCOUNT_COLUMNS]
+    schema = ", ".join(k.replace(":", " ", 1) for k in kinds)
+    names = [k.split(":")[0] for k in kinds]
+
+    def extract(day):
+        return spark.createDataFrame([tuple({ACCOUNT_KEY: c, "segment": s}.get(n) for n in names) for c, s in segments[day].items()], schema)
+
+    log, loaded = ParquetTable(spark, fresh_path(spark, "any_order_test")), []
+    for load_no, day in enumerate([days[k] for k in (2, 0, 4, 1, 3)], 1):
+        later = spark.createDataFrame([(c, f"{d} 06:00:00") for d in loaded if d > day for c in segments[d]], "account_code string, as_of string")
+        history.load_extract(log, extract(day), f"{day} 06:00:00", later.withColumn("as_of", later.as_of.cast("timestamp_ntz")), load_no)
+        loaded.append(day)
+        held = log.read().groupBy(ACCOUNT_KEY, "valid_from", "valid_to", "segment").agg({"change": "sum"}).where("`sum(change)` <> 0").collect()
+        expected = set()
+        for code in codes:
+            seen = [(d, segments[d][code]) for d in sorted(loaded) if code in segments[d]]
+            opened = [v for k, v in enumerate(seen) if k == 0 or seen[k - 1][1] != v[1]]
+            expected |= {(code, d, stop, s) for (d, s), stop in zip(opened, [d for d, _ in opened[1:]] + [None])}
+        assert {(r.account_code, str(r.valid_from.date()), r.valid_to and str(r.valid_to.date()), r.segment) for r in held} == expected
+        assert len(held) == len(expected)
