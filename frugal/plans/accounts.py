@@ -148,8 +148,7 @@ def replay_account_merges(spark: SparkSession, root: str, when_changed: bool,
         run_ts = f"{d} 06:00:00"
         if done is not None and run_ts <= done:
             continue
-        # Partition pruning limits each run's scan to its own extract.
-        source = extracts.where(F.col("extract_date") == F.lit(d).cast("date")).drop("extract_date")
+        source = clean.read({d}).select(*ACCOUNT_COLUMNS)
         spec = MergeSpec(keys=[ACCOUNT_KEY], when_changed=when_changed, audit_col="updated_at", run_ts=run_ts)
         merge_run(table, source, spec, unique_source=True, props={"last_run": run_ts})
     return table
@@ -219,8 +218,7 @@ def accounts_gated_merge(spark: SparkSession, root: str, folder: str | None = No
     done = tables.accepted.props().get("last_run", "")
     for run_ts in sorted(f"{day} 06:00:00" for day in clean.partition_values()):
         if run_ts > done:
-            tables.merge(extracts.where(F.col("extract_date") == F.lit(run_ts[:10]).cast("date")).drop("extract_date"),
-                         contract, run_ts)
+            tables.merge(clean.read({run_ts[:10]}).select(*ACCOUNT_COLUMNS), contract, run_ts)
     return tables.read()
 
 
